@@ -42,7 +42,8 @@ def _results(spark, d):
 
 
 def _warehouse(spark, d) -> Warehouse:
-    return Warehouse.from_raw_log(_raw(spark, d))
+    """The warehouse over the current snapshot of the folder's raw log, parsed once into a staged table."""
+    return Warehouse.from_raw_log(_raw(spark, d)).staged(spark, new_run_dir(spark, "staging"))
 
 
 def _publish(df: DataFrame, path: str) -> DataFrame:
@@ -474,7 +475,7 @@ def build_warehouse(spark, tables_dir):
     Returns one row per published table with its row count.
     """
     root = new_run_dir(spark, "warehouse")
-    built = _warehouse(spark, tables_dir).publish(spark, root)
+    built = Warehouse.from_raw_log(_raw(spark, tables_dir)).publish(spark, root)
     report_tables = {
         "referee_ranking": reports.referee_ranking(built),
         "team_breakdown": reports.team_breakdown(built),

@@ -142,6 +142,19 @@ class Warehouse:
         tables["dim_matches"] = matches
         return Warehouse(self._current, tables)
 
+    def staged(self, spark: SparkSession, root: str) -> "Warehouse":
+        """Write the parsed pages (typed header plus event and comment arrays) under `root`; derive from them.
+
+        Every table of the warehouse hangs off one JSON parse. Without a
+        materialised stage, Spark would repeat the snapshot reduction and the
+        parse in every branch of a plan that reads several tables; with it,
+        the parse runs once and each branch reads only the Parquet columns it
+        needs.
+        """
+        path = os.path.join(root, "staging_header")
+        self.header_with_arrays.write.mode("errorifexists").parquet(path)
+        return Warehouse(self._current, {"_header_with_arrays": spark.read.parquet(path)})
+
     def publish(self, spark: SparkSession, root: str) -> "Warehouse":
         """Write staging, dimensions and facts as Parquet tables under `root`; return a warehouse over them.
 
@@ -149,9 +162,7 @@ class Warehouse:
         first and the rest is derived from it, so the payload JSON is parsed
         once per build.
         """
-        header_path = os.path.join(root, "staging_header")
-        self.header_with_arrays.write.mode("errorifexists").parquet(header_path)
-        staged = Warehouse(self._current, {"_header_with_arrays": spark.read.parquet(header_path)})
+        staged = self.staged(spark, root)
         out = {"_header_with_arrays": staged.header_with_arrays}
         for name in STAGING + TABLES:
             path = os.path.join(root, name)
