@@ -1,0 +1,59 @@
+-- One row per typed event.
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY source, natural_key
+            ORDER BY fetched_at DESC, raw_html DESC NULLS LAST, payload_json DESC NULLS LAST, error DESC NULLS LAST,
+                     source_url DESC NULLS LAST, http_status DESC NULLS LAST, extraction_method DESC NULLS LAST) AS rn
+        FROM raw_matches) WHERE rn = 1 AND payload_json IS NOT NULL
+),
+pages AS (
+    SELECT natural_key, fetched_at, payload_json::JSON -> '$.next_data.props.pageProps' AS p FROM cur
+),
+header AS (
+    SELECT natural_key, fetched_at,
+           TRY_CAST(p ->> '$.match.id' AS BIGINT) AS source_match_id,
+           p ->> '$.match.slug' AS slug,
+           TRY_CAST(p ->> '$.match.date' AS TIMESTAMPTZ) AS kickoff,
+           p ->> '$.match.status' AS status,
+           TRY_CAST(p ->> '$.match.gameweek.week' AS INTEGER) AS week,
+           p ->> '$.match.season.opta_id' AS season_code,
+           TRY_CAST(p ->> '$.match.home_team.id' AS BIGINT) AS home_source_id,
+           p ->> '$.match.home_team.name' AS home_name,
+           p ->> '$.match.home_team.nickname' AS home_nickname,
+           p ->> '$.match.home_team.boundname' AS home_boundname,
+           p ->> '$.match.home_team.shortname' AS home_shortname,
+           TRY_CAST(p ->> '$.match.away_team.id' AS BIGINT) AS away_source_id,
+           p ->> '$.match.away_team.name' AS away_name,
+           p ->> '$.match.away_team.nickname' AS away_nickname,
+           p ->> '$.match.away_team.boundname' AS away_boundname,
+           p ->> '$.match.away_team.shortname' AS away_shortname
+    FROM pages
+),
+roles AS (
+    SELECT natural_key, r ->> '$.person.name' AS name, TRY_CAST(r ->> '$.role.id' AS INTEGER) AS role_id
+    FROM pages, unnest(json_extract(p, '$.match.persons_role[*]')) AS t(r)
+),
+officials AS (
+    SELECT natural_key,
+           max(name) FILTER (WHERE role_id = 5) AS main_referee,
+           max(name) FILTER (WHERE role_id = 9) AS video_referee
+    FROM roles GROUP BY natural_key
+),
+events AS (
+    SELECT natural_key,
+           TRY_CAST(e ->> '$.id' AS BIGINT) AS event_id,
+           TRY_CAST(e ->> '$.match_event_kind.id' AS INTEGER) AS kind_id,
+           e ->> '$.match_event_kind.name' AS kind_name,
+           e ->> '$.match_event_kind.collection' AS kind_collection,
+           TRY_CAST(e ->> '$.lineup.team.id' AS BIGINT) AS team_source_id,
+           e ->> '$.lineup.person.name' AS player_name,
+           coalesce(TRY_CAST(e ->> '$.minute' AS INTEGER),
+                    TRY_CAST(split_part(e ->> '$.clock', '+', 1) AS INTEGER)) AS minute,
+           e ->> '$.clock' AS clock,
+           e ->> '$.period' AS period,
+           e ->> '$.decision' AS decision,
+           (e ->> '$.clock') LIKE '%+%' AS in_added_time
+    FROM pages, unnest(json_extract(p, '$.events[*]')) AS t(e)
+)
+SELECT * FROM events
