@@ -41,7 +41,7 @@ def script_candidates(html: Column) -> tuple[Column, Column]:
         _attribute(s["tag"], "type").alias("type"),
         s["text"].alias("text"),
     ))
-    main = F.element_at(F.filter(scripts, lambda s: s["id"] == feed.NEXT_DATA_ID), 1)
+    main = F.try_element_at(F.filter(scripts, lambda s: s["id"] == feed.NEXT_DATA_ID), F.lit(1))
     others = F.transform(
         F.filter(scripts, lambda s: (s["type"] == feed.JSON_SCRIPT_TYPE)
                  & (s["pos"] != F.coalesce(main["pos"], F.lit(-1)))),
