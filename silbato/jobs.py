@@ -497,3 +497,51 @@ def build_warehouse(spark, tables_dir):
     for part in sizes[1:]:
         counted = counted.unionByName(part)
     return listing.join(counted, "table_name")
+
+
+# Streaming and incremental jobs -----------------------------------------------------------------
+
+def stream_refresh_raw(spark, tables_dir):
+    """Keep the raw snapshot current while responses stream in; returns the final published snapshot."""
+    from silbato.streaming.refresh import SnapshotStream
+    stream = SnapshotStream(spark, new_run_dir(spark, "stream_refresh_raw"),
+                            raw_plans.current_snapshot(_raw(spark, tables_dir)), with_ranking=False)
+    stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
+    return stream.snapshot()
+
+
+def stream_referee_ranking(spark, tables_dir):
+    """Keep the referee ranking current while responses stream in; returns the final revised ranking."""
+    from silbato.streaming.refresh import SnapshotStream
+    stream = SnapshotStream(spark, new_run_dir(spark, "stream_referee_ranking"),
+                            raw_plans.current_snapshot(_raw(spark, tables_dir)), with_ranking=True)
+    stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
+    return stream.ranking()
+
+
+def incremental_rebuild(spark, tables_dir):
+    """Apply the new fetch batch to a staged build, re-parsing only changed pages; report the rebuilt tables.
+
+    Returns (table_name, n_rows) for every dimension, fact and report of the
+    rebuilt warehouse, plus the number of pages parsed again.
+    """
+    from silbato.plans import incremental
+    from silbato.plans.warehouse import TABLES
+    root = new_run_dir(spark, "incremental_rebuild")
+    previous = Warehouse.from_raw_log(_raw(spark, tables_dir)).staged(spark, os.path.join(root, "previous"))
+    snapshot, header, changed = incremental.apply_batch(
+        spark, _publish(previous.current, os.path.join(root, "previous", "snapshot")),
+        previous.header_with_arrays, landing.land(_fetches(spark, tables_dir)), os.path.join(root, "next"))
+    w = incremental.warehouse_over(snapshot, header)
+    frames = {name: w.table(name) for name in TABLES}
+    frames["referee_ranking"] = reports.referee_ranking(w)
+    frames["team_breakdown"] = reports.team_breakdown(w)
+    frames["review_breakdown"] = reports.review_breakdown(w)
+    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
+              for n, df in frames.items()]
+    counts.append(changed.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("pages_parsed_again").alias(
+        "table_name"), "n_rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

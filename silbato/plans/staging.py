@@ -22,15 +22,15 @@ HEADER_COLUMNS = [
 
 
 def parsed_pages(current: DataFrame) -> DataFrame:
-    """Current pages with a payload, parsed: (natural_key, fetched_at, match, events, comments).
+    """Current pages with a payload, parsed: (source, natural_key, fetched_at, match, events, comments).
 
     `match` keeps the raw persons_role array; events and comments are the
     page's arrays (NULL when absent or JSON null).
     """
     page = F.from_json("payload_json", MATCH_PAYLOAD_SCHEMA)["next_data"]["props"]["pageProps"]
     return (current.where(F.col("payload_json").isNotNull())
-            .select("natural_key", "fetched_at", page.alias("p"))
-            .select("natural_key", "fetched_at",
+            .select("source", "natural_key", "fetched_at", page.alias("p"))
+            .select("source", "natural_key", "fetched_at",
                     F.col("p.match").alias("match"), F.col("p.events").alias("events"),
                     F.col("p.data.comments").alias("comments")))
 
@@ -42,10 +42,10 @@ def _team(m: Column, side: str) -> list[Column]:
 
 
 def header_from_pages(pages: DataFrame) -> DataFrame:
-    """The typed match header of each parsed page, with the raw arrays carried along."""
+    """The typed match header of each parsed page, with its source and raw arrays carried along."""
     m = F.col("match")
     return pages.select(
-        "natural_key", "fetched_at",
+        "source", "natural_key", "fetched_at",
         m["id"].try_cast("long").alias("source_match_id"),
         m["slug"].alias("slug"),
         m["date"].try_cast("timestamp").alias("kickoff"),
