@@ -42,10 +42,18 @@ def _results(spark, d):
 
 
 def _warehouse(spark, d) -> Warehouse:
-    """The warehouse over the current snapshot of the folder's raw log, parsed once into a staged table."""
+    """The warehouse over the current snapshot of the folder's raw log, parsed once into a staged table.
+
+    For jobs whose plan reads several tables of the warehouse.
+    """
     return Warehouse.from_raw_log(_raw(spark, d)).staged(spark, new_run_dir(spark, "staging"))
 
 
+def _one_pass(spark, d) -> Warehouse:
+    """The warehouse over the folder's raw log, unstaged: for jobs whose plan parses the pages once anyway."""
+    return Warehouse.from_raw_log(_raw(spark, d))
+
+
 def _publish(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -176,53 +184,53 @@ def manifest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_header(spark, tables_dir):
     """Typed match header of every current page."""
-    return _warehouse(spark, tables_dir).match_header
+    return _one_pass(spark, tables_dir).match_header
 
 
 def match_officials(spark, tables_dir):
     """Main and video referee of each match."""
-    return _warehouse(spark, tables_dir).match_officials
+    return _one_pass(spark, tables_dir).match_officials
 
 
 def match_events(spark, tables_dir):
     """One row per typed event."""
-    return _warehouse(spark, tables_dir).match_events.drop("_source_minute")
+    return _one_pass(spark, tables_dir).match_events.drop("_source_minute")
 
 
 def match_comments(spark, tables_dir):
     """One row per commentary line."""
-    return _warehouse(spark, tables_dir).match_comments
+    return _one_pass(spark, tables_dir).match_comments
 
 
 def dim_seasons(spark, tables_dir):
     """Season dimension."""
-    return _warehouse(spark, tables_dir).dim_seasons
+    return _one_pass(spark, tables_dir).dim_seasons
 
 
 def dim_teams(spark, tables_dir):
     """Team dimension."""
-    return _warehouse(spark, tables_dir).dim_teams
+    return _one_pass(spark, tables_dir).dim_teams
 
 
 def dim_referees(spark, tables_dir):
     """Referee dimension."""
-    return _warehouse(spark, tables_dir).dim_referees
+    return _one_pass(spark, tables_dir).dim_referees
 
 
 def dim_players(spark, tables_dir):
     """Player dimension."""
-    return _warehouse(spark, tables_dir).dim_players
+    return _one_pass(spark, tables_dir).dim_players
 
 
 def dim_matches(spark, tables_dir):
     """Match dimension."""
-    return _warehouse(spark, tables_dir).dim_matches
+    return _one_pass(spark, tables_dir).dim_matches
 
 
 def team_name_variants(spark, tables_dir):
     """Every full name each source team id has carried."""
     from silbato.plans.dimensions import team_name_variants as variants
-    return variants(_warehouse(spark, tables_dir).match_header)
+    return variants(_one_pass(spark, tables_dir).match_header)
 
 
 def fact_cards(spark, tables_dir):
@@ -452,12 +460,12 @@ def comment_kind_profile(spark, tables_dir):
 
 def field_null_rates(spark, tables_dir):
     """Missing header fields and official roles."""
-    return profiles.field_null_rates(_warehouse(spark, tables_dir))
+    return profiles.field_null_rates(_one_pass(spark, tables_dir))
 
 
 def role_name_counts(spark, tables_dir):
     """Distinct people per official role and season."""
-    return profiles.role_name_counts(_warehouse(spark, tables_dir))
+    return profiles.role_name_counts(_one_pass(spark, tables_dir))
 
 
 def reconcile_cards(spark, tables_dir):

@@ -54,14 +54,14 @@ def dim_players(events: DataFrame) -> DataFrame:
             .distinct().select(surrogate_key("name").alias("player_id"), "name"))
 
 
-def dim_matches(header: DataFrame, officials_by_key: DataFrame) -> DataFrame:
+def dim_matches(header: DataFrame) -> DataFrame:
     """One row per header row with its season, week, date, teams and main referee as keys.
 
     `match_id` and `slug` come from the raw key, not the payload's slug, so a
-    key landed from two sources gives two rows with one match_id.
+    key landed from two sources gives two rows with one match_id. Every key
+    is the hash of a header value, so no dimension is joined back.
     """
-    return (header.select("natural_key", "season_code", "week", "kickoff", "home_source_id", "away_source_id")
-            .join(officials_by_key.select("natural_key", "main_referee"), "natural_key", "left")
+    return (header
             .select(surrogate_key("natural_key").alias("match_id"),
                     surrogate_key("season_code").alias("season_id"),
                     "week",

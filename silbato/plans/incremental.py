@@ -33,9 +33,10 @@ def changed_keys(previous: DataFrame, merged: DataFrame) -> DataFrame:
 
 def restage(previous_header: DataFrame, merged: DataFrame, changed: DataFrame) -> DataFrame:
     """The staged header after a merge: unchanged pages kept, changed keys parsed again from `merged`."""
-    kept = previous_header.join(changed, KEY, "left_anti")
+    officials = ["main_referee", "video_referee"]
+    kept = previous_header.join(changed, KEY, "left_anti").drop(*officials)
     fresh = staging.header_from_pages(staging.parsed_pages(merged.join(changed, KEY, "left_semi")))
-    return kept.unionByName(fresh.select(*previous_header.columns))
+    return staging.with_officials(kept.unionByName(fresh.select(*kept.columns))).select(*previous_header.columns)
 
 
 def apply_batch(spark: SparkSession, previous_snapshot: DataFrame, previous_header: DataFrame,

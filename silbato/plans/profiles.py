@@ -40,7 +40,7 @@ FIELDS = staging.HEADER_COLUMNS[2:] + ["main_referee", "video_referee"]
 
 def field_null_rates(w: Warehouse) -> DataFrame:
     """Per header field and official role: header rows and rows where it is missing, in one pass."""
-    rows = w.match_header.join(w.officials_by_key, "natural_key", "left")
+    rows = w.header_with_arrays
     counts = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(f).isNull()).alias(f) for f in FIELDS])
     stacked = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("n_null")) for f in FIELDS]))
     return counts.select(stacked, F.col("_n").alias("n_rows")).select("field", "n_rows", "n_null")
@@ -64,8 +64,8 @@ def season_completeness(w: Warehouse) -> DataFrame:
         (F.size(F.coalesce("events", F.array())) > 0).alias("_events"),
     ).groupBy("natural_key").agg(F.bool_or("_added").alias("has_added_time"),
                                  F.bool_or("_events").alias("has_events"))
-    rows = (w.match_header.select("natural_key", "season_code", "status", "week")
-            .join(keys, "natural_key", "left").join(w.officials_by_key, "natural_key", "left"))
+    rows = (w.header_with_arrays.select("natural_key", "season_code", "status", "week", "main_referee")
+            .join(keys, "natural_key", "left"))
     return (rows.groupBy("season_code")
             .agg(F.count(F.lit(1)).alias("n_matches"),
                  F.count_if(F.col("status") == feed.PLAYED_STATUS).alias("n_played"),

@@ -8,7 +8,7 @@ unnested from the same parse instead of re-reading the JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from silbato import feed
 from silbato.functions.text import event_minute, in_added_time
@@ -71,30 +71,24 @@ def _role_name(roles: Column, role_id: int) -> Column:
     return F.array_max(names)
 
 
-def match_officials(header: DataFrame) -> DataFrame:
-    """Main and video referee of each match, picked per natural_key over all its current pages.
+def with_officials(header: DataFrame) -> DataFrame:
+    """Add main_referee and video_referee, picked per natural key over all its current pages.
 
-    Names are taken per page with array functions (no shuffle), then the
-    greatest per natural key, so a match landed from two sources gets one
-    consistent pair of officials on each of its rows.
+    Each page's names come from its role list with array functions; the
+    greatest per natural key is a window over the key, so a match landed from
+    two sources gets one consistent pair of officials on each of its rows
+    without joining the header back to itself.
     """
-    per_page = header.select(
-        "natural_key",
-        _role_name(F.col("persons_role"), feed.MAIN_REFEREE_ROLE).alias("main_referee"),
-        _role_name(F.col("persons_role"), feed.VIDEO_REFEREE_ROLE).alias("video_referee"))
-    per_key = per_page.groupBy("natural_key").agg(
-        F.max("main_referee").alias("main_referee"), F.max("video_referee").alias("video_referee"))
-    return header.select("natural_key").join(per_key, "natural_key", "left")
-
-
-def officials_per_key(header: DataFrame) -> DataFrame:
-    """(natural_key, main_referee, video_referee), one row per natural key."""
-    per_page = header.select(
-        "natural_key",
-        _role_name(F.col("persons_role"), feed.MAIN_REFEREE_ROLE).alias("main_referee"),
-        _role_name(F.col("persons_role"), feed.VIDEO_REFEREE_ROLE).alias("video_referee"))
-    return per_page.groupBy("natural_key").agg(
-        F.max("main_referee").alias("main_referee"), F.max("video_referee").alias("video_referee"))
+    by_key = Window.partitionBy("natural_key")
+    roles = F.col("persons_role")
+    return (header
+            .withColumn("main_referee", F.max(_role_name(roles, feed.MAIN_REFEREE_ROLE)).over(by_key))
+            .withColumn("video_referee", F.max(_role_name(roles, feed.VIDEO_REFEREE_ROLE)).over(by_key)))
+
+
+def match_officials(header: DataFrame) -> DataFrame:
+    """(natural_key, main_referee, video_referee) for each header row (repeats stay)."""
+    return header.select("natural_key", "main_referee", "video_referee")
 
 
 def match_events(header: DataFrame) -> DataFrame:

@@ -58,20 +58,17 @@ class Warehouse:
 
     @property
     def header_with_arrays(self) -> DataFrame:
-        return self._get("_header_with_arrays", lambda: staging.header_from_pages(self.pages))
+        """Parsed pages: typed header, officials, and the raw role, event and comment arrays."""
+        return self._get("_header_with_arrays",
+                         lambda: staging.with_officials(staging.header_from_pages(self.pages)))
 
     @property
     def match_header(self) -> DataFrame:
         return self._get("match_header", lambda: self.header_with_arrays.select(*staging.HEADER_COLUMNS))
 
-    @property
-    def officials_by_key(self) -> DataFrame:
-        return self._get("_officials_by_key", lambda: staging.officials_per_key(self.header_with_arrays))
-
     @property
     def match_officials(self) -> DataFrame:
-        return self._get("match_officials", lambda: self.match_header.select("natural_key").join(
-            self.officials_by_key, "natural_key", "left"))
+        return self._get("match_officials", lambda: staging.match_officials(self.header_with_arrays))
 
     @property
     def match_events(self) -> DataFrame:
@@ -91,7 +88,7 @@ class Warehouse:
 
     @property
     def dim_referees(self) -> DataFrame:
-        return self._get("dim_referees", lambda: dims.dim_referees(self.officials_by_key))
+        return self._get("dim_referees", lambda: dims.dim_referees(self.match_officials))
 
     @property
     def dim_players(self) -> DataFrame:
@@ -99,7 +96,7 @@ class Warehouse:
 
     @property
     def dim_matches(self) -> DataFrame:
-        return self._get("dim_matches", lambda: dims.dim_matches(self.match_header, self.officials_by_key))
+        return self._get("dim_matches", lambda: dims.dim_matches(self.header_with_arrays))
 
     @property
     def fact_cards(self) -> DataFrame:
@@ -168,7 +165,6 @@ class Warehouse:
             path = os.path.join(root, name)
             staged.table(name).write.mode("errorifexists").parquet(path)
             out[name] = spark.read.parquet(path)
-        out["_officials_by_key"] = out["match_officials"].dropDuplicates(["natural_key"])
         built = Warehouse(self._current, out)
         built.published = ("staging_header",) + STAGING + TABLES
         return built
