@@ -67,3 +67,56 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def run_counts(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]], check) -> DataFrame:
     """Apply a per-column counting check to every (table, columns) of a spec and stack the rows."""
     return union_all(check(tables[t], t, cols) for t, cols in spec.items())
+
+
+def _stacked(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]], value=None) -> DataFrame:
+    """(table_name, column_name, value) rows: every checked column of every table, stacked.
+
+    Values are compared as text, so columns of different types share one
+    aggregation; a number's text is unique to it.
+    """
+    parts = []
+    for table, columns in spec.items():
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                   (F.col(c).cast("string") if value is None else value(c)).alias("value"))
+                          for c in columns])
+        parts.append(tables[table].select(F.lit(table).alias("table_name"), F.inline(cells)))
+    return union_all(parts)
+
+
+def _zero_filled(found: DataFrame, spec: Mapping[str, Sequence[str]], column: str) -> DataFrame:
+    expected = [(t, c) for t, cols in spec.items() for c in cols]
+    base = found.sparkSession.createDataFrame(expected, "table_name string, column_name string")
+    return (base.join(found, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)))
+
+
+def null_counts_many(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]]) -> DataFrame:
+    """(table_name, column_name, n_failures) NULL counts for every declared column, in one aggregation."""
+    stacked = _stacked(tables, spec, value=lambda c: F.col(c).isNull().cast("string"))
+    found = stacked.groupBy("table_name", "column_name").agg(F.count_if(F.col("value") == "true").alias("n_failures"))
+    return _zero_filled(found, spec, "n_failures")
+
+
+def duplicate_value_counts_many(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]]) -> DataFrame:
+    """(table_name, column_name, n_failures) duplicated non-NULL values for every declared column, in one shuffle."""
+    stacked = _stacked(tables, spec).where(F.col("value").isNotNull())
+    dup = stacked.groupBy("table_name", "column_name", "value").count().where("count > 1")
+    found = dup.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_failures"))
+    return _zero_filled(found, spec, "n_failures")
+
+
+def orphan_keys_many(tables: Mapping[str, DataFrame],
+                     relations: Mapping[tuple[str, str], tuple[str, str]]) -> DataFrame:
+    """(table_name, column_name, value, n_rows) for every foreign key of every relation, in one anti join."""
+    children = union_all(
+        tables[t].where(F.col(c).isNotNull())
+        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                F.lit(f"{pt}.{pk}").alias("parent"), F.col(c).cast("string").alias("value"))
+        for (t, c), (pt, pk) in relations.items())
+    counted = children.groupBy("table_name", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    parents = union_all(
+        tables[pt].select(F.lit(f"{pt}.{pk}").alias("parent"), F.col(pk).cast("string").alias("value"))
+        for pt, pk in sorted(set(relations.values()))).where(F.col("value").isNotNull()).distinct()
+    return (counted.join(parents, ["parent", "value"], "left_anti")
+            .select("table_name", "column_name", "value", "n_rows"))

@@ -66,15 +66,13 @@ def _tables(w: Warehouse, names) -> dict[str, DataFrame]:
 
 
 def check_not_null(w: Warehouse) -> DataFrame:
-    """NULL counts of every column declared not-null, zero included."""
-    t = _tables(w, NOT_NULL)
-    return checks.union_all(checks.null_counts(t[n], n, cols) for n, cols in NOT_NULL.items())
+    """NULL counts of every column declared not-null, zero included, in one aggregation."""
+    return checks.null_counts_many(_tables(w, NOT_NULL), NOT_NULL)
 
 
 def check_unique_ids(w: Warehouse) -> DataFrame:
-    """Duplicated non-NULL values of every column declared unique, zero included."""
-    t = _tables(w, UNIQUE)
-    return checks.union_all(checks.duplicate_value_counts(t[n], n, c) for n, cols in UNIQUE.items() for c in cols)
+    """Duplicated non-NULL values of every column declared unique, zero included, in one shuffle."""
+    return checks.duplicate_value_counts_many(_tables(w, UNIQUE), UNIQUE)
 
 
 def check_accepted_values(w: Warehouse) -> DataFrame:
@@ -83,9 +81,9 @@ def check_accepted_values(w: Warehouse) -> DataFrame:
 
 
 def check_relationships(w: Warehouse) -> DataFrame:
-    """Foreign key values of matches and facts that point to no parent row."""
-    return checks.union_all(checks.orphan_keys(w.table(t), t, c, w.table(pt), pk)
-                            for (t, c), (pt, pk) in RELATIONSHIPS.items())
+    """Foreign key values of matches and facts that point to no parent row, in one anti join."""
+    names = {t for t, _ in RELATIONSHIPS} | {pt for pt, _ in RELATIONSHIPS.values()}
+    return checks.orphan_keys_many({n: w.table(n) for n in names}, RELATIONSHIPS)
 
 
 def check_match_natural_key(w: Warehouse) -> DataFrame:

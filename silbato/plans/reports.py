@@ -97,32 +97,41 @@ def per_match_rates(totals: DataFrame) -> DataFrame:
     return totals.select("referee_id", "season_id", *rate_columns(totals))
 
 
-def exact_median_ratio(df: DataFrame, group: str, num: str, den: str, name: str) -> DataFrame:
-    """Per group, the exact median of num/den over its rows, rounded to 2 decimals.
-
-    Each row weighs one. The middle one or two rows are found with a window
-    over the group; their mean is kept as an exact fraction and rounded in
-    integer arithmetic. Groups here are the referees of one season, a small
-    and bounded set.
+def with_exact_median_ratio(df: DataFrame, group: str, num: str, den: str, name: str) -> DataFrame:
+    """Add, on every row, the exact median of num/den over the rows of its group, rounded to 2 decimals.
+
+    Each row weighs one. Window functions rank the rows of each group and
+    carry its middle one or two (num, den) pairs to every row; their mean is
+    kept as an exact fraction and rounded in integer arithmetic. Computing it
+    in place keeps the rows it summarises in the same plan branch, so the
+    grouped input is computed once. Groups here are the referees of one
+    season, a small and bounded set.
     """
     by_group = Window.partitionBy(group)
-    ranked = df.select(group, F.col(num).alias("_n"), F.col(den).alias("_d"),
-                       F.row_number().over(by_group.orderBy(F.col(num) / F.col(den))).alias("_rn"),
-                       F.count(F.lit(1)).over(by_group).alias("_cnt"))
-    lower = F.floor((F.col("_cnt") + 1) / 2)
-    upper = F.floor(F.col("_cnt") / 2) + 1
-    middle = ranked.where((F.col("_rn") == lower) | (F.col("_rn") == upper))
-    pair = middle.groupBy(group).agg(F.min_by(F.struct("_n", "_d"), "_rn").alias("lo"),
-                                     F.max_by(F.struct("_n", "_d"), "_rn").alias("hi"))
-    n, d = mean_of_two_ratios(F.col("lo._n"), F.col("lo._d"), F.col("hi._n"), F.col("hi._d"))
-    return pair.select(group, round_ratio(n, d).alias(name))
+    ranked = df.withColumn("_rn", F.row_number().over(by_group.orderBy(F.col(num) / F.col(den)))) \
+        .withColumn("_cnt", F.count(F.lit(1)).over(by_group))
+    pair = F.struct(F.col(num).alias("n"), F.col(den).alias("d"))
+    lower = F.max(F.when(F.col("_rn") == F.floor((F.col("_cnt") + 1) / 2), pair)).over(by_group)
+    upper = F.max(F.when(F.col("_rn") == F.floor(F.col("_cnt") / 2) + 1, pair)).over(by_group)
+    with_pair = ranked.withColumn("_lo", lower).withColumn("_hi", upper)
+    n, d = mean_of_two_ratios(F.col("_lo.n"), F.col("_lo.d"), F.col("_hi.n"), F.col("_hi.d"))
+    return with_pair.withColumn(name, round_ratio(n, d)).drop("_rn", "_cnt", "_lo", "_hi")
+
+
+def with_league_medians(totals: DataFrame) -> DataFrame:
+    """Add each season's median per-match yellow-card and foul rates to its referee rows."""
+    out = with_exact_median_ratio(totals, "season_id", "total_yellow", "matches", "median_rate_yellow")
+    return with_exact_median_ratio(out, "season_id", "total_fouls", "matches", "median_rate_fouls")
+
+
+def exact_median_ratio(df: DataFrame, group: str, num: str, den: str, name: str) -> DataFrame:
+    """Per group, the exact median of num/den over its rows, rounded to 2 decimals."""
+    return with_exact_median_ratio(df, group, num, den, name).select(group, name).distinct()
 
 
 def league_medians(totals: DataFrame) -> DataFrame:
     """Per season: median per-match yellow-card rate and foul rate across its referees."""
-    yellow = exact_median_ratio(totals, "season_id", "total_yellow", "matches", "median_rate_yellow")
-    fouls = exact_median_ratio(totals, "season_id", "total_fouls", "matches", "median_rate_fouls")
-    return yellow.join(fouls, "season_id")
+    return with_league_medians(totals).select("season_id", "median_rate_yellow", "median_rate_fouls").distinct()
 
 
 RANKING_COLUMNS = (["referee_id", "season_id", "name", "season_label", "matches", "mean_added_time"]
@@ -136,12 +145,10 @@ def referee_ranking(w: Warehouse, matches: DataFrame | None = None) -> DataFrame
     Pass a restricted `matches` (e.g. a matchweek range) and every
     denominator, rate and median follows the restriction.
     """
-    rollup = referee_rollup(w, ["referee_id", "season_id"], matches)
-    medians = league_medians(rollup)
+    rollup = with_league_medians(referee_rollup(w, ["referee_id", "season_id"], matches))
     seasons = w.dim_seasons.select("season_id", F.col("label").alias("season_label"))
     names = w.dim_referees.select("referee_id", "name")
     return (rollup.join(seasons, "season_id").join(names, "referee_id")
-            .join(medians, "season_id", "left")
             .select(*[c for c in RANKING_COLUMNS if not c.startswith("rate_")], *rate_columns(rollup))
             .select(*RANKING_COLUMNS))
 
