@@ -10,10 +10,16 @@ cut out of the page on the JVM, never the page itself.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F, types as T
 
+# The UDF below travels to the Python workers by value, with this module's
+# helpers, so executors need only PySpark, pandas and pyarrow installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BLOBS_TYPE = T.StructType([
     T.StructField("payload_json", T.StringType()),
     T.StructField("next_data", T.StringType()),
@@ -21,17 +27,14 @@ BLOBS_TYPE = T.StructType([
     T.StructField("extraction_method", T.StringType()),
 ])
 
-_INVALID = object()
-
-
-def _load(text) -> object:
-    """The parsed value of a non-empty valid JSON text, else a marker."""
+def _load(text) -> tuple[bool, object]:
+    """(True, parsed value) for a non-empty valid JSON text, else (False, None)."""
     if text is None or not isinstance(text, str) or text == "":
-        return _INVALID
+        return False, None
     try:
-        return json.loads(text)
+        return True, json.loads(text)
     except (ValueError, RecursionError):
-        return _INVALID
+        return False, None
 
 
 def _dump(value) -> str:
@@ -41,16 +44,17 @@ def _dump(value) -> str:
 def assemble(main_text, other_texts) -> tuple:
     """(payload_json, next_data, n_other_scripts, extraction_method) for one page."""
     blobs = {}
-    main = _load(main_text)
-    if main is not _INVALID:
+    main_ok, main = _load(main_text)
+    if main_ok:
         blobs["next_data"] = main
-    others = [v for v in (_load(t) for t in (other_texts if other_texts is not None else ())) if v is not _INVALID]
+    loaded = (_load(t) for t in (other_texts if other_texts is not None else ()))
+    others = [value for ok, value in loaded if ok]
     if others:
         blobs["other_json_scripts"] = others
-    method = "next_data" if "next_data" in blobs else ("other_json_scripts" if others else None)
+    method = "next_data" if main_ok else ("other_json_scripts" if others else None)
     return (
         _dump(blobs) if blobs else None,
-        _dump(main) if main is not _INVALID else None,
+        _dump(main) if main_ok else None,
         len(others),
         method,
     )

@@ -20,31 +20,38 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.concat(*(F.regexp_extract(tag, pattern, g) for g in (1, 2, 3)))
 
 
-def script_candidates(html: Column) -> tuple[Column, Column]:
-    """(text of the first `id=__NEXT_DATA__` script, texts of the other `application/json` scripts).
+# The start tag at the head of a matched script element.
+START_TAG = r"(?is)^<script\b[^>]*>"
+# A whole <script> element: its start tag (group 1) and its text (group 2).
+SCRIPT_ELEMENT = r"(?is)^(<script\b[^>]*>)(.*)</script\s*>$"
 
-    The first script whose id is exactly __NEXT_DATA__ is the main blob,
-    whatever its type. Every other script whose type is exactly
-    application/json is a candidate, in document order. Both are raw texts;
-    whether they hold valid JSON is decided afterwards.
+
+def scripts(html: Column) -> Column:
+    """The page's script elements in document order: array<struct<pos, id, type, text>>.
+
+    The page is scanned once; each matched element is then split into its
+    start tag and text, and comment matches are dropped.
     """
-    tags = F.regexp_extract_all(html, F.lit(SCRIPT_OR_COMMENT), F.lit(1))
-    texts = F.regexp_extract_all(html, F.lit(SCRIPT_OR_COMMENT), F.lit(2))
-    scripts = F.filter(
-        F.transform(F.arrays_zip(tags.alias("tag"), texts.alias("text")),
-                    lambda s, i: F.struct(i.alias("pos"), s["tag"].alias("tag"), s["text"].alias("text"))),
-        lambda s: s["tag"] != "",
-    )
-    scripts = F.transform(scripts, lambda s: F.struct(
-        s["pos"].alias("pos"),
-        _attribute(s["tag"], "id").alias("id"),
-        _attribute(s["tag"], "type").alias("type"),
-        s["text"].alias("text"),
-    ))
-    main = F.try_element_at(F.filter(scripts, lambda s: s["id"] == feed.NEXT_DATA_ID), F.lit(1))
-    others = F.transform(
-        F.filter(scripts, lambda s: (s["type"] == feed.JSON_SCRIPT_TYPE)
-                 & (s["pos"] != F.coalesce(main["pos"], F.lit(-1)))),
-        lambda s: s["text"],
-    )
-    return main["text"], others
+    matches = F.regexp_extract_all(html, F.lit(SCRIPT_OR_COMMENT), F.lit(0))
+    elements = F.filter(F.transform(matches, lambda m, i: F.struct(i.alias("pos"), m.alias("m"))),
+                        lambda e: F.lower(F.substring(e["m"], 1, 7)) == "<script")
+    split = F.transform(elements, lambda e: F.struct(
+        e["pos"].alias("pos"),
+        F.regexp_extract(e["m"], START_TAG, 0).alias("tag"),
+        F.regexp_extract(e["m"], SCRIPT_ELEMENT, 2).alias("text")))
+    return F.transform(split, lambda e: F.struct(
+        e["pos"].alias("pos"), _attribute(e["tag"], "id").alias("id"), _attribute(e["tag"], "type").alias("type"),
+        e["text"].alias("text")))
+
+
+def main_script_text(found: Column) -> Column:
+    """Text of the first script whose id is exactly __NEXT_DATA__, whatever its type."""
+    return F.try_element_at(F.filter(found, lambda s: s["id"] == feed.NEXT_DATA_ID), F.lit(1))["text"]
+
+
+def other_json_texts(found: Column) -> Column:
+    """Texts of the other scripts whose type is exactly application/json, in document order."""
+    main_pos = F.try_element_at(F.filter(found, lambda s: s["id"] == feed.NEXT_DATA_ID), F.lit(1))["pos"]
+    return F.transform(
+        F.filter(found, lambda s: (s["type"] == feed.JSON_SCRIPT_TYPE) & (s["pos"] != F.coalesce(main_pos, F.lit(-1)))),
+        lambda s: s["text"])

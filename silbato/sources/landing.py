@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from silbato.functions.blobs import embedded_blobs
-from silbato.functions.html import script_candidates
+from silbato.functions.html import main_script_text, other_json_texts, scripts
 from silbato.sources.schemas import RAW_COLUMNS
 
 
@@ -25,9 +25,9 @@ def with_blobs(df: DataFrame, html: str = "raw_html") -> DataFrame:
     Scripts are located on the JVM; only their texts of parseable rows reach
     the Python JSON check.
     """
-    ok = _parseable(df)
-    main_text, other_texts = script_candidates(F.col(html))
-    return df.withColumn("_blobs", embedded_blobs(F.when(ok, main_text), F.when(ok, other_texts)))
+    found = df.withColumn("_scripts", F.when(_parseable(df), scripts(F.col(html))))
+    blobs = embedded_blobs(main_script_text(F.col("_scripts")), other_json_texts(F.col("_scripts")))
+    return found.withColumn("_blobs", blobs).drop("_scripts")
 
 
 def land(fetches: DataFrame) -> DataFrame:
