@@ -9,22 +9,22 @@ arithmetic and only the final hundredths are turned into a double.
 from pyspark.sql import Column, functions as F
 
 
-def _int_div(num: Column, den: Column) -> Column:
-    """Floor division of non-negative longs, exact below 2**53."""
-    return ((num - F.pmod(num, den)) / den).cast("long")
+def round_ratio_sql(num: str, den: str) -> str:
+    """SQL for num / den rounded to 2 decimals, halves away from zero, as a double.
 
+    `num` and `den` are SQL expressions of non-negative integers; a zero or
+    NULL denominator gives NULL. `div` is exact integer division.
+    """
+    n, d = f"CAST(({num}) AS BIGINT)", f"CAST(({den}) AS BIGINT)"
+    return f"CASE WHEN {d} > 0 THEN (({n} * 200 + {d}) div ({d} * 2)) / 100D END"
 
-def round_ratio(num: Column, den: Column) -> Column:
-    """num / den rounded to 2 decimals, halves away from zero, as a double.
 
-    Both are non-negative integers; a zero or NULL denominator gives NULL.
-    """
-    num, den = num.cast("long"), den.cast("long")
-    hundredths = _int_div(num * 200 + den, den * 2)
-    return F.when(den > 0, hundredths / F.lit(100.0))
+def round_ratio(num: str, den: str) -> Column:
+    """num / den (SQL expressions) rounded to 2 decimals, halves away from zero."""
+    return F.expr(round_ratio_sql(num, den))
 
 
-def mean_of_two_ratios(n1: Column, d1: Column, n2: Column, d2: Column) -> tuple[Column, Column]:
-    """The exact mean of n1/d1 and n2/d2 as a (numerator, denominator) pair."""
-    n1, d1, n2, d2 = (c.cast("long") for c in (n1, d1, n2, d2))
-    return n1 * d2 + n2 * d1, d1 * d2 * 2
+def mean_of_two_ratios_sql(n1: str, d1: str, n2: str, d2: str) -> tuple[str, str]:
+    """The exact mean of n1/d1 and n2/d2 as SQL for a (numerator, denominator) pair."""
+    n1, d1, n2, d2 = (f"CAST(({c}) AS BIGINT)" for c in (n1, d1, n2, d2))
+    return f"{n1} * {d2} + {n2} * {d1}", f"{d1} * {d2} * 2"

@@ -12,15 +12,24 @@ def nonempty(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
-def event_minute(minute: Column, clock: Column) -> Column:
-    """The event's minute, or when missing the clock's base minute ('90+7' gives 90)."""
-    base = F.split_part(clock, F.lit("+"), F.lit(1))
-    return F.coalesce(minute.try_cast("int"), base.try_cast("int"))
+def event_minute_sql(minute: str, clock: str) -> str:
+    """SQL for the event's minute, or when missing the clock's base minute ('90+7' gives 90)."""
+    return f"coalesce(try_cast({minute} AS INT), try_cast(split_part({clock}, '+', 1) AS INT))"
 
 
-def in_added_time(clock: Column) -> Column:
-    """True if the clock shows added time ('45+2'); NULL when the clock is NULL."""
-    return clock.contains("+")
+def in_added_time_sql(clock: str) -> str:
+    """SQL: true if the clock shows added time ('45+2'); NULL when the clock is NULL."""
+    return f"contains({clock}, '+')"
+
+
+def event_minute(minute: str, clock: str) -> Column:
+    """The event's minute, or when missing the clock's base minute, from two columns."""
+    return F.expr(event_minute_sql(minute, clock))
+
+
+def in_added_time(clock: str) -> Column:
+    """Whether a clock column shows added time."""
+    return F.expr(in_added_time_sql(clock))
 
 
 # First non-empty text between a '(' and the next ')': the team a foul line names.

@@ -14,8 +14,11 @@ from silbato.functions.keys import surrogate_key
 from silbato.functions.text import added_minutes, name_contains, paren_mention
 
 
-def _code_map(mapping: dict) -> Column:
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+def _code_case(column: str, mapping: dict) -> str:
+    """SQL CASE mapping a coded column to its label (NULL for any other code)."""
+    def lit(v):
+        return str(v) if isinstance(v, int) else f"'{v}'"
+    return f"CASE {column} " + " ".join(f"WHEN {lit(k)} THEN {lit(v)}" for k, v in mapping.items()) + " END"
 
 
 def _match_keys(matches: DataFrame, *cols: str) -> DataFrame:
@@ -28,10 +31,9 @@ def fact_cards(events: DataFrame, matches: DataFrame, teams: DataFrame) -> DataF
     team_ids = teams.select(F.col("source_id").alias("team_source_id"), "team_id")
     return (cards.join(_match_keys(matches), "natural_key")
             .join(team_ids, "team_source_id", "left")
-            .select(surrogate_key("event_id").alias("card_id"), "event_id", "match_id",
-                    surrogate_key("player_name").alias("player_id"), "team_id",
-                    _code_map(feed.CARD_TYPES)[F.col("kind_id")].alias("card_type"),
-                    "minute", "in_added_time"))
+            .selectExpr("md5(CAST(event_id AS STRING)) AS card_id", "event_id", "match_id",
+                        "md5(player_name) AS player_id", "team_id",
+                        f"{_code_case('kind_id', feed.CARD_TYPES)} AS card_type", "minute", "in_added_time"))
 
 
 def _is_penalty() -> Column:
@@ -66,10 +68,10 @@ def fact_reviews(events: DataFrame, matches: DataFrame, officials: DataFrame) ->
     return (events.where(F.col("kind_collection") == feed.REVIEW_COLLECTION)
             .join(_match_keys(matches, "referee_id"), "natural_key")
             .join(video, "natural_key", "left")
-            .select(surrogate_key("event_id").alias("review_id"), "event_id", "match_id", "referee_id",
-                    "video_referee_id", "minute",
-                    _code_map(feed.REVIEW_SUBJECTS)[F.col("kind_id")].alias("subject"),
-                    _code_map(feed.REVIEW_OUTCOMES)[F.col("decision")].alias("outcome")))
+            .selectExpr("md5(CAST(event_id AS STRING)) AS review_id", "event_id", "match_id", "referee_id",
+                        "video_referee_id", "minute",
+                        f"{_code_case('kind_id', feed.REVIEW_SUBJECTS)} AS subject",
+                        f"{_code_case('decision', feed.REVIEW_OUTCOMES)} AS outcome"))
 
 
 def match_teams(matches: DataFrame, teams: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from silbato import feed
-from silbato.functions.numbers import mean_of_two_ratios, round_ratio
+from silbato.functions.numbers import mean_of_two_ratios_sql, round_ratio, round_ratio_sql
 from silbato.operators.checks import union_all
 from silbato.plans.warehouse import Warehouse
 
@@ -23,12 +23,13 @@ _METRIC_COLUMNS = {
 }
 
 
-def _contribution(df: DataFrame, keys: list[str], **values: Column) -> DataFrame:
-    return df.select(*keys, *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in _METRIC_COLUMNS.items()])
+def _contribution(df: DataFrame, keys: list[str], **values: str) -> DataFrame:
+    """One fact table's rows as metric contributions: SQL per metric, NULL for the others."""
+    return df.selectExpr(*keys, *[f"CAST({values.get(c, 'NULL')} AS {t}) AS {c}" for c, t in _METRIC_COLUMNS.items()])
 
 
-def _one(cond: Column | None = None) -> Column:
-    return F.lit(1) if cond is None else F.when(cond, 1).otherwise(0)
+def _one(cond: str | None = None) -> str:
+    return "1" if cond is None else f"CASE WHEN {cond} THEN 1 ELSE 0 END"
 
 
 def match_metrics(w: Warehouse) -> DataFrame:
@@ -39,26 +40,22 @@ def match_metrics(w: Warehouse) -> DataFrame:
     added-time rows.
     """
     k = ["match_id"]
-    card_type = F.col("card_type")
     parts = [
-        _contribution(w.fact_cards, k, yellow=_one(card_type == feed.YELLOW),
-                      second_yellow=_one(card_type == feed.SECOND_YELLOW),
-                      straight_red=_one(card_type == feed.STRAIGHT_RED), cards=_one()),
+        _contribution(w.fact_cards, k, yellow=_one(f"card_type = '{feed.YELLOW}'"),
+                      second_yellow=_one(f"card_type = '{feed.SECOND_YELLOW}'"),
+                      straight_red=_one(f"card_type = '{feed.STRAIGHT_RED}'"), cards=_one()),
         _contribution(w.fact_penalties, k, penalties=_one()),
-        _contribution(w.fact_reviews, k, reviews=_one(), overturned=_one(F.col("outcome") == feed.OVERTURNED)),
-        _contribution(w.fact_fouls, k, fouls=F.col("n_fouls")),
-        _contribution(w.fact_added_time, k, added_rows=_one(), first_half=F.col("first_half"),
-                      second_half=F.col("second_half")),
+        _contribution(w.fact_reviews, k, reviews=_one(), overturned=_one(f"outcome = '{feed.OVERTURNED}'")),
+        _contribution(w.fact_fouls, k, fouls="n_fouls"),
+        _contribution(w.fact_added_time, k, added_rows=_one(), first_half="first_half", second_half="second_half"),
     ]
-    sums = [F.sum(c).alias(c) for c in _METRIC_COLUMNS if c not in ("first_half", "second_half")]
+    sums = [f"sum({c}) AS {c}" for c in _METRIC_COLUMNS if c not in ("first_half", "second_half")]
     return union_all(parts).groupBy("match_id").agg(
-        *sums, F.max("first_half").alias("first_half"), F.max("second_half").alias("second_half"))
+        *[F.expr(e) for e in sums + ["max(first_half) AS first_half", "max(second_half) AS second_half"]])
 
 
-def _added_value() -> Column:
-    """A match's announced added time (a missing half counts 0); NULL if it has no added-time row."""
-    return F.when(F.col("added_rows") > 0,
-                  F.coalesce(F.col("first_half"), F.lit(0)) + F.coalesce(F.col("second_half"), F.lit(0)))
+# A match's announced added time (a missing half counts 0); NULL if it has no added-time row.
+_ADDED_VALUE = "CASE WHEN added_rows > 0 THEN coalesce(first_half, 0) + coalesce(second_half, 0) END"
 
 
 def referee_rollup(w: Warehouse, group: list[str], matches: DataFrame | None = None) -> DataFrame:
@@ -71,9 +68,9 @@ def referee_rollup(w: Warehouse, group: list[str], matches: DataFrame | None = N
     matches = w.dim_matches if matches is None else matches
     officiated = matches.where(F.col("referee_id").isNotNull() & F.col("season_id").isNotNull())
     joined = officiated.select("match_id", *group).join(match_metrics(w), "match_id", "left")
-    totals = [F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(f"total_{m}") for m in METRICS]
-    return joined.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("matches"), *totals, F.avg(_added_value()).alias("mean_added_time"))
+    totals = [f"CAST(coalesce(sum({m}), 0) AS BIGINT) AS total_{m}" for m in METRICS]
+    return joined.groupBy(*group).agg(*[F.expr(e) for e in [
+        "count(1) AS matches", *totals, f"avg({_ADDED_VALUE}) AS mean_added_time"]])
 
 
 def referee_totals(w: Warehouse, matches: DataFrame | None = None) -> DataFrame:
@@ -89,7 +86,7 @@ def mean_added_time(w: Warehouse, matches: DataFrame | None = None) -> DataFrame
 
 
 def rate_columns(totals: DataFrame) -> list[Column]:
-    return [round_ratio(F.col(f"total_{m}"), F.col("matches")).alias(f"rate_{m}") for m in METRICS]
+    return [F.expr(f"{round_ratio_sql(f'total_{m}', 'matches')} AS rate_{m}") for m in METRICS]
 
 
 def per_match_rates(totals: DataFrame) -> DataFrame:
@@ -107,15 +104,15 @@ def with_exact_median_ratio(df: DataFrame, group: str, num: str, den: str, name:
     grouped input is computed once. Groups here are the referees of one
     season, a small and bounded set.
     """
-    by_group = Window.partitionBy(group)
-    ranked = df.withColumn("_rn", F.row_number().over(by_group.orderBy(F.col(num) / F.col(den)))) \
-        .withColumn("_cnt", F.count(F.lit(1)).over(by_group))
-    pair = F.struct(F.col(num).alias("n"), F.col(den).alias("d"))
-    lower = F.max(F.when(F.col("_rn") == F.floor((F.col("_cnt") + 1) / 2), pair)).over(by_group)
-    upper = F.max(F.when(F.col("_rn") == F.floor(F.col("_cnt") / 2) + 1, pair)).over(by_group)
-    with_pair = ranked.withColumn("_lo", lower).withColumn("_hi", upper)
-    n, d = mean_of_two_ratios(F.col("_lo.n"), F.col("_lo.d"), F.col("_hi.n"), F.col("_hi.d"))
-    return with_pair.withColumn(name, round_ratio(n, d)).drop("_rn", "_cnt", "_lo", "_hi")
+    over = f"OVER (PARTITION BY {group})"
+    ranked = df.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {num} / {den}) AS _rn",
+                           f"count(1) {over} AS _cnt")
+    pair = f"named_struct('n', {num}, 'd', {den})"
+    with_pair = ranked.selectExpr(
+        "*", f"max(CASE WHEN _rn = (_cnt + 1) div 2 THEN {pair} END) {over} AS _lo",
+        f"max(CASE WHEN _rn = _cnt div 2 + 1 THEN {pair} END) {over} AS _hi")
+    n, d = mean_of_two_ratios_sql("_lo.n", "_lo.d", "_hi.n", "_hi.d")
+    return with_pair.selectExpr("*", f"{round_ratio_sql(n, d)} AS {name}").drop("_rn", "_cnt", "_lo", "_hi")
 
 
 def with_league_medians(totals: DataFrame) -> DataFrame:
@@ -160,12 +157,11 @@ def match_week_range(matches: DataFrame, first_week: int, last_week: int) -> Dat
 
 def cautions_dismissals(totals: DataFrame) -> DataFrame:
     """Cautions (yellow + second yellow) and dismissals (second yellow + straight red) with rates."""
-    cautions = F.col("total_yellow") + F.col("total_second_yellow")
-    dismissals = F.col("total_second_yellow") + F.col("total_straight_red")
-    return totals.select("referee_id", "season_id", "matches", cautions.alias("cautions"),
-                         dismissals.alias("dismissals"),
-                         round_ratio(cautions, F.col("matches")).alias("rate_cautions"),
-                         round_ratio(dismissals, F.col("matches")).alias("rate_dismissals"))
+    cautions, dismissals = "total_yellow + total_second_yellow", "total_second_yellow + total_straight_red"
+    return totals.selectExpr("referee_id", "season_id", "matches", f"{cautions} AS cautions",
+                             f"{dismissals} AS dismissals",
+                             f"{round_ratio_sql(cautions, 'matches')} AS rate_cautions",
+                             f"{round_ratio_sql(dismissals, 'matches')} AS rate_dismissals")
 
 
 def referee_career_totals(totals: DataFrame, referees: DataFrame) -> DataFrame:
@@ -187,22 +183,19 @@ def referee_by_matchweek(w: Warehouse) -> DataFrame:
 def _team_contributions(w: Warehouse) -> DataFrame:
     """Per (match_id, team_id): cards by type, penalties for and against, fouls."""
     keys = ["match_id", "team_id"]
-    cols = {"yellow": "long", "second_yellow": "long", "straight_red": "long",
-            "penalties_for": "long", "penalties_against": "long", "fouls": "long"}
 
-    def part(df, **values):
-        return df.select(*keys, *[values.get(c, F.lit(0)).cast(t).alias(c) for c, t in cols.items()])
+    def part(df, **values: str):
+        return df.selectExpr(*keys, *[f"CAST({values.get(c, '0')} AS BIGINT) AS {c}" for c in TEAM_COUNTS])
 
-    ct = F.col("card_type")
     parts = [
-        part(w.fact_cards.where(F.col("team_id").isNotNull()), yellow=_one(ct == feed.YELLOW),
-             second_yellow=_one(ct == feed.SECOND_YELLOW), straight_red=_one(ct == feed.STRAIGHT_RED)),
+        part(w.fact_cards.where(F.col("team_id").isNotNull()), yellow=_one(f"card_type = '{feed.YELLOW}'"),
+             second_yellow=_one(f"card_type = '{feed.SECOND_YELLOW}'"),
+             straight_red=_one(f"card_type = '{feed.STRAIGHT_RED}'")),
         part(w.fact_penalties.withColumnRenamed("for_team_id", "team_id"), penalties_for=_one()),
-        part(w.fact_penalties.select("match_id", F.col("against_team_id").alias("team_id")),
-             penalties_against=_one()),
-        part(w.fact_fouls, fouls=F.col("n_fouls")),
+        part(w.fact_penalties.withColumnRenamed("against_team_id", "team_id"), penalties_against=_one()),
+        part(w.fact_fouls, fouls="n_fouls"),
     ]
-    return union_all(parts).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+    return union_all(parts).groupBy(*keys).agg(*[F.expr(f"sum({c}) AS {c}") for c in TEAM_COUNTS])
 
 
 TEAM_COUNTS = ("yellow", "second_yellow", "straight_red", "penalties_for", "penalties_against", "fouls")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from silbato import feed
-from silbato.functions.text import event_minute, in_added_time
+from silbato.functions.text import event_minute_sql, in_added_time_sql
 from silbato.sources.schemas import MATCH_PAYLOAD_SCHEMA
 
 HEADER_COLUMNS = [
@@ -91,35 +91,36 @@ def match_officials(header: DataFrame) -> DataFrame:
     return header.select("natural_key", "main_referee", "video_referee")
 
 
+# Typed event fields: every leaf was read as text and is cast here.
+EVENT_FIELDS = [
+    "try_cast(e.id AS BIGINT) AS event_id",
+    "try_cast(e.match_event_kind.id AS INT) AS kind_id",
+    "e.match_event_kind.name AS kind_name",
+    "e.match_event_kind.collection AS kind_collection",
+    "try_cast(e.lineup.team.id AS BIGINT) AS team_source_id",
+    "e.lineup.person.name AS player_name",
+    f"{event_minute_sql('e.minute', 'e.clock')} AS minute",
+    "e.clock AS clock",
+    "e.period AS period",
+    "e.decision AS decision",
+    f"{in_added_time_sql('e.clock')} AS in_added_time",
+    "try_cast(e.minute AS INT) AS _source_minute",
+]
+
+# Commentary fields.
+COMMENT_FIELDS = [
+    "try_cast(c.match_comment_kind.id AS INT) AS kind_id",
+    "c.content AS content",
+    "try_cast(c.time AS INT) AS time",
+    "c.period AS period",
+]
+
+
 def match_events(header: DataFrame) -> DataFrame:
     """One row per typed event of each header row, minutes recovered from the clock."""
-    e = F.col("e")
-    return (header.select("natural_key", F.explode("events").alias("e"))
-            .select(
-                "natural_key",
-                e["id"].try_cast("long").alias("event_id"),
-                e["match_event_kind"]["id"].try_cast("int").alias("kind_id"),
-                e["match_event_kind"]["name"].alias("kind_name"),
-                e["match_event_kind"]["collection"].alias("kind_collection"),
-                e["lineup"]["team"]["id"].try_cast("long").alias("team_source_id"),
-                e["lineup"]["person"]["name"].alias("player_name"),
-                event_minute(e["minute"], e["clock"]).alias("minute"),
-                e["clock"].alias("clock"),
-                e["period"].alias("period"),
-                e["decision"].alias("decision"),
-                in_added_time(e["clock"]).alias("in_added_time"),
-                e["minute"].try_cast("int").alias("_source_minute"),
-            ))
+    return header.selectExpr("natural_key", "explode(events) AS e").selectExpr("natural_key", *EVENT_FIELDS)
 
 
 def match_comments(header: DataFrame) -> DataFrame:
     """One row per commentary line of each header row."""
-    c = F.col("c")
-    return (header.select("natural_key", F.explode("comments").alias("c"))
-            .select(
-                "natural_key",
-                c["match_comment_kind"]["id"].try_cast("int").alias("kind_id"),
-                c["content"].alias("content"),
-                c["time"].try_cast("int").alias("time"),
-                c["period"].alias("period"),
-            ))
+    return header.selectExpr("natural_key", "explode(comments) AS c").selectExpr("natural_key", *COMMENT_FIELDS)

@@ -21,7 +21,7 @@ def test_round_ratio_is_exact(spark):
     pairs = [(n, d) for d in (1, 2, 3, 7, 8, 40, 200, 10001) for n in (0, 1, 5, 50, 201, 999, 12345)]
     pairs += [(1, 8), (201, 200), (50, 10001)]
     df = spark.createDataFrame(pairs, "n long, d long")
-    got = {(r.n, r.d): r.r for r in df.select("n", "d", numbers.round_ratio(F.col("n"), F.col("d")).alias("r")).collect()}
+    got = {(r.n, r.d): r.r for r in df.select("n", "d", numbers.round_ratio("n", "d").alias("r")).collect()}
     for n, d in pairs:
         assert got[(n, d)] == _half_away(Fraction(n, d)), (n, d)
     assert got[(1, 8)] == 0.13 and got[(201, 200)] == 1.01 and got[(50, 10001)] == 0.0
@@ -70,8 +70,8 @@ def test_mentions_minutes_and_names(spark):
             ("(  ) y (Sur)", "sin número", None, None, "x" * 200)]
     df = spark.createDataFrame(rows, "c string, a string, clock string, minute string, key string")
     out = df.select(text.paren_mention(F.col("c")).alias("m"), text.added_minutes(F.col("a")).alias("n"),
-                    text.event_minute(F.col("minute"), F.col("clock")).alias("min"),
-                    text.in_added_time(F.col("clock")).alias("added"),
+                    text.event_minute("minute", "clock").alias("min"),
+                    text.in_added_time("clock").alias("added"),
                     text.safe_file_name(F.col("key")).alias("f")).collect()
     assert [r.m for r in out] == ["Norte", None, "  "]
     assert [r.n for r in out] == [2, 1, None]
