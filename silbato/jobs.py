@@ -439,13 +439,8 @@ def penalty_side_check(spark, tables_dir):
 
 
 def quality_report(spark, tables_dir):
-    """All declared checks in one report, run over a freshly published build of the warehouse.
-
-    The checks read every dimension and fact several times; publishing the
-    build first means each table is computed once and the checks scan Parquet.
-    """
-    built = Warehouse.from_raw_log(_raw(spark, tables_dir)).publish(spark, new_run_dir(spark, "quality_report"))
-    return quality.quality_report(built)
+    """All declared checks in one report: one aggregation per check family over the staged warehouse."""
+    return quality.quality_report(_warehouse(spark, tables_dir))
 
 
 def season_completeness(spark, tables_dir):

@@ -152,19 +152,19 @@ class Warehouse:
         self.header_with_arrays.write.mode("errorifexists").parquet(path)
         return Warehouse(self._current, {"_header_with_arrays": spark.read.parquet(path)})
 
-    def publish(self, spark: SparkSession, root: str) -> "Warehouse":
-        """Write staging, dimensions and facts as Parquet tables under `root`; return a warehouse over them.
+    def publish(self, spark: SparkSession, root: str, names: tuple[str, ...] = STAGING + TABLES) -> "Warehouse":
+        """Write staging, dimensions and facts (or the given `names`) as Parquet under `root`.
 
-        The parsed header (with its event and comment arrays) is written
-        first and the rest is derived from it, so the payload JSON is parsed
-        once per build.
+        Returns a warehouse over the written tables. The parsed header (with
+        its event and comment arrays) is written first and the rest is
+        derived from it, so the payload JSON is parsed once per build.
         """
         staged = self.staged(spark, root)
         out = {"_header_with_arrays": staged.header_with_arrays}
-        for name in STAGING + TABLES:
+        for name in names:
             path = os.path.join(root, name)
             staged.table(name).write.mode("errorifexists").parquet(path)
             out[name] = spark.read.parquet(path)
         built = Warehouse(self._current, out)
-        built.published = ("staging_header",) + STAGING + TABLES
+        built.published = ("staging_header",) + tuple(names)
         return built
