@@ -146,7 +146,10 @@ def _similarity(weights: np.ndarray):
 
 def near_duplicate_classes(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
                            similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: key, class_id (the least key of its class) and class_size.
+    """One row per document: key, node (checksum of its text), class_id, class_size and is_first.
+
+    class_id is the least key of the class. is_first marks the document that
+    stands for the class; rows that repeat it in full are marked as well.
 
     Texts whose weighted Jaccard similarity is at least `similarity` are linked,
     and linked texts are one class. Words ignore case and punctuation. Equal
@@ -180,11 +183,26 @@ def near_duplicate_classes(docs: DataFrame, *, text: str = "text", key: str = "d
     classes = connected_components(links)
 
     named = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    merged = named.groupBy("component").agg(F.min("key").alias("class_id"), F.sum("n").alias("class_size"))
-    of_node = named.join(merged, "component").select("node", "class_id", "class_size")
+    merged = named.groupBy("component").agg(F.min(F.struct("key", "node")).alias("first"), F.sum("n").alias("class_size"))
+    of_node = named.join(merged, "component").select("node", "first", "class_size")
+    is_first = F.coalesce(F.struct("key", "node").eqNullSafe(F.col("first")) | F.col("first").isNull(), F.lit(True))
     return (signed.select("key", "node").join(of_node, "node", "left")
-            .select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"),
-                    F.coalesce("class_size", F.lit(1)).alias("class_size")))
+            .select(F.col("key").alias(key), "node", F.coalesce("first.key", "key").alias("class_id"),
+                    F.coalesce("class_size", F.lit(1)).alias("class_size"), is_first.alias("is_first")))
+
+
+def drop_near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
+                         similarity: float = SIMILARITY) -> DataFrame:
+    """The documents without all but the first of each class of near-duplicates."""
+    classes = near_duplicate_classes(docs, text=text, key=key, similarity=similarity)
+    first = stored(classes.where("is_first").groupBy(F.col(key).alias("first_key"), F.col("node").alias("first_node"))
+                   .agg(F.count("*").alias("rows")), "firsts")
+    kept = docs.join(first, docs[key].eqNullSafe(F.col("first_key"))
+                     & F.unhex(F.md5(docs[text])).eqNullSafe(F.col("first_node")))
+    if not first.where("rows > 1 and first_node is not null").isEmpty():
+        kept = (kept.where("first_node is null").unionByName(
+            kept.where("first_node is not null").dropDuplicates(["first_key", "first_node"])))
+    return kept.select(*[docs[c] for c in docs.columns])
 
 
 def _apart(members: DataFrame, classes: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -203,4 +221,4 @@ def _apart(members: DataFrame, classes: DataFrame, hubs: DataFrame) -> DataFrame
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
-    return near_duplicate_classes(table(spark, tables_dir, "documents"))
+    return near_duplicate_classes(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "class_size")

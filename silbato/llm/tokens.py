@@ -41,3 +41,6 @@ class Encoder:
     def encode(self, text: str | None) -> np.ndarray:
         """Ids as unsigned 32-bit numbers; None counts as empty."""
         return self._encoding.encode_to_numpy(text or "", allowed_special="all")
+
+    def count(self, text: str) -> int:
+        return len(self.encode(text))
