@@ -5,7 +5,7 @@ times one to two for common to rare words. Improved consistent weighted
 sampling draws from each text samples that two texts share with a probability
 equal to their weighted Jaccard similarity. Texts that agree on all samples of
 a band meet in a bucket; there each is compared in full with the bucket's
-most connected text, and what that leaves apart is compared again.
+most connected text, and those that this leaves apart with all others.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ GROUPS = 1 << 16        # document frequencies are kept for so many groups of wo
 RAREST = 1000           # words in less than one of so many documents count as equally rare
 VARIATES = 1 << 15
 BLOCK = 4096
+BLOCK_BYTES = 256 << 10
 
 
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,23 +125,61 @@ def _bands(weights: np.ndarray):
     return run
 
 
+def _sets(texts: Sequence[bytes], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Sorted shingles of each text, their weights and the sum of these."""
+    sets = []
+    for part in slices(texts):
+        text, keys, weight = weighted_shingles(find_words(part, ALNUM_TABLE), weights)
+        ends = np.searchsorted(text, np.arange(len(part) + 1))
+        sets += [(keys[a:b], weight[a:b], weight[a:b].sum()) for a, b in zip(ends[:-1], ends[1:])]
+    return sets
+
+
+def weighted_jaccard(a: tuple, b: tuple, enough: float = 0.0) -> float:
+    """Sum of lesser weights over sum of greater ones; 0 where the sums alone rule out `enough`."""
+    (keys, weight, total), (other_keys, other_weight, other_total) = a, b
+    if not len(keys) or not len(other_keys) or min(total, other_total) < enough * max(total, other_total):
+        return 0.0
+    at = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
+    same = other_keys[at] == keys
+    shared = np.minimum(weight[same], other_weight[at[same]]).sum()
+    return float(shared / (total + other_total - shared))
+
+
 def _similarity(weights: np.ndarray):
-    """Weighted Jaccard similarity of text pairs: the sum of lesser weights over the sum of greater ones."""
     def run(left: pd.Series, right: pd.Series) -> pd.Series:
         texts = list(dict.fromkeys([*left, *right]))
-        place, sets = {t: i for i, t in enumerate(texts)}, []
-        for part in slices(texts):
-            text, keys, weight = weighted_shingles(find_words(part, ALNUM_TABLE), weights)
-            ends = np.searchsorted(text, np.arange(len(part) + 1))
-            sets += [(keys[a:b], weight[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        sets = dict(zip(texts, _sets(texts, weights)))
+        return pd.Series([weighted_jaccard(sets[a], sets[b]) for a, b in zip(left, right)], dtype=float)
+    return run
+
+
+def _links_between_blocks(weights: np.ndarray, similarity: float):
+    """Links that join classes, among all pairs of texts from two blocks of a bucket."""
+    def links(bucket: int, left: list, right: list) -> list[dict]:
+        members = [*left, *right]
+        sets, bands = _sets([m["text"] for m in members], weights), np.array([m["bands"] for m in members])
+        joined = {m["component"]: m["component"] for m in members}
+
+        def top(component: bytes) -> bytes:
+            while joined[component] != component:
+                component = joined[component]
+            return component
+
         found = []
-        for a, b in zip(left, right):
-            (ka, wa), (kb, wb) = sets[place[a]], sets[place[b]]
-            at = np.minimum(np.searchsorted(kb, ka), max(len(kb) - 1, 0))
-            same = kb[at] == ka if len(kb) else np.zeros(len(ka), bool)
-            shared = np.minimum(wa[same], wb[at[same]]).sum()
-            found.append(shared / max(wa.sum() + wb.sum() - shared, 1e-9))
-        return pd.Series(found, dtype=float)
+        for i, a in enumerate(left):
+            # Texts that share several buckets are compared in the first of them.
+            first = bands[i, np.argmax(bands[i] == bands[len(left):], axis=1)]
+            for j in np.flatnonzero(first == bucket):
+                b = right[j]
+                mine, other = top(a["component"]), top(b["component"])
+                if mine != other and weighted_jaccard(sets[i], sets[len(left) + j], similarity) >= similarity:
+                    found.append({"a": a["node"], "b": b["node"]})
+                    joined[mine] = other
+        return found
+
+    def run(buckets: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([links(*row) for row in zip(buckets, left, right)], dtype=object)
     return run
 
 
@@ -178,8 +217,10 @@ def near_duplicate_classes(docs: DataFrame, *, text: str = "text", key: str = "d
     degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
     hubs = members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("b"))
     links = linked(members.join(hubs, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct())
-    classes = connected_components(links)
-    links = links.unionByName(linked(_apart(members, classes, hubs)))
+    between = F.pandas_udf(_links_between_blocks(weights, similarity), "array<struct<a:binary,b:binary>>").asNondeterministic()
+    apart = _blocks_apart(members, connected_components(links), nodes, texts)
+    links = links.unionByName(stored(apart.select(F.explode(between("bucket", "left", "right")).alias("link")).select("link.*"),
+                                     "similar"))
     classes = connected_components(links)
 
     named = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -205,18 +246,22 @@ def drop_near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc
     return kept.select(*[docs[c] for c in docs.columns])
 
 
-def _apart(members: DataFrame, classes: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Pairs of a bucket that are still in different classes, other than those with its hub."""
-    placed = (members.join(classes, "node", "left").join(hubs.withColumnRenamed("b", "hub"), "bucket")
-              .select("bucket", "node", "hub", F.coalesce("component", "node").alias("component")))
-    largest = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("kinds"))
-               .where("kinds > 1"))
-    left = placed.join(largest, "bucket").where("node != hub")
-    strays = left.where("component != main").select("bucket", F.col("node").alias("a"), F.col("component").alias("own"))
-    others = left.select("bucket", F.col("node").alias("b"), "component", "main")
-    return (strays.join(others, "bucket").where("own != component and (component = main or a < b)")
-            .select("a", "b").distinct())
+def _blocks_apart(members: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Buckets whose texts are still in different classes, as pairs of blocks (bucket, left, right).
+
+    A block has about BLOCK_BYTES of text, so that neither a large bucket nor
+    its pairs are ever laid out in full.
+    """
+    placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    held = (placed.join(mixed.select("bucket"), "bucket").join(texts, "node").join(nodes.select("node", "bands"), "node")
+            .withColumn("text", F.col("text").cast("binary")))
+    sizes = held.groupBy("bucket").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
+    blocks = (held.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))))
+              .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "component", "bands", "text")).alias("members")))
+    right = blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("right"))
+    return (blocks.withColumnRenamed("members", "left").join(right, "bucket").where("block <= other")
+            .repartition("bucket", "block", "other"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
