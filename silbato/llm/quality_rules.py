@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from silbato.llm.columns import measured, sampled, table
 from silbato.llm.signals import SIGNALS, text_signals
@@ -26,16 +26,16 @@ LEVELS = (0.0, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02)
 LOSS = 5  # a good document lost weighs as much as so many bad ones kept, among the certified levels
 MARGIN = 1.25  # the laxest level's cutoffs lie this factor above all good documents of the proposing half
 
-_WORDS = F.greatest(F.col("s.n_words"), F.lit(1))
-RULES: dict[str, Column] = {
-    "symbols_per_word": F.col("s.n_symbols") / _WORDS,
-    "marks_per_word": F.col("s.n_marks") / _WORDS,
-    "capitals_per_character": F.col("s.n_upper") / F.greatest(F.col("s.word_chars"), F.lit(1)),
-    "repeated_share": F.col("s.n_repeat_words") / _WORDS,
-    "stutter_share": F.col("s.n_stutters") / _WORDS,
-    "repeated_lines_per_word": F.col("s.n_dup_lines") / _WORDS,
-    "word_length": F.col("s.word_chars") / _WORDS,
+RULES = {
+    "symbols_per_word": "s.n_symbols / greatest(s.n_words, 1)",
+    "marks_per_word": "s.n_marks / greatest(s.n_words, 1)",
+    "capitals_per_character": "s.n_upper / greatest(s.word_chars, 1)",
+    "repeated_share": "s.n_repeat_words / greatest(s.n_words, 1)",
+    "stutter_share": "s.n_stutters / greatest(s.n_words, 1)",
+    "repeated_lines_per_word": "s.n_dup_lines / greatest(s.n_words, 1)",
+    "word_length": "s.word_chars / greatest(s.n_words, 1)",
 }
+"""What each rule measures, over the signals `s` of a text."""
 
 
 def binomial_upper(rejected: int, n: int, risk: float) -> float:
@@ -104,11 +104,11 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, *, text: str = "text
                 .join(F.broadcast(chosen), "k")
                 .withColumn("s", measured("text", SIGNALS, text_signals)).where(passes)
                 .select("stratum", "label", (F.xxhash64(F.lit(5), "k") % 2 == 0).alias("proposes"),
-                        *[value.alias(name) for name, value in RULES.items()]).toPandas())
+                        *[F.expr(value).alias(name) for name, value in RULES.items()]).toPandas())
     cutoffs = choose_cutoffs(labelled, max_false_rejection, risk)
     cuts = spark.createDataFrame([(k, v) for k, v in cutoffs.items()], "rules_stratum string, cuts array<double>")
 
-    failed = F.array_compact(F.array(*[F.when(value > F.col("cuts")[i], F.lit(name))
+    failed = F.array_compact(F.array(*[F.when(F.expr(value) > F.col("cuts")[i], F.lit(name))
                                        for i, (name, value) in enumerate(RULES.items())]))
     verdict = F.struct("s.*", (~passes).alias("base_failed"), F.coalesce(failed, F.array().cast("array<string>"))
                        .alias("failed"), (passes & (F.coalesce(F.size(failed), F.lit(0)) <= 0)).alias("kept"))
