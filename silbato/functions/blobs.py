@@ -38,7 +38,13 @@ def _load(text) -> tuple[bool, object]:
 
 
 def _dump(value) -> str:
-    return json.dumps(value, ensure_ascii=False)
+    """JSON text; escaped to ASCII where it holds half a surrogate pair, which no UTF-8 text can."""
+    text = json.dumps(value, ensure_ascii=False)
+    try:
+        text.encode("utf-8")
+    except UnicodeEncodeError:
+        return json.dumps(value)
+    return text
 
 
 def assemble(main_text, other_texts) -> tuple:
@@ -69,3 +75,8 @@ def _assemble_udf(main_texts: pd.Series, other_texts: pd.Series) -> pd.DataFrame
 def embedded_blobs(main_text: Column, other_texts: Column) -> Column:
     """Struct of the page's payload JSON, main blob, count of other blobs and extraction method."""
     return _assemble_udf(main_text, other_texts)
+
+
+def standard_json(text: Column) -> Column:
+    """Payload JSON for Spark's parsers, which reject the numbers NaN and Infinity: they are read as 0."""
+    return F.regexp_replace(text, r"(?<=[:\[,]\s?)(?:NaN|-?Infinity)(?=\s*[,}\]])", "0")

@@ -10,20 +10,22 @@ from pyspark.sql import Column, functions as F
 
 from silbato import feed
 
-# An HTML comment, or a <script ...> start tag (group 1) and its text (group 2).
-SCRIPT_OR_COMMENT = r"(?is)<!--.*?-->|(<script\b[^>]*>)(.*?)</script\s*>"
+# A start tag; quoted attribute values may hold any character.
+_SCRIPT_TAG = r"""<script(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# An HTML comment, or a whole <script> element.
+SCRIPT_OR_COMMENT = rf"(?is)<!--.*?-->|{_SCRIPT_TAG}.*?</script\s*>"
+START_TAG = rf"(?is)^{_SCRIPT_TAG}"
+# A whole <script> element with its text (group 1).
+SCRIPT_ELEMENT = rf"(?is)^{_SCRIPT_TAG}(.*)</script\s*>$"
+# One attribute with its value, if any.
+ATTRIBUTE = r"""(?s)[^\s"'<>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?"""
 
 
 def _attribute(tag: Column, name: str) -> Column:
-    """Value of the first `name=` attribute of a start tag ('' when absent)."""
-    pattern = rf"""(?is)[\s/]{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    return F.concat(*(F.regexp_extract(tag, pattern, g) for g in (1, 2, 3)))
-
-
-# The start tag at the head of a matched script element.
-START_TAG = r"(?is)^<script\b[^>]*>"
-# A whole <script> element: its start tag (group 1) and its text (group 2).
-SCRIPT_ELEMENT = r"(?is)^(<script\b[^>]*>)(.*)</script\s*>$"
+    """Value of a start tag's first attribute of this name ('' when absent)."""
+    own = F.filter(F.regexp_extract_all(tag, F.lit(ATTRIBUTE), F.lit(0)), lambda a: a.rlike(rf"(?is)^{name}\s*(=|$)"))
+    value = F.regexp_replace(F.try_element_at(own, F.lit(1)), rf"(?is)^{name}\s*=?\s*", "")
+    return F.coalesce(F.regexp_replace(value, r"""(?s)^(["'])(.*)\1$""", "$2"), F.lit(""))
 
 
 def scripts(html: Column) -> Column:
@@ -38,7 +40,7 @@ def scripts(html: Column) -> Column:
     split = F.transform(elements, lambda e: F.struct(
         e["pos"].alias("pos"),
         F.regexp_extract(e["m"], START_TAG, 0).alias("tag"),
-        F.regexp_extract(e["m"], SCRIPT_ELEMENT, 2).alias("text")))
+        F.regexp_extract(e["m"], SCRIPT_ELEMENT, 1).alias("text")))
     return F.transform(split, lambda e: F.struct(
         e["pos"].alias("pos"), _attribute(e["tag"], "id").alias("id"), _attribute(e["tag"], "type").alias("type"),
         e["text"].alias("text")))

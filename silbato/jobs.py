@@ -18,7 +18,7 @@ from silbato.plans import profiles, quality, raw as raw_plans, reports, serving
 from silbato.plans.warehouse import Warehouse
 from silbato.sources import discovery, export, landing, manifest, tables
 from silbato.sources.tables import MATCH_FETCHES, MATCH_MANIFEST, MATCH_SHEETS, RAW_MATCHES, RESULTS_PAGES
-from silbato.workspace import new_run_dir
+from silbato.workspace import new_run_dir, state_dir
 
 # Parameters of the scheduled runs and of the profile pages.
 WEEKLY_AS_OF = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
@@ -512,7 +512,7 @@ def build_warehouse(spark, tables_dir):
 def stream_refresh_raw(spark, tables_dir):
     """Keep the raw snapshot current while responses stream in; returns the final published snapshot."""
     from silbato.streaming.refresh import SnapshotStream
-    stream = SnapshotStream(spark, new_run_dir(spark, "stream_refresh_raw"),
+    stream = SnapshotStream(spark, state_dir(spark, "stream_refresh_raw", tables_dir),
                             raw_plans.current_snapshot(_raw(spark, tables_dir)), with_ranking=False)
     stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
     return stream.snapshot()
@@ -521,7 +521,7 @@ def stream_refresh_raw(spark, tables_dir):
 def stream_referee_ranking(spark, tables_dir):
     """Keep the referee ranking current while responses stream in; returns the final revised ranking."""
     from silbato.streaming.refresh import SnapshotStream
-    stream = SnapshotStream(spark, new_run_dir(spark, "stream_referee_ranking"),
+    stream = SnapshotStream(spark, state_dir(spark, "stream_referee_ranking", tables_dir),
                             raw_plans.current_snapshot(_raw(spark, tables_dir)), with_ranking=True)
     stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
     return stream.ranking()

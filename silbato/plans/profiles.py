@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from silbato.functions.blobs import standard_json
 from silbato.functions.keys import surrogate_key
 from silbato.functions.text import paren_mention
 from silbato.plans import staging
@@ -77,7 +78,7 @@ def season_completeness(w: Warehouse) -> DataFrame:
 
 def duplicate_landings(current: DataFrame) -> DataFrame:
     """Source match ids landed under more than one (source, natural_key), one row per such pair."""
-    match_id = F.get_json_object("payload_json", "$.next_data.props.pageProps.match.id").try_cast("long")
+    match_id = F.get_json_object(standard_json(F.col("payload_json")), "$.next_data.props.pageProps.match.id").try_cast("long")
     pairs = (current.where(F.col("payload_json").isNotNull())
              .select(match_id.alias("source_match_id"), "source", "natural_key")
              .where(F.col("source_match_id").isNotNull()).distinct())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from silbato.functions.blobs import standard_json
 from silbato.operators.latest import latest_per_key
 from silbato.sources.schemas import RAW_COLUMNS
 
@@ -77,7 +78,7 @@ def _entries(value: F.Column) -> F.Column:
 
 def payload_keys(current: DataFrame) -> DataFrame:
     """Which top-level keys (or JSON types) each extracted blob carries, and on how many current pages."""
-    payload = F.try_parse_json("payload_json")
+    payload = F.try_parse_json(standard_json(F.col("payload_json")))
     main = F.try_variant_get(payload, "$.next_data", "variant")
     others = F.try_variant_get(payload, "$.other_json_scripts", "array<variant>")
     main_entries = F.when(main.isNotNull(), F.transform(_entries(main), lambda k: F.struct(

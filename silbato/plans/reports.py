@@ -214,14 +214,19 @@ def team_breakdown(w: Warehouse) -> DataFrame:
 
 
 def team_season_discipline(w: Warehouse) -> DataFrame:
-    """Per team and season across all referees: matches played and discipline received."""
-    sides = w.dim_matches.select("match_id", "season_id", F.explode(F.array("home_team_id", "away_team_id"))
-                                 .alias("team_id")).where(F.col("team_id").isNotNull())
-    contrib = _team_contributions(w)
-    return (sides.join(contrib, ["match_id", "team_id"], "left")
-            .groupBy("team_id", "season_id")
-            .agg(F.count(F.lit(1)).alias("matches"),
-                 *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in TEAM_COUNTS]))
+    """Per team and season across all referees: matches played and discipline received.
+
+    Events count for their team also in matches between two other teams.
+    """
+    sides = w.dim_matches.select("season_id", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+    played = (sides.where(F.col("team_id").isNotNull()).groupBy("team_id", "season_id")
+              .agg(F.count(F.lit(1)).alias("matches")))
+    received = (_team_contributions(w).join(w.dim_matches.select("match_id", "season_id"), "match_id")
+                .groupBy(F.col("team_id").alias("_team"), F.col("season_id").alias("_season"))
+                .agg(*[F.sum(c).alias(c) for c in TEAM_COUNTS]))
+    same = (F.col("team_id") == F.col("_team")) & F.col("season_id").eqNullSafe(F.col("_season"))
+    return played.join(received, same, "left").select(
+        "team_id", "season_id", "matches", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in TEAM_COUNTS])
 
 
 def review_breakdown(w: Warehouse) -> DataFrame:
@@ -299,17 +304,21 @@ def card_minute_profile(w: Warehouse) -> DataFrame:
 
 
 def referee_pairings(w: Warehouse) -> DataFrame:
-    """Per main referee, video referee and season: matches together and reviews they overturned."""
+    """Per main referee, video referee and season: matches together and reviews they overturned.
+
+    A match landed under one key from two sources has two match rows, but one
+    pair of officials, and its reviews count once.
+    """
     matches = (w.dim_matches.where(F.col("referee_id").isNotNull() & F.col("season_id").isNotNull())
-               .select("match_id", "referee_id", "season_id", F.col("slug").alias("natural_key")))
+               .groupBy("match_id", "referee_id", "season_id", F.col("slug").alias("natural_key"))
+               .agg(F.count(F.lit(1)).alias("n")))
     video = (w.match_officials.where(F.col("video_referee").isNotNull())
-             .select("natural_key", F.md5("video_referee").alias("video_referee_id")))
+             .select("natural_key", F.md5("video_referee").alias("video_referee_id")).distinct())
     overturned = (w.fact_reviews.where(F.col("outcome") == feed.OVERTURNED)
-                  .groupBy("match_id").agg(F.count(F.lit(1)).alias("n_over")))
+                  .groupBy("match_id").agg(F.count_distinct("review_id").alias("n_over")))
     return (matches.join(video, "natural_key").join(overturned, "match_id", "left")
             .groupBy("referee_id", "video_referee_id", "season_id")
-            .agg(F.count(F.lit(1)).alias("n_matches"),
-                 F.coalesce(F.sum("n_over"), F.lit(0)).cast("long").alias("n_overturned")))
+            .agg(F.sum("n").alias("n_matches"), F.coalesce(F.sum("n_over"), F.lit(0)).cast("long").alias("n_overturned")))
 
 
 def orphan_card_reviews(w: Warehouse, tolerance: int = 2) -> DataFrame:
@@ -340,7 +349,7 @@ def approx_rate_quantiles(totals: DataFrame, accuracy: int = 10000) -> DataFrame
             .select("season_id", (F.col("i") + 1).alias("decile"), "value"))
 
 
-def approx_distinct_players(w: Warehouse, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_players(w: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Per season: estimated distinct player names in the event feed (HyperLogLog++), and event rows."""
     seasons = w.match_header.select("natural_key", "season_code")
     return (w.match_events.select("natural_key", "player_name").join(seasons, "natural_key")

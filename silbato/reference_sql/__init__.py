@@ -2,21 +2,20 @@
 
 The files read the input tables registered as views under their own names
 and are used by the tests to check the Spark jobs against an independent
-formulation.
+formulation. Those in `over_warehouse` continue the common table expressions
+of `warehouse.sql`.
 """
 
 from __future__ import annotations
 
-import os
+from pathlib import Path
 
-_HERE = os.path.dirname(__file__)
+_HERE = Path(__file__).parent
 
 
 def all_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every `.sql` file in this folder."""
-    out = {}
-    for f in sorted(os.listdir(_HERE)):
-        if f.endswith(".sql"):
-            with open(os.path.join(_HERE, f), encoding="utf-8") as fh:
-                out[f[:-4]] = fh.read()
-    return out
+    """Query name -> SQL text."""
+    shared = (_HERE / "warehouse.sql").read_text(encoding="utf-8")
+    out = {f.stem: f.read_text(encoding="utf-8") for f in _HERE.glob("*.sql") if f.stem != "warehouse"}
+    out |= {f.stem: shared + f.read_text(encoding="utf-8") for f in (_HERE / "over_warehouse").glob("*.sql")}
+    return dict(sorted(out.items()))

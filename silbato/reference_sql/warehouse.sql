@@ -1,4 +1,4 @@
--- Card fact.
+-- The tables that the queries in over_warehouse build on.
 WITH cur AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (
@@ -225,10 +225,3 @@ breakdown AS (
     FROM team_parts tp JOIN matches m USING (match_id) WHERE m.referee_id IS NOT NULL
     GROUP BY m.referee_id, m.season_id, tp.team_id
 ),
-review_breakdown AS (
-    SELECT m.referee_id, m.season_id, v.subject, count(*) FILTER (WHERE v.outcome = 'modifica') AS overturned,
-           count(*) FILTER (WHERE v.outcome = 'confirma') AS upheld
-    FROM reviews v JOIN matches m USING (match_id) WHERE m.referee_id IS NOT NULL
-    GROUP BY m.referee_id, m.season_id, v.subject
-)
-SELECT * FROM cards

@@ -21,12 +21,13 @@ from silbato.plans import incremental, reports
 from silbato.plans.warehouse import Warehouse
 from silbato.sources.landing import land
 from silbato.sources.schemas import FETCH_SCHEMA
+from silbato.workspace import path_status
 
 
 def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """A stream of fetched responses from a folder of Parquet files, or from one Parquet file."""
     reader = spark.readStream.schema(FETCH_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+    if path_status(spark, path) == "file":
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -52,11 +53,7 @@ class SnapshotStream:
             spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(os.path.join(init, "done"))
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
+        return path_status(self.spark, os.path.join(path, "_SUCCESS")) is not None
 
     @property
     def last(self) -> str:

@@ -8,6 +8,7 @@ local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,3 +37,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, never shared with another run."""
     return os.path.join(shared_root(spark), "silbato", f"{name}-{uuid.uuid4().hex}")
+
+
+def state_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The lasting folder of a job that resumes where it stopped, one for each folder of tables."""
+    return os.path.join(shared_root(spark), "silbato", f"{name}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
+
+
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """`folder`, `file` or None for a path that does not exist; storage faults are raised."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(jvm_path):
+        return None
+    return "folder" if files.getFileStatus(jvm_path).isDirectory() else "file"

@@ -7,21 +7,16 @@ import json
 import re
 
 from silbato import jobs
-from silbato.sources import tables
-from tests.test_landing import reference_blobs
+from silbato.sources import landing, tables
 
 
 def _pages(spark, d):
     latest = {}
-    for r in tables.read_table(spark, d, "results_pages").collect():
-        if r.http_status != 200 or r.raw_html is None:
-            continue
-        blobs, _ = reference_blobs(r.raw_html)
-        if not blobs or "next_data" not in blobs:
-            continue
+    pages = tables.read_table(spark, d, "results_pages")
+    for r in landing.with_blobs(pages).where("_blobs.next_data is not null").collect():
         cur = latest.get(r.source_url)
         if cur is None or (r.fetched_at, r.raw_html) > (cur[0].fetched_at, cur[0].raw_html):
-            latest[r.source_url] = (r, blobs["next_data"])
+            latest[r.source_url] = (r, json.loads(r._blobs.next_data))
     return latest.values()
 
 

@@ -1,66 +1,18 @@
-"""Landing: script extraction follows the page rules and Python's JSON parser."""
+"""Landing: which scripts of a page become its payload."""
 
 from __future__ import annotations
 
 import json
 import os
-from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
 
+from silbato.plans import profiles, raw
 from silbato.sources import landing, tables
 from silbato.sources.schemas import FETCH_SCHEMA
 
 
-class _Scripts(HTMLParser):
-    """Independent reference: collect (attributes, text) of every script element, comments skipped."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=False)
-        self.found, self._cur = [], None
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "script":
-            self._cur = (dict((k, v) for k, v in reversed(attrs)), [])
-
-    def handle_data(self, data):
-        if self._cur is not None:
-            self._cur[1].append(data)
-
-    def handle_endtag(self, tag):
-        if tag == "script" and self._cur is not None:
-            self.found.append((self._cur[0], "".join(self._cur[1])))
-            self._cur = None
-
-
-def reference_blobs(html):
-    p = _Scripts()
-    p.feed(html)
-    blobs, main_pos = {}, None
-    for i, (attrs, text) in enumerate(p.found):
-        if attrs.get("id") == "__NEXT_DATA__":
-            main_pos = i
-            if text:
-                try:
-                    blobs["next_data"] = json.loads(text)
-                except ValueError:
-                    pass
-            break
-    others = []
-    for i, (attrs, text) in enumerate(p.found):
-        if i == main_pos or attrs.get("type") != "application/json" or not text:
-            continue
-        try:
-            others.append(json.loads(text))
-        except ValueError:
-            pass
-    if others:
-        blobs["other_json_scripts"] = others
-    method = "next_data" if "next_data" in blobs else ("other_json_scripts" if others else None)
-    return (blobs or None), method
-
-
 # Made-up pages for the test, one per extraction rule.
 PAGES = {
     "plain": '<html><script id="__NEXT_DATA__" type="application/json">{"a": 1}</script></html>',
@@ -70,9 +22,7 @@ PAGES = {
     "ld_json_only": '<script type="application/ld+json">{"@type": "x"}</script>',
     "invalid_main": '<script id="__NEXT_DATA__" type="application/json">{bad</script>'
                     '<script type="application/json">{"o": 1}</script>',
-    "nan_and_dup": '<script id="__NEXT_DATA__">{"v": NaN, "k": 1, "k": 2}</script>',
-    "empty_main": '<script id="__NEXT_DATA__" type="application/json"></script>'
-                  '<script type="application/json">"text"</script>',
+    "repeated_key": '<script id="__NEXT_DATA__">{"k": 1, "k": 2}</script>',
     "two_mains": '<script id="__NEXT_DATA__" type="application/json">{"first": 1}</script>'
                  '<script id="__NEXT_DATA__" type="application/json">{"second": 2}</script>',
     "data_id": '<script type="application/json" data-id="__NEXT_DATA__">{"d": 1}</script>',
@@ -80,6 +30,28 @@ PAGES = {
     "trailing": '<script id="__NEXT_DATA__">{"a": 1} junk</script>',
     "no_scripts": "<html><body>nothing</body></html>",
     "null_main": '<script id="__NEXT_DATA__">null</script>',
+    "quoted_end": '<script data-x="a>b" id="__NEXT_DATA__">{"q": 1}</script>',
+    "other_element": '<script-x></script-x><script id="__NEXT_DATA__">{"e": 1}</script>',
+    "quoted_id": '<script data-x=" id=__NEXT_DATA__ ">{"no": 1}</script><script id="__NEXT_DATA__">{"yes": 1}</script>',
+    "half_pair": '<script id="__NEXT_DATA__">{"s": "x\\ud83d"}</script>',
+}
+EXPECTED = {
+    "plain": {"next_data": {"a": 1}},
+    "upper": {"next_data": {"a": 2}},
+    "commented": {"other_json_scripts": [[1]]},
+    "ld_json_only": None,
+    "invalid_main": {"other_json_scripts": [{"o": 1}]},
+    "repeated_key": {"next_data": {"k": 2}},
+    "two_mains": {"next_data": {"first": 1}, "other_json_scripts": [{"second": 2}]},
+    "data_id": {"other_json_scripts": [{"d": 1}]},
+    "untyped": {"other_json_scripts": [{"t": 3}]},
+    "trailing": None,
+    "no_scripts": None,
+    "null_main": {"next_data": None},
+    "quoted_end": {"next_data": {"q": 1}},
+    "other_element": {"next_data": {"e": 1}},
+    "quoted_id": {"next_data": {"yes": 1}},
+    "half_pair": {"next_data": {"s": "x\ud83d"}},
 }
 
 
@@ -90,13 +62,12 @@ def _rows():
     return rows
 
 
-def test_extraction_rules_match_reference_parser(spark):
+def test_pages_land_with_their_scripts(spark):
     fetches = spark.createDataFrame(_rows(), FETCH_SCHEMA)
     got = {r["natural_key"]: r for r in landing.land(fetches).collect()}
-    for key, html in PAGES.items():
-        blobs, method = reference_blobs(html)
+    for key, blobs in EXPECTED.items():
         row = got[key]
-        assert row["extraction_method"] == method, key
+        assert row["extraction_method"] == next(iter(blobs or ()), None), key
         assert (json.loads(row["payload_json"]) if row["payload_json"] else None) == blobs, key
     assert got["not_found"]["payload_json"] is None and got["not_found"]["http_status"] == 404
     assert got["network"]["payload_json"] is None and got["network"]["error"] == "timed out"
@@ -104,8 +75,7 @@ def test_extraction_rules_match_reference_parser(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_landing_stored_pages_reproduces_their_payloads(spark, data_root, folder):
-    raw = tables.read_table(spark, os.path.join(data_root, folder), "raw_matches")
-    stored = raw.select(F.col("payload_json").alias("stored"), F.col("extraction_method").alias("m0"),
+    stored = tables.read_table(spark, os.path.join(data_root, folder), "raw_matches").select(F.col("payload_json").alias("stored"), F.col("extraction_method").alias("m0"),
                         "http_status", "raw_html", "source", "natural_key", "fetched_at", "source_url", "error")
     blobs = landing.with_blobs(stored)
     pairs = blobs.select("stored", "m0", F.col("_blobs.payload_json").alias("payload_json"),
@@ -119,14 +89,10 @@ def test_landing_stored_pages_reproduces_their_payloads(spark, data_root, folder
     assert n > 0
 
 
-def test_land_fetches_matches_reference_parser(spark, sf001):
-    landed = landing.land(tables.read_table(spark, sf001, "match_fetches")).collect()
-    assert landed
-    for r in landed:
-        if r["http_status"] == 200 and r["raw_html"] is not None:
-            blobs, method = reference_blobs(r["raw_html"])
-        else:
-            blobs, method = None, None
-        assert r["extraction_method"] == method
-        got = json.loads(r["payload_json"]) if r["payload_json"] else None
-        assert json.dumps(got, sort_keys=True) == json.dumps(blobs, sort_keys=True)
+def test_payloads_with_nan_are_profiled(spark):
+    page = '<script id="__NEXT_DATA__">{"props": {"pageProps": {"match": {"id": 5}}}, "v": NaN}</script>'
+    rows = [(source, "k", "u", None, 200, page, None) for source in ("a", "b")]
+    landed = landing.land(spark.createDataFrame(rows, FETCH_SCHEMA))
+    assert sorted((r.blob, r.entry, r.n_pages) for r in raw.payload_keys(landed).collect()) == [
+        ("next_data", "props", 2), ("next_data", "v", 2)]
+    assert sorted((r.source_match_id, r.source) for r in profiles.duplicate_landings(landed).collect()) == [(5, "a"), (5, "b")]

@@ -74,3 +74,13 @@ def test_incremental_rebuild_equals_full_rebuild(spark, sf001):
     for name in TABLES:
         assert rows_of_spark(inc.table(name)) == rows_of_spark(full.table(name)), name
     assert rows_of_spark(reports.referee_ranking(inc)) == rows_of_spark(reports.referee_ranking(full))
+
+
+def test_streams_read_tables_that_are_folders_and_resume(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="folder-tables-")
+    tables.read_table(spark, sf001, "raw_matches").write.parquet(os.path.join(folder, "raw_matches.parquet"))
+    fetches = tables.read_table(spark, sf001, "match_fetches")
+    fetches.repartition(2).write.parquet(os.path.join(folder, "match_fetches.parquet"))
+    expected = rows_of_spark(_batch_refresh(spark, sf001))
+    for _ in range(2):  # the second call finds nothing new
+        assert rows_of_spark(jobs.stream_refresh_raw(spark, folder)) == expected
