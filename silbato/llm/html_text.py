@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from silbato.llm.columns import table
+from silbato.llm.columns import stored, table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
@@ -243,7 +243,8 @@ def extract_articles(pages: DataFrame, *, url: str = "url", html: str = "html")
     their own. A page that lacks the template's article part gives all its text
     that isn't set aside. Texts stay whole.
     """
-    paths = learn_wrappers(pages, url=url, html=html).select("host", "path")
+    # Written first, so that Spark knows its size: a small table is broadcast and the pages stay where they are.
+    paths = stored(learn_wrappers(pages, url=url, html=html).select("host", "path"), "wrappers")
     return (pages.select(F.struct("*").alias("page"), host_of(url).alias("host")).join(paths, "host", "left")
             .select("page", F.pandas_udf(_texts, "string")(F.col(f"page.`{html}`"), "path").alias("text")))
 
