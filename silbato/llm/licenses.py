@@ -13,6 +13,8 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from silbato.llm.columns import stored
+
 TEMPLATES = {
     "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -64,8 +66,8 @@ def own_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     rows, idf, other = template_vectors(templates)
     vectors = spark.createDataFrame(rows, "license string, term string, weight double")
     weights = spark.createDataFrame(list(idf.items()), "term string, idf double")
-    passages = (files.where(F.col("text").rlike(CUE))
-                .select("path", F.explode(F.array_distinct(F.filter(F.split("text", "\n"), lambda line: line.rlike(CUE)))).alias("passage")))
+    lines = F.array_distinct(F.filter(F.split("text", "\n"), lambda line: line.rlike(CUE)))
+    passages = stored(files.where(F.col("text").rlike(CUE)).select("path", F.explode(lines).alias("passage")), "passages")
     terms = (passages.select("path", F.xxhash64("passage").alias("passage"),
                              F.explode(F.regexp_extract_all(F.lower("passage"), F.lit("[a-z0-9]+"), F.lit(0))).alias("term"))
              .groupBy("path", "passage", "term").agg(F.count("*").alias("n"))
