@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-import numpy as np
 from hypothesis import given, settings, strategies as st
 
 from silbato.llm import words
@@ -48,4 +47,4 @@ def test_slices_keep_every_text_in_order():
     parts = list(words.slices(given_texts, limit=6))
     assert [t for part in parts for t in part] == given_texts
     assert all(len(part) == 1 or sum(len(t or b"") for t in part) <= 6 for part in parts)
-    assert np.array_equal(words.by_slice([], lambda t: {})or [], [])
+    assert words.by_slice([], lambda t: {}) == {}
