@@ -14,7 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from silbato.operators.checks import union_all
 from silbato.plans import profiles, quality, raw as raw_plans, reports, serving
+from silbato.plans.builds import Builds
 from silbato.plans.warehouse import Warehouse
 from silbato.sources import discovery, export, landing, manifest, tables
 from silbato.sources.tables import MATCH_FETCHES, MATCH_MANIFEST, MATCH_SHEETS, RAW_MATCHES, RESULTS_PAGES
@@ -41,17 +43,13 @@ def _results(spark, d):
     return tables.read_table(spark, d, RESULTS_PAGES)
 
 
-def _warehouse(spark, d) -> Warehouse:
-    """The warehouse over the current snapshot of the folder's raw log, parsed once into a staged table.
-
-    For jobs whose plan reads several tables of the warehouse.
-    """
-    return Warehouse.from_raw_log(_raw(spark, d)).staged(spark, new_run_dir(spark, "staging"))
+def _builds(spark, d) -> Builds:
+    return Builds(spark, state_dir(spark, "warehouse", d), tables.table_path(d, RAW_MATCHES))
 
 
-def _one_pass(spark, d) -> Warehouse:
-    """The warehouse over the folder's raw log, unstaged: for jobs whose plan parses the pages once anyway."""
-    return Warehouse.from_raw_log(_raw(spark, d))
+def _warehouse(spark, d) -> Warehouse:
+    """The stored warehouse of the folder's raw log, built anew only if the log has changed."""
+    return _builds(spark, d).current()
 
 
 def _publish(df: DataFrame, path: str) -> DataFrame:
@@ -184,53 +182,53 @@ def manifest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_header(spark, tables_dir):
     """Typed match header of every current page."""
-    return _one_pass(spark, tables_dir).match_header
+    return _warehouse(spark, tables_dir).match_header
 
 
 def match_officials(spark, tables_dir):
     """Main and video referee of each match."""
-    return _one_pass(spark, tables_dir).match_officials
+    return _warehouse(spark, tables_dir).match_officials
 
 
 def match_events(spark, tables_dir):
     """One row per typed event."""
-    return _one_pass(spark, tables_dir).match_events.drop("_source_minute")
+    return _warehouse(spark, tables_dir).match_events.drop("_source_minute")
 
 
 def match_comments(spark, tables_dir):
     """One row per commentary line."""
-    return _one_pass(spark, tables_dir).match_comments
+    return _warehouse(spark, tables_dir).match_comments
 
 
 def dim_seasons(spark, tables_dir):
     """Season dimension."""
-    return _one_pass(spark, tables_dir).dim_seasons
+    return _warehouse(spark, tables_dir).dim_seasons
 
 
 def dim_teams(spark, tables_dir):
     """Team dimension."""
-    return _one_pass(spark, tables_dir).dim_teams
+    return _warehouse(spark, tables_dir).dim_teams
 
 
 def dim_referees(spark, tables_dir):
     """Referee dimension."""
-    return _one_pass(spark, tables_dir).dim_referees
+    return _warehouse(spark, tables_dir).dim_referees
 
 
 def dim_players(spark, tables_dir):
     """Player dimension."""
-    return _one_pass(spark, tables_dir).dim_players
+    return _warehouse(spark, tables_dir).dim_players
 
 
 def dim_matches(spark, tables_dir):
     """Match dimension."""
-    return _one_pass(spark, tables_dir).dim_matches
+    return _warehouse(spark, tables_dir).dim_matches
 
 
 def team_name_variants(spark, tables_dir):
     """Every full name each source team id has carried."""
     from silbato.plans.dimensions import team_name_variants as variants
-    return variants(_one_pass(spark, tables_dir).match_header)
+    return variants(_warehouse(spark, tables_dir).match_header)
 
 
 def fact_cards(spark, tables_dir):
@@ -460,12 +458,12 @@ def comment_kind_profile(spark, tables_dir):
 
 def field_null_rates(spark, tables_dir):
     """Missing header fields and official roles."""
-    return profiles.field_null_rates(_one_pass(spark, tables_dir))
+    return profiles.field_null_rates(_warehouse(spark, tables_dir))
 
 
 def role_name_counts(spark, tables_dir):
     """Distinct people per official role and season."""
-    return profiles.role_name_counts(_one_pass(spark, tables_dir))
+    return profiles.role_name_counts(_warehouse(spark, tables_dir))
 
 
 def reconcile_cards(spark, tables_dir):
@@ -478,33 +476,22 @@ def reconcile_cards(spark, tables_dir):
 # Whole-pipeline jobs ----------------------------------------------------------------------------
 
 def build_warehouse(spark, tables_dir):
-    """Full rebuild from the raw log: publish staging, dimensions, facts and reports as tables.
+    """Full rebuild from the raw log: publish staging, dimensions, facts and reports, which later jobs then read.
 
-    Returns one row per published table with its row count.
+    Each is also a temporary view of the session, under its name. Returns one
+    row per published table with its kind, path and row count.
     """
-    root = new_run_dir(spark, "warehouse")
+    root = _builds(spark, tables_dir).new_run()
     built = Warehouse.from_raw_log(_raw(spark, tables_dir)).publish(spark, root)
-    report_tables = {
-        "referee_ranking": reports.referee_ranking(built),
-        "team_breakdown": reports.team_breakdown(built),
-        "review_breakdown": reports.review_breakdown(built),
-        "match_summary": reports.match_summary(built),
-        "event_timeline": reports.event_timeline(built),
-    }
-    rows = []
-    for name in built.published:
-        rows.append((name, "table", os.path.join(root, name)))
-    for name, df in report_tables.items():
-        path = os.path.join(root, name)
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((name, "report", path))
-    listing = spark.createDataFrame(rows, "table_name string, kind string, path string")
-    sizes = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
-             for n, _, p in rows]
-    counted = sizes[0]
-    for part in sizes[1:]:
-        counted = counted.unionByName(part)
-    return listing.join(counted, "table_name")
+    published = {name: ("table", built.table(name)) for name in built.published}
+    for report in (reports.referee_ranking, reports.team_breakdown, reports.review_breakdown, reports.match_summary,
+                   reports.event_timeline):
+        published[report.__name__] = ("report", _publish(report(built), os.path.join(root, report.__name__)))
+    for name, (_, df) in published.items():
+        df.createOrReplaceTempView(name)
+    return union_all(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), F.lit(os.path.join(root, name)).alias("path"), "n_rows")
+        for name, (kind, df) in published.items())
 
 
 # Streaming and incremental jobs -----------------------------------------------------------------
@@ -528,7 +515,7 @@ def stream_referee_ranking(spark, tables_dir):
 
 
 def incremental_rebuild(spark, tables_dir):
-    """Apply the new fetch batch to a staged build, re-parsing only changed pages; report the rebuilt tables.
+    """Apply the new fetch batch to the stored build, re-parsing only changed pages; report the rebuilt tables.
 
     Returns (table_name, n_rows) for every dimension, fact and report of the
     rebuilt warehouse, plus the number of pages parsed again.
@@ -536,10 +523,10 @@ def incremental_rebuild(spark, tables_dir):
     from silbato.plans import incremental
     from silbato.plans.warehouse import TABLES
     root = new_run_dir(spark, "incremental_rebuild")
-    previous = Warehouse.from_raw_log(_raw(spark, tables_dir)).staged(spark, os.path.join(root, "previous"))
+    previous = _warehouse(spark, tables_dir)
     snapshot, header, changed = incremental.apply_batch(
         spark, _publish(previous.current, os.path.join(root, "previous", "snapshot")),
-        previous.header_with_arrays, landing.land(_fetches(spark, tables_dir)), os.path.join(root, "next"))
+        previous.parsed_pages, landing.land(_fetches(spark, tables_dir)), os.path.join(root, "next"))
     w = incremental.warehouse_over(snapshot, header)
     frames = {name: w.table(name) for name in TABLES}
     frames["referee_ranking"] = reports.referee_ranking(w)
@@ -549,7 +536,4 @@ def incremental_rebuild(spark, tables_dir):
               for n, df in frames.items()]
     counts.append(changed.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("pages_parsed_again").alias(
         "table_name"), "n_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return union_all(counts)

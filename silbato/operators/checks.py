@@ -22,13 +22,6 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     return counts.select(F.lit(table).alias("table_name"), stacked)
 
 
-def duplicate_value_counts(df: DataFrame, table: str, column: str) -> DataFrame:
-    """(table_name, column_name, n_failures): distinct non-NULL values occurring in more than one row."""
-    dup = (df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1"))
-    return dup.agg(F.count(F.lit(1)).alias("n_failures")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "n_failures")
-
-
 def values_outside(df: DataFrame, table: str, column: str, accepted: Iterable[str]) -> DataFrame:
     """(table_name, column_name, value, n_rows) for each non-NULL value outside the accepted set."""
     return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(accepted)))
@@ -37,20 +30,6 @@ def values_outside(df: DataFrame, table: str, column: str, accepted: Iterable[st
                     F.col("count").alias("n_rows")))
 
 
-def orphan_keys(child: DataFrame, table: str, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """(table_name, column_name, value, n_rows) for non-NULL foreign keys with no parent row.
-
-    The child is reduced to distinct values with counts before the anti join,
-    so the join moves one row per key value, not one per child row.
-    """
-    values = (child.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows")))
-    parents = parent.select(F.col(key).alias("value")).where(F.col("value").isNotNull()).distinct()
-    return (values.join(parents, "value", "left_anti")
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col("value").cast("string").alias("value"), "n_rows"))
-
-
 def duplicate_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Groups of `columns` (NULLs grouping together) with more than one row, with n_rows."""
     return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1"))
@@ -64,12 +43,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def run_counts(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]], check) -> DataFrame:
-    """Apply a per-column counting check to every (table, columns) of a spec and stack the rows."""
-    return union_all(check(tables[t], t, cols) for t, cols in spec.items())
-
-
-def _stacked(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]], value=None) -> DataFrame:
+def _stacked(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]]) -> DataFrame:
     """(table_name, column_name, value) rows: every checked column of every table, stacked.
 
     Values are compared as text, so columns of different types share one
@@ -77,9 +51,7 @@ def _stacked(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]],
     """
     parts = []
     for table, columns in spec.items():
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                   (F.col(c).cast("string") if value is None else value(c)).alias("value"))
-                          for c in columns])
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
         parts.append(tables[table].select(F.lit(table).alias("table_name"), F.inline(cells)))
     return union_all(parts)
 
@@ -91,14 +63,7 @@ def _zero_filled(found: DataFrame, spec: Mapping[str, Sequence[str]], column: st
             .select("table_name", "column_name", F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)))
 
 
-def null_counts_many(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]]) -> DataFrame:
-    """(table_name, column_name, n_failures) NULL counts for every declared column, in one aggregation."""
-    stacked = _stacked(tables, spec, value=lambda c: F.col(c).isNull().cast("string"))
-    found = stacked.groupBy("table_name", "column_name").agg(F.count_if(F.col("value") == "true").alias("n_failures"))
-    return _zero_filled(found, spec, "n_failures")
-
-
-def duplicate_value_counts_many(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]]) -> DataFrame:
+def duplicate_value_counts(tables: Mapping[str, DataFrame], spec: Mapping[str, Sequence[str]]) -> DataFrame:
     """(table_name, column_name, n_failures) duplicated non-NULL values for every declared column, in one shuffle."""
     stacked = _stacked(tables, spec).where(F.col("value").isNotNull())
     dup = stacked.groupBy("table_name", "column_name", "value").count().where("count > 1")
@@ -106,7 +71,7 @@ def duplicate_value_counts_many(tables: Mapping[str, DataFrame], spec: Mapping[s
     return _zero_filled(found, spec, "n_failures")
 
 
-def orphan_keys_many(tables: Mapping[str, DataFrame],
+def orphan_keys(tables: Mapping[str, DataFrame],
                      relations: Mapping[tuple[str, str], tuple[str, str]]) -> DataFrame:
     """(table_name, column_name, value, n_rows) for every foreign key of every relation, in one anti join."""
     children = union_all(

@@ -33,10 +33,9 @@ def changed_keys(previous: DataFrame, merged: DataFrame) -> DataFrame:
 
 def restage(previous_header: DataFrame, merged: DataFrame, changed: DataFrame) -> DataFrame:
     """The staged header after a merge: unchanged pages kept, changed keys parsed again from `merged`."""
-    officials = ["main_referee", "video_referee"]
-    kept = previous_header.join(changed, KEY, "left_anti").drop(*officials)
+    kept = previous_header.join(changed, KEY, "left_anti")
     fresh = staging.header_from_pages(staging.parsed_pages(merged.join(changed, KEY, "left_semi")))
-    return staging.with_officials(kept.unionByName(fresh.select(*kept.columns))).select(*previous_header.columns)
+    return kept.unionByName(fresh).select(*previous_header.columns)
 
 
 def apply_batch(spark: SparkSession, previous_snapshot: DataFrame, previous_header: DataFrame,
@@ -59,4 +58,4 @@ def apply_batch(spark: SparkSession, previous_snapshot: DataFrame, previous_head
 
 def warehouse_over(snapshot: DataFrame, header: DataFrame) -> Warehouse:
     """A warehouse over a snapshot whose parsed pages are already staged."""
-    return Warehouse(snapshot, {"_header_with_arrays": header})
+    return Warehouse(snapshot, {"parsed_pages": header})

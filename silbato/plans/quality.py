@@ -66,13 +66,13 @@ def _tables(w: Warehouse, names) -> dict[str, DataFrame]:
 
 
 def check_not_null(w: Warehouse) -> DataFrame:
-    """NULL counts of every column declared not-null, zero included, in one aggregation."""
-    return checks.null_counts_many(_tables(w, NOT_NULL), NOT_NULL)
+    """NULL counts of every column declared not-null, zero included, in one pass over each table."""
+    return checks.union_all(checks.null_counts(df, name, NOT_NULL[name]) for name, df in _tables(w, NOT_NULL).items())
 
 
 def check_unique_ids(w: Warehouse) -> DataFrame:
     """Duplicated non-NULL values of every column declared unique, zero included, in one shuffle."""
-    return checks.duplicate_value_counts_many(_tables(w, UNIQUE), UNIQUE)
+    return checks.duplicate_value_counts(_tables(w, UNIQUE), UNIQUE)
 
 
 def check_accepted_values(w: Warehouse) -> DataFrame:
@@ -83,7 +83,7 @@ def check_accepted_values(w: Warehouse) -> DataFrame:
 def check_relationships(w: Warehouse) -> DataFrame:
     """Foreign key values of matches and facts that point to no parent row, in one anti join."""
     names = {t for t, _ in RELATIONSHIPS} | {pt for pt, _ in RELATIONSHIPS.values()}
-    return checks.orphan_keys_many({n: w.table(n) for n in names}, RELATIONSHIPS)
+    return checks.orphan_keys({n: w.table(n) for n in names}, RELATIONSHIPS)
 
 
 def check_match_natural_key(w: Warehouse) -> DataFrame:

@@ -18,6 +18,21 @@ def current_snapshot(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.select(*RAW_COLUMNS), RAW_KEY, LANDING_ORDER)
 
 
+def tied_keys(raw: DataFrame) -> DataFrame:
+    """Keys with several landings of one time, of which only the whole content can tell the current one."""
+    return raw.groupBy(*RAW_KEY, "fetched_at").count().where("count > 1").select(*RAW_KEY).distinct()
+
+
+def current_payloads(raw: DataFrame, tied: DataFrame) -> DataFrame:
+    """The current snapshot without its page texts, which are read for the `tied` keys alone."""
+    columns = [*RAW_KEY, "fetched_at", "payload_json"]
+    ties = tied.toDF("_source", "_key")
+    is_tied = F.col("source").eqNullSafe(F.col("_source")) & F.col("natural_key").eqNullSafe(F.col("_key"))
+    newest = latest_per_key(raw.select(*columns), RAW_KEY, ("fetched_at", "payload_json"))
+    return newest.join(ties, is_tied, "left_anti").unionByName(
+        current_snapshot(raw.join(ties, is_tied, "left_semi")).select(*columns))
+
+
 def merge_landings(raw: DataFrame, landed: DataFrame) -> DataFrame:
     """Merge newly landed rows into a raw log or snapshot: the latest landing per key wins.
 

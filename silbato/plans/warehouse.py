@@ -56,11 +56,15 @@ class Warehouse:
     def pages(self) -> DataFrame:
         return staging.parsed_pages(self._current)
 
+    @property
+    def parsed_pages(self) -> DataFrame:
+        """Typed header of each page with its raw role, event and comment arrays: all that is read from the JSON."""
+        return self._get("parsed_pages", lambda: staging.header_from_pages(self.pages))
+
     @property
     def header_with_arrays(self) -> DataFrame:
-        """Parsed pages: typed header, officials, and the raw role, event and comment arrays."""
-        return self._get("_header_with_arrays",
-                         lambda: staging.with_officials(staging.header_from_pages(self.pages)))
+        """Parsed pages with their officials."""
+        return self._get("_header_with_arrays", lambda: staging.with_officials(self.parsed_pages))
 
     @property
     def match_header(self) -> DataFrame:
@@ -129,16 +133,6 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def with_matches(self, matches: DataFrame) -> "Warehouse":
-        """The same warehouse with the match dimension replaced (e.g. restricted to a matchweek range).
-
-        Facts keep their rows; reports join them to the given matches, so
-        every count, denominator and median follows the restriction.
-        """
-        tables = {n: self.table(n) for n in TABLES}
-        tables["dim_matches"] = matches
-        return Warehouse(self._current, tables)
-
     def staged(self, spark: SparkSession, root: str) -> "Warehouse":
         """Write the parsed pages (typed header plus event and comment arrays) under `root`; derive from them.
 
@@ -146,11 +140,12 @@ class Warehouse:
         materialised stage, Spark would repeat the snapshot reduction and the
         parse in every branch of a plan that reads several tables; with it,
         the parse runs once and each branch reads only the Parquet columns it
-        needs.
+        needs. Officials are picked after reading it back, so that only names
+        are shuffled for them and not whole pages.
         """
-        path = os.path.join(root, "staging_header")
-        self.header_with_arrays.write.mode("errorifexists").parquet(path)
-        return Warehouse(self._current, {"_header_with_arrays": spark.read.parquet(path)})
+        path = os.path.join(root, "parsed_pages")
+        self.parsed_pages.write.mode("errorifexists").parquet(path)
+        return Warehouse(self._current, {"parsed_pages": spark.read.parquet(path)})
 
     def publish(self, spark: SparkSession, root: str, names: tuple[str, ...] = STAGING + TABLES) -> "Warehouse":
         """Write staging, dimensions and facts (or the given `names`) as Parquet under `root`.
@@ -160,11 +155,11 @@ class Warehouse:
         derived from it, so the payload JSON is parsed once per build.
         """
         staged = self.staged(spark, root)
-        out = {"_header_with_arrays": staged.header_with_arrays}
+        out = {"parsed_pages": staged.parsed_pages}
         for name in names:
             path = os.path.join(root, name)
             staged.table(name).write.mode("errorifexists").parquet(path)
             out[name] = spark.read.parquet(path)
         built = Warehouse(self._current, out)
-        built.published = ("staging_header",) + tuple(names)
+        built.published = ("parsed_pages",) + tuple(names)
         return built

@@ -46,7 +46,7 @@ class SnapshotStream:
         if not self._exists(os.path.join(init, "done")):
             initial_snapshot.write.mode("overwrite").parquet(os.path.join(init, "snapshot"))
             snapshot = spark.read.parquet(os.path.join(init, "snapshot"))
-            Warehouse.from_snapshot(snapshot).header_with_arrays.write.mode("overwrite") \
+            Warehouse.from_snapshot(snapshot).parsed_pages.write.mode("overwrite") \
                 .parquet(os.path.join(init, "staging_header"))
             if with_ranking:
                 self._publish_ranking(init)

@@ -44,6 +44,14 @@ def state_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     return os.path.join(shared_root(spark), "silbato", f"{name}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
 
 
+def complete_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Path of each table written in full under `folder`, which has a folder for each run; the last run wins."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", "*", "_SUCCESS"))
+    files = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    paths = sorted(f.getPath().getParent().toString() for f in files.globStatus(pattern) or [])
+    return {os.path.basename(p): p for p in paths}
+
+
 def path_status(spark: SparkSession, path: str) -> str | None:
     """`folder`, `file` or None for a path that does not exist; storage faults are raised."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -66,7 +66,7 @@ def test_incremental_rebuild_equals_full_rebuild(spark, sf001):
     raw = tables.read_table(spark, sf001, "raw_matches")
     previous = Warehouse.from_raw_log(raw).staged(spark, os.path.join(root, "prev"))
     landed = landing.land(tables.read_table(spark, sf001, "match_fetches"))
-    snapshot, header, changed = incremental.apply_batch(spark, previous.current, previous.header_with_arrays,
+    snapshot, header, changed = incremental.apply_batch(spark, previous.current, previous.parsed_pages,
                                                         landed, os.path.join(root, "next"))
     assert changed.count() < snapshot.count()
     inc = incremental.warehouse_over(snapshot, header)
