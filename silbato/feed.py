@@ -29,6 +29,20 @@ REVIEW_SUBJECTS = {15: "gol", 16: "gol", 17: "penalti", 18: "penalti",
 REVIEW_OUTCOMES = {"confirmed": "confirma", "cancelled": "modifica"}
 UPHELD, OVERTURNED = "confirma", "modifica"
 CARD_SUBJECT = "tarjeta"
+# The review kind that can take back a card already shown.
+CARD_REVOCATION_KIND = 20
+
+# Goals: kinds that count for the event's own team, and the own goal, which counts for the other.
+GOAL_COLLECTION, GOAL_KINDS, OWN_GOAL_KIND = "goal", (1, 2), 3
+
+# Happenings that both feeds tell of: their kinds of typed events and of commentary lines.
+TOLD_TWICE = {
+    "substitution": ((13, 14), (26,)),
+    "yellow": ((10,), (20,)),
+    "second_yellow": ((11,), (22,)),
+    "straight_red": ((12,), (21,)),
+    "goal_disallowed": ((16,), (28,)),
+}
 
 # Commentary kinds: a foul line ("Falta de X (Equipo).") and an added-time announcement.
 FOUL_COMMENT_KIND = 6

@@ -77,6 +77,33 @@ def embedded_blobs(main_text: Column, other_texts: Column) -> Column:
     return _assemble_udf(main_text, other_texts)
 
 
+def _equal(a, b) -> bool:
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_equal(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(_equal, a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a is b
+    return a == b or (a != a and b != b)  # NaN equals NaN
+
+
+def equal_texts(a: str | None, b: str | None) -> bool:
+    """Whether two JSON texts hold the same value; a text that is no JSON equals none but itself."""
+    (a_ok, a_value), (b_ok, b_value) = _load(a), _load(b)
+    return a_ok and b_ok and _equal(a_value, b_value)
+
+
+@F.pandas_udf("boolean")
+def _equal_texts_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([equal_texts(x, y) for x, y in zip(a, b)], dtype=bool)
+
+
+def same_json(a: Column, b: Column) -> Column:
+    """Whether two JSON texts hold the same value, NULL equalling only NULL; equal texts are not parsed."""
+    parse = a != b
+    return a.eqNullSafe(b) | _equal_texts_udf(F.when(parse, a), F.when(parse, b))
+
+
 def standard_json(text: Column) -> Column:
     """Payload JSON for Spark's parsers, which reject the numbers NaN and Infinity: they are read as 0."""
     return F.regexp_replace(text, r"(?<=[:\[,]\s?)(?:NaN|-?Infinity)(?=\s*[,}\]])", "0")

@@ -1,7 +1,7 @@
 """Jobs over a folder of tables: each takes (spark, tables_dir) and returns a DataFrame.
 
 `tables_dir` holds `raw_matches`, `match_fetches`, `results_pages`,
-`match_manifest` and `match_sheets` as Parquet. Jobs that publish something
+`match_manifest`, `match_sheets` and `partner_matches` as Parquet. Jobs that publish something
 (a new raw snapshot, a warehouse build, stream state, an export) write it
 under the session's shared checkpoint folder and return what they wrote,
 read back.
@@ -14,12 +14,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from silbato.functions.text import utc_date
 from silbato.operators.checks import union_all
-from silbato.plans import profiles, quality, raw as raw_plans, reports, serving
+from silbato.plans import profiles, quality, raw as raw_plans, reports, serving, staging
 from silbato.plans.builds import Builds
-from silbato.plans.warehouse import Warehouse
+from silbato.plans.warehouse import STAGING, TABLES, Warehouse
 from silbato.sources import discovery, export, landing, manifest, tables
-from silbato.sources.tables import MATCH_FETCHES, MATCH_MANIFEST, MATCH_SHEETS, RAW_MATCHES, RESULTS_PAGES
+from silbato.sources.log import LandingLog, log_state
+from silbato.sources.tables import (MATCH_FETCHES, MATCH_MANIFEST, MATCH_SHEETS, PARTNER_MATCHES, RAW_MATCHES,
+                                    RESULTS_PAGES)
 from silbato.workspace import new_run_dir, state_dir
 
 # Parameters of the scheduled runs and of the profile pages.
@@ -29,6 +32,7 @@ BACKFILL_SEASON = "2025-26"
 PROFILE_REFEREE = "Yaiza Lasaberri Ugalllano"
 WEEK_RANGE = (1, 10)
 ORPHAN_TOLERANCE_MINUTES = 2
+DASHBOARD_SEASON = "2025-26"
 
 
 def _raw(spark, d):
@@ -52,6 +56,15 @@ def _warehouse(spark, d) -> Warehouse:
     return _builds(spark, d).current()
 
 
+def _site_logs(d) -> list[str]:
+    return [tables.table_path(d, name) for name in (RAW_MATCHES, PARTNER_MATCHES)]
+
+
+def _pages_of_both_sites(spark, d) -> DataFrame:
+    """Parsed current pages of both sites, stored for each state of their logs."""
+    return Builds(spark, state_dir(spark, "sites", d), *_site_logs(d)).current().parsed_pages
+
+
 def _publish(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -69,17 +82,48 @@ def raw_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_plans.current_snapshot(_raw(spark, tables_dir))
 
 
-def _refresh(spark, tables_dir, name, fetches: DataFrame) -> DataFrame:
-    """Land a batch, append it to the log as a new segment, publish the merged snapshot as a new version."""
-    run = new_run_dir(spark, name)
-    segment = _publish(landing.land(fetches), os.path.join(run, "landed"))
-    log = _raw(spark, tables_dir).unionByName(segment)
-    return _publish(raw_plans.current_snapshot(log), os.path.join(run, "snapshot"))
+def _log(spark, d, name: str, *inputs: str) -> LandingLog:
+    """A job's lasting log over the folder's raw table; begun anew if that table or one of `inputs` is replaced."""
+    start = tables.table_path(d, RAW_MATCHES)
+    state = log_state(spark, start, *[tables.table_path(d, i) for i in inputs])
+    return LandingLog(spark, os.path.join(state_dir(spark, name, d), state), start)
+
+
+def _refreshed_log(spark, d) -> LandingLog:
+    """The log that keeps every batch of responses ever refreshed from, the present one included."""
+    log = _log(spark, d, "log")
+    log.append(log_state(spark, tables.table_path(d, MATCH_FETCHES)), _fetches(spark, d))
+    return log
+
+
+def _new_snapshot(spark, name: str, snapshot: DataFrame) -> DataFrame:
+    return _publish(snapshot, os.path.join(new_run_dir(spark, name), "snapshot"))
 
 
 def refresh_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the new fetch batch, merge it into the raw log and publish the new snapshot."""
-    return _refresh(spark, tables_dir, "refresh_raw", _fetches(spark, tables_dir))
+    """Land the new fetch batch, append it to the lasting raw log and publish the new snapshot."""
+    return _new_snapshot(spark, "refresh_raw", raw_plans.current_snapshot(_refreshed_log(spark, tables_dir).read()))
+
+
+def refresh_keep_last_good(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As `refresh_raw`, but a failed refetch does not remove what an earlier landing delivered."""
+    return _new_snapshot(spark, "refresh_keep_last_good",
+                         raw_plans.last_good_snapshot(_refreshed_log(spark, tables_dir).read()))
+
+
+def daily_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh once for each day of fetched responses; report what each run added, replaced and left alone."""
+    log = _log(spark, tables_dir, "daily_refreshes", MATCH_FETCHES)
+    fetches, day = _fetches(spark, tables_dir), utc_date(F.col("fetched_at"))
+    for run_date in sorted((r[0] for r in fetches.select(day).distinct().collect()), key=str):
+        log.append(str(run_date), fetches.where(day.eqNullSafe(F.lit(run_date))))
+    return raw_plans.refresh_history(tables.read_raw(spark, log.start), tables.read_raw(spark, *log.segments))
+
+
+def reextract_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the JSON of every page in both sites' logs again, into a new log beside them; mark what changes."""
+    log = tables.read_raw(spark, *_site_logs(tables_dir))
+    return _publish(landing.reextract(log), os.path.join(new_run_dir(spark, "reextract_log"), "log"))
 
 
 def _work_list_fetches(spark, tables_dir, work_list: DataFrame) -> DataFrame:
@@ -87,6 +131,13 @@ def _work_list_fetches(spark, tables_dir, work_list: DataFrame) -> DataFrame:
     return _fetches(spark, tables_dir).join(slugs, "natural_key", "left_semi")
 
 
+def _capture(spark, tables_dir, name: str, fetches: DataFrame) -> DataFrame:
+    """Append the chosen fetches to the job's own log and publish its snapshot."""
+    log = _log(spark, tables_dir, name, RESULTS_PAGES)
+    log.append(log_state(spark, tables.table_path(tables_dir, MATCH_FETCHES)), fetches)
+    return _new_snapshot(spark, name, raw_plans.current_snapshot(log.read()))
+
+
 def recent_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Played matches of matchweeks dated in the 14 days up to the weekly run."""
     pages = _results(spark, tables_dir)
@@ -104,13 +155,13 @@ def backfill_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly run: land only fetches of recently played matches and publish the merged snapshot."""
     fetches = _work_list_fetches(spark, tables_dir, recent_list(spark, tables_dir))
-    return _refresh(spark, tables_dir, "weekly_capture", fetches)
+    return _capture(spark, tables_dir, "weekly_capture", fetches)
 
 
 def season_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill one season: land fetches of every listed match and publish the merged snapshot."""
     fetches = _work_list_fetches(spark, tables_dir, backfill_list(spark, tables_dir))
-    return _refresh(spark, tables_dir, "season_backfill", fetches)
+    return _capture(spark, tables_dir, "season_backfill", fetches)
 
 
 def export_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +229,11 @@ def manifest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.manifest_rejects(tables.read_table(spark, tables_dir, MATCH_MANIFEST))
 
 
+def settle_officials(spark, tables_dir):
+    """Officials of each match settled over the pages of both sites, with conflicts flagged."""
+    return staging.settled_officials(_pages_of_both_sites(spark, tables_dir))
+
+
 # Staging, dimensions and facts ------------------------------------------------------------------
 
 def match_header(spark, tables_dir):
@@ -304,6 +360,23 @@ def ranking_week_range(spark, tables_dir):
     return reports.referee_ranking(w, reports.match_week_range(w.dim_matches, *WEEK_RANGE))
 
 
+def single_count_ranking(spark, tables_dir):
+    """The referee ranking over both sites' logs, with each match counted once."""
+    pages = _publish(staging.one_page_per_match(_pages_of_both_sites(spark, tables_dir)),
+                     os.path.join(new_run_dir(spark, "single_count_ranking"), "parsed_pages"))
+    return reports.referee_ranking(Warehouse(tables={"parsed_pages": pages}))
+
+
+def effective_cards(spark, tables_dir):
+    """Cards of each referee that still stand after video review."""
+    return reports.effective_cards(_warehouse(spark, tables_dir))
+
+
+def referee_team_record(spark, tables_dir):
+    """How matches of each referee and team ended."""
+    return reports.referee_team_record(_warehouse(spark, tables_dir))
+
+
 def team_breakdown(spark, tables_dir):
     """Per referee, season and team breakdown."""
     return reports.team_breakdown(_warehouse(spark, tables_dir))
@@ -377,6 +450,11 @@ def leaderboard(spark, tables_dir):
     return serving.leaderboard(reports.referee_ranking(_warehouse(spark, tables_dir)), "yellow", "rate")
 
 
+def season_dashboard(spark, tables_dir):
+    """Ranking page of one season: all six metrics with positions."""
+    return serving.season_dashboard(reports.referee_ranking(_warehouse(spark, tables_dir)), DASHBOARD_SEASON)
+
+
 def referee_profile(spark, tables_dir):
     """Profile page of one referee."""
     return serving.referee_profile(reports.referee_ranking(_warehouse(spark, tables_dir)), PROFILE_REFEREE)
@@ -436,6 +514,16 @@ def penalty_side_check(spark, tables_dir):
     return quality.penalty_side_check(_warehouse(spark, tables_dir))
 
 
+def check_sane_ranges(spark, tables_dir):
+    """Match figures outside sane bounds."""
+    return quality.check_sane_ranges(_warehouse(spark, tables_dir))
+
+
+def feed_cross_check(spark, tables_dir):
+    """Event feed against commentary: counts of the same happenings."""
+    return profiles.feed_cross_check(_warehouse(spark, tables_dir))
+
+
 def quality_report(spark, tables_dir):
     """All declared checks in one report: one aggregation per check family over the staged warehouse."""
     return quality.quality_report(_warehouse(spark, tables_dir))
@@ -494,6 +582,23 @@ def build_warehouse(spark, tables_dir):
         for name, (kind, df) in published.items())
 
 
+def weekly_publication(spark, tables_dir):
+    """Publish the refreshed warehouse beside the previous one and report what changed for each referee.
+
+    Dimensions and facts of both builds are stored tables. Once both are
+    written in full, the session's views take the names of the current
+    build's tables, and those of the previous build start with `previous_`.
+    """
+    refreshed = Builds(spark, state_dir(spark, "refreshed", tables_dir), *_refreshed_log(spark, tables_dir).paths)
+    builds = {"previous_": _builds(spark, tables_dir).complete(), "": refreshed.complete()}
+    rankings = {prefix: reports.referee_ranking(w) for prefix, w in builds.items()}
+    for prefix, w in builds.items():
+        for name in STAGING + TABLES:
+            w.table(name).createOrReplaceTempView(prefix + name)
+        rankings[prefix].createOrReplaceTempView(prefix + "referee_ranking")
+    return reports.ranking_changes(rankings["previous_"], rankings[""])
+
+
 # Streaming and incremental jobs -----------------------------------------------------------------
 
 def stream_refresh_raw(spark, tables_dir):
@@ -521,7 +626,6 @@ def incremental_rebuild(spark, tables_dir):
     rebuilt warehouse, plus the number of pages parsed again.
     """
     from silbato.plans import incremental
-    from silbato.plans.warehouse import TABLES
     root = new_run_dir(spark, "incremental_rebuild")
     previous = _warehouse(spark, tables_dir)
     snapshot, header, changed = incremental.apply_batch(

@@ -9,39 +9,30 @@ for the readers that still use them.
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
-from pyspark.sql import SparkSession, functions as F
+from pyspark.sql import SparkSession
 
 from silbato.plans import raw as raw_plans
-from silbato.plans.warehouse import Warehouse
+from silbato.plans.warehouse import TABLES, Warehouse
+from silbato.sources.log import log_state
 from silbato.sources.tables import read_raw
-from silbato.workspace import complete_tables
-
-
-def log_state(spark: SparkSession, path: str) -> str:
-    """A name that changes whenever a file of the log is added, removed or replaced; no file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    n, size, checksum = files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(
-        F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()
-    return f"{n}-{size}-{checksum % (1 << 64):016x}"
+from silbato.workspace import complete_tables, new_version
 
 
 class Builds:
-    """The builds under `root` of the raw log at `log_path`."""
+    """The builds under `root` of the raw log made up of the tables at `log_paths`."""
 
-    def __init__(self, spark: SparkSession, root: str, log_path: str):
-        self.spark, self.log_path = spark, log_path
-        self.folder = os.path.join(root, log_state(spark, log_path))
+    def __init__(self, spark: SparkSession, root: str, *log_paths: str):
+        self.spark, self.log_paths = spark, log_paths
+        self.folder = os.path.join(root, log_state(spark, *log_paths))
 
     def new_run(self) -> str:
         """A new folder for tables derived from the log as it is now; later ones take the place of earlier ones."""
-        return os.path.join(self.folder, f"{time.time_ns():020d}-{uuid.uuid4().hex}")
+        return os.path.join(self.folder, new_version())
 
     def current(self) -> Warehouse:
         """The warehouse over all stored tables; parses the log's current pages first if no run has done so."""
-        raw = read_raw(self.spark, self.log_path)
+        raw = read_raw(self.spark, *self.log_paths)
         stored = complete_tables(self.spark, self.folder)
         if "parsed_pages" not in stored:
             run = self.new_run()
@@ -50,3 +41,12 @@ class Builds:
             Warehouse.from_snapshot(raw_plans.current_payloads(raw, self.spark.read.parquet(ties))).staged(self.spark, run)
             stored = complete_tables(self.spark, self.folder)
         return Warehouse(raw_plans.current_snapshot(raw), {n: self.spark.read.parquet(p) for n, p in stored.items()})
+
+    def complete(self) -> Warehouse:
+        """The warehouse with every dimension and fact stored; writes those that no run has written."""
+        for kind in ("dim_", "fact_"):  # facts read the stored dimensions
+            warehouse, stored, run = self.current(), complete_tables(self.spark, self.folder), self.new_run()
+            for name in TABLES:
+                if name.startswith(kind) and name not in stored:
+                    warehouse.table(name).write.parquet(os.path.join(run, name))
+        return self.current()

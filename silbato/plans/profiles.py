@@ -76,6 +76,20 @@ def season_completeness(w: Warehouse) -> DataFrame:
                  F.count_distinct("week").alias("n_distinct_weeks")))
 
 
+def feed_cross_check(w: Warehouse) -> DataFrame:
+    """Per match key and happening: how often the event feed and the commentary tell of it, and whether they agree."""
+    def told(rows: str, kind: str, kinds: tuple[int, ...]) -> str:
+        listed = ", ".join(map(str, kinds))
+        return f"CAST(sum(coalesce(size(filter({rows}, r -> try_cast(r.{kind}.id AS INT) IN ({listed}))), 0)) AS BIGINT)"
+
+    counts = [F.expr(f"struct('{subject}' AS subject, {told('events', 'match_event_kind', events)} AS n_events, "
+                     f"{told('comments', 'match_comment_kind', comments)} AS n_comments)").alias(subject)
+              for subject, (events, comments) in feed.TOLD_TWICE.items()]
+    return (w.parsed_pages.groupBy("natural_key").agg(*counts)
+            .select("natural_key", F.inline(F.array(*feed.TOLD_TWICE)))
+            .select("*", (F.col("n_events") == F.col("n_comments")).alias("agrees")))
+
+
 def duplicate_landings(current: DataFrame) -> DataFrame:
     """Source match ids landed under more than one (source, natural_key), one row per such pair."""
     match_id = F.get_json_object(standard_json(F.col("payload_json")), "$.next_data.props.pageProps.match.id").try_cast("long")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from silbato import feed
 from silbato.operators import checks
+from silbato.plans.reports import match_summary
 from silbato.plans.warehouse import Warehouse
 
 # Columns declared never NULL, per table (the match's referee is deliberately unchecked).
@@ -57,6 +58,10 @@ RELATIONSHIPS = {
     ("fact_reviews", "match_id"): ("dim_matches", "match_id"),
 }
 
+# Bounds, both allowed, that a match's figures stay within unless something went wrong.
+SANE_RANGES = {"week": (1, 38), "n_cards": (0, 10), "n_penalties": (0, 2), "n_fouls": (10, 40),
+               "first_half": (0, 8), "second_half": (0, 9)}
+
 MATCH_NATURAL_KEY = ["season_id", "week", "home_team_id", "away_team_id"]
 FOULS_KEY = ["match_id", "team_id"]
 
@@ -107,6 +112,15 @@ def penalty_side_check(w: Warehouse) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def check_sane_ranges(w: Warehouse, ranges: dict[str, tuple[int, int]] = SANE_RANGES) -> DataFrame:
+    """Figures of the match summary outside their bounds, one row each (no row: the check passed)."""
+    figures = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value"),
+                                 F.lit(low).cast("long").alias("low"), F.lit(high).cast("long").alias("high"))
+                        for c, (low, high) in ranges.items()])
+    return (match_summary(w).select("match_id", "slug", F.inline(figures))
+            .where(~F.col("value").between(F.col("low"), F.col("high"))))
+
+
 def quality_report(w: Warehouse) -> DataFrame:
     """Every declared check in one table: (table_name, check_name, column_name, n_failures)."""
     def tagged(df, name):

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from silbato.functions.blobs import standard_json
+from silbato.functions.text import utc_date
 from silbato.operators.latest import latest_per_key
 from silbato.sources.schemas import RAW_COLUMNS
 
@@ -18,6 +19,12 @@ def current_snapshot(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.select(*RAW_COLUMNS), RAW_KEY, LANDING_ORDER)
 
 
+def last_good_snapshot(raw: DataFrame) -> DataFrame:
+    """Latest landing with a payload per key, or the latest of all where none has one, and the last attempt's time."""
+    marked = raw.select(*RAW_COLUMNS, F.col("payload_json").isNotNull().alias("_good"))
+    return latest_per_key(marked, RAW_KEY, ("_good", *LANDING_ORDER), last_attempt_at=F.max("fetched_at")).drop("_good")
+
+
 def tied_keys(raw: DataFrame) -> DataFrame:
     """Keys with several landings of one time, of which only the whole content can tell the current one."""
     return raw.groupBy(*RAW_KEY, "fetched_at").count().where("count > 1").select(*RAW_KEY).distinct()
@@ -43,6 +50,39 @@ def merge_landings(raw: DataFrame, landed: DataFrame) -> DataFrame:
     return current_snapshot(raw.select(*RAW_COLUMNS).unionByName(landed.select(*RAW_COLUMNS)))
 
 
+def refresh_history(start: DataFrame, landed: DataFrame) -> DataFrame:
+    """What each day's landings added to, replaced in and left alone of the snapshot of a log that began as `start`.
+
+    Each key's landings are reduced to one row per day first. A running
+    maximum over the days then gives its snapshot row before and after each,
+    for all days in one pass and for the keys that were fetched again alone.
+    """
+    touched = landed.select(F.col("source").alias("_source"), F.col("natural_key").alias("_key")).distinct()
+    is_touched = F.col("source").eqNullSafe(F.col("_source")) & F.col("natural_key").eqNullSafe(F.col("_key"))
+    earlier = start.join(touched, is_touched, "left_semi").select(
+        *RAW_COLUMNS, F.lit(False).alias("_landed"), F.lit(None).cast("date").alias("run_date"))
+    rows = earlier.unionByName(landed.select(
+        *RAW_COLUMNS, F.lit(True).alias("_landed"), utc_date(F.col("fetched_at")).alias("run_date")))
+    rest = [c for c in RAW_COLUMNS if c not in RAW_KEY + LANDING_ORDER]
+    daily = rows.groupBy(*RAW_KEY, "_landed", "run_date").agg(
+        F.max(F.struct(*LANDING_ORDER, *rest)).alias("_latest"), F.count(F.lit(1)).alias("n"))
+    runs = Window.partitionBy(*RAW_KEY).orderBy("_landed", "run_date")
+    steps = daily.select(
+        "_landed", "run_date", "n",
+        F.max("_latest").over(runs.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max("_latest").over(runs.rowsBetween(Window.unboundedPreceding, 0)).alias("after")).where("_landed")
+    same = F.lit(True)
+    for c in ("fetched_at", "http_status", "raw_html", "error"):
+        same = same & F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}"))
+    known = F.col("before").isNotNull()
+    n_start = start.select(*RAW_KEY).distinct().count()
+    return (steps.groupBy("run_date")
+            .agg(F.sum("n").alias("n_fetched"), F.count_if(~known).alias("n_new"),
+                 F.count_if(known & ~same).alias("n_replaced"), F.count_if(known & same).alias("n_unchanged"),
+                 F.count_if(F.col("after.payload_json").isNull()).alias("n_failed"))
+            .select("*", (F.sum("n_new").over(Window.orderBy("run_date")) + n_start).alias("n_snapshot")))
+
+
 def failed_fetch_report(raw: DataFrame) -> DataFrame:
     """Per source and outcome of every logged fetch: rows, keys and the time range."""
     outcome = (F.when(F.col("http_status").isNull(), F.lit("network_error"))

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from silbato import feed
+from silbato.functions.keys import surrogate_key
 from silbato.functions.numbers import mean_of_two_ratios_sql, round_ratio, round_ratio_sql
 from silbato.operators.checks import union_all
+from silbato.operators.latest import latest_per_key
+from silbato.plans import facts
+from silbato.plans.staging import PAGE_ORDER
 from silbato.plans.warehouse import Warehouse
 
 METRICS = ("yellow", "second_yellow", "straight_red", "penalties", "fouls", "overturned")
@@ -357,3 +361,80 @@ def approx_distinct_players(w: Warehouse, rsd: float = 0.01) -> DataFrame:
             .groupBy("season_code")
             .agg(F.approx_count_distinct("player_name", rsd).alias("n_players"),
                  F.count(F.lit(1)).alias("n_events")))
+
+
+def effective_cards(w: Warehouse, tolerance: int = 2) -> DataFrame:
+    """Per referee, season and card type: cards shown, revoked by video review, and still standing.
+
+    A review that takes back a card revokes the nearest one of its match
+    within `tolerance` minutes. Reviews are widened to the minutes they reach,
+    so they meet cards in an equi-join on (match, minute).
+    """
+    cards = w.fact_cards.distinct()
+    revocations = facts.fact_reviews(w.match_events.where(F.col("kind_id") == feed.CARD_REVOCATION_KIND),
+                                     w.dim_matches, w.match_officials)
+    calls = (revocations.where((F.col("outcome") == feed.OVERTURNED) & F.col("minute").isNotNull())
+             .select("match_id", F.col("minute").alias("called_at")).distinct())
+    reached = calls.select("*", F.explode(F.sequence(F.col("called_at") - tolerance, F.col("called_at") + tolerance))
+                           .alias("minute"))
+    others = [c for c in cards.columns if c not in ("match_id", "event_id")]
+    nearest = F.struct(F.abs(F.col("minute") - F.col("called_at")).alias("distance"), "event_id", *others)
+    revoked = (reached.join(cards, ["match_id", "minute"]).groupBy("match_id", "called_at")
+               .agg(F.min(nearest).alias("card"))
+               .select("match_id", F.col("card").dropFields("distance").alias("card")).distinct())
+    counts = (cards.select("match_id", "card_type", F.lit(1).alias("shown"), F.lit(0).alias("revoked"))
+              .unionByName(revoked.select("match_id", "card.card_type", F.lit(0).alias("shown"), F.lit(1).alias("revoked")))
+              .groupBy("match_id", "card_type").agg(F.sum("shown").alias("shown"), F.sum("revoked").alias("revoked")))
+    matches = (w.dim_matches.where(F.col("referee_id").isNotNull() & F.col("season_id").isNotNull())
+               .select("match_id", "referee_id", "season_id").distinct())
+    return (counts.join(matches, "match_id").groupBy("referee_id", "season_id", "card_type")
+            .agg(F.sum("shown").alias("shown"), F.sum("revoked").alias("revoked"))
+            .select("*", (F.col("shown") - F.col("revoked")).alias("standing")))
+
+
+def _goals(side: str, other: str) -> Column:
+    """Goals of one side among a page's events."""
+    kind, team = "try_cast(e.match_event_kind.id AS INT)", "try_cast(e.lineup.team.id AS BIGINT)"
+    own_kinds = ", ".join(map(str, feed.GOAL_KINDS))
+    return F.expr(f"""size(filter(events, e -> e.match_event_kind.collection = '{feed.GOAL_COLLECTION}' AND (
+        {kind} IN ({own_kinds}) AND {team} = {side}_source_id
+        OR {kind} = {feed.OWN_GOAL_KIND} AND {team} = {other}_source_id)))""")
+
+
+def referee_team_record(w: Warehouse) -> DataFrame:
+    """Per referee, season and team: played matches together, won, drawn and lost by the team.
+
+    Goals are counted within each page's own events before the newest page of
+    each match is chosen, so only a narrow row per page is shuffled.
+    """
+    pages = w.header_with_arrays.where(F.col("source_match_id").isNotNull()).select(
+        "source_match_id", *PAGE_ORDER, "status", "season_code", "main_referee", "home_source_id", "away_source_id",
+        (F.size("events") > 0).alias("has_events"), _goals("home", "away").alias("home"), _goals("away", "home").alias("away"))
+    played = latest_per_key(pages, ["source_match_id"], PAGE_ORDER).where(
+        (F.col("status") == feed.PLAYED_STATUS) & F.col("has_events")).dropna(
+        subset=["season_code", "main_referee", "home_source_id", "away_source_id"])
+    sides = [F.struct(surrogate_key(f"{a}_source_id").alias("team_id"), (F.col(a) - F.col(b)).alias("lead"))
+             for a, b in (("home", "away"), ("away", "home"))]
+    return (played.select(surrogate_key("main_referee").alias("referee_id"), surrogate_key("season_code").alias("season_id"),
+                          F.inline(F.array(*sides)))
+            .groupBy("referee_id", "season_id", "team_id")
+            .agg(F.count(F.lit(1)).alias("meetings"), F.count_if(F.col("lead") > 0).alias("won"),
+                 F.count_if(F.col("lead") == 0).alias("drawn"), F.count_if(F.col("lead") < 0).alias("lost")))
+
+
+def ranking_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """What a refresh changed for each referee and season, from the rankings before and after it."""
+    keys = ["referee_id", "season_id"]
+    compared = ["matches", "mean_added_time", *[f"total_{m}" for m in METRICS]]
+    rankings = [df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(name))
+                for name, df in (("old", previous), ("new", current))]
+    same = F.lit(True)
+    for c in compared:
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    change = (F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone")
+              .when(same, "same").otherwise("changed"))
+    values = [F.col(f"{side}.{c}").alias(prefix + c) for c in ("matches", "rate_yellow", "rate_fouls")
+              for side, prefix in (("old", "previous_"), ("new", ""))]
+    latest = F.coalesce("new", "old")
+    return rankings[0].join(rankings[1], keys, "full_outer").select(
+        *keys, latest["name"].alias("name"), latest["season_label"].alias("season_label"), change.alias("change"), *values)

@@ -33,6 +33,21 @@ def leaderboard(ranking: DataFrame, metric: str = "yellow", by: str = "rate") ->
         median.alias("league_median"))
 
 
+def season_dashboard(ranking: DataFrame, season_label: str) -> DataFrame:
+    """Every referee's total, rate and both positions in each metric of one season."""
+    metrics = [F.struct(F.lit(m).alias("metric"), F.col(f"total_{m}").alias("total"), F.col(f"rate_{m}").alias("rate"),
+                        (F.col(f"median_rate_{m}") if m in MEDIAN_METRICS else F.lit(None).cast("double"))
+                        .alias("league_median")) for m in METRICS]
+    rows = ranking.where(F.col("season_label") == season_label).select(
+        "referee_id", "name", "matches", F.inline(F.array(*metrics)))
+
+    def position(value: str):
+        return F.row_number().over(Window.partitionBy("metric").orderBy(F.desc(value), "name", "referee_id"))
+
+    return rows.select("metric", "referee_id", "name", "matches", "total", "rate", "league_median",
+                       position("rate").alias("position_by_rate"), position("total").alias("position_by_total"))
+
+
 def referee_profile(ranking: DataFrame, name: str) -> DataFrame:
     """One referee's totals, rates and mean added time in every season they officiated."""
     return ranking.where(F.col("name") == F.lit(name)).select(*PROFILE_COLUMNS)

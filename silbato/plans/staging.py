@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from silbato import feed
 from silbato.functions.text import event_minute_sql, in_added_time_sql
+from silbato.operators.latest import latest_per_key
 from silbato.sources.schemas import MATCH_PAYLOAD_SCHEMA
 
 HEADER_COLUMNS = [
@@ -91,6 +92,35 @@ def match_officials(header: DataFrame) -> DataFrame:
     return header.select("natural_key", "main_referee", "video_referee")
 
 
+def settled_officials(pages: DataFrame) -> DataFrame:
+    """Each page's own officials beside those settled over all pages of its key, and whether the pages disagree."""
+    by_key = Window.partitionBy("natural_key")
+    own = pages.select("source", "natural_key",
+                       _role_name(F.col("persons_role"), feed.MAIN_REFEREE_ROLE).alias("page_main_referee"),
+                       _role_name(F.col("persons_role"), feed.VIDEO_REFEREE_ROLE).alias("page_video_referee"))
+
+    def disputed(name: str) -> Column:
+        return F.coalesce(F.min(name).over(by_key) != F.max(name).over(by_key), F.lit(False))
+
+    return own.select(
+        "*", F.max("page_main_referee").over(by_key).alias("main_referee"),
+        F.max("page_video_referee").over(by_key).alias("video_referee"), F.count(F.lit(1)).over(by_key).alias("n_pages"),
+        (disputed("page_main_referee") | disputed("page_video_referee")).alias("conflict"))
+
+
+# Which of several pages of one match tells of it: the newest, then the greatest key.
+PAGE_ORDER = ("fetched_at", "natural_key", "source")
+
+
+def one_page_per_match(pages: DataFrame) -> DataFrame:
+    """The newest parsed page of each match, under whatever key or source it was landed; pages of no match drop out."""
+    known = pages.where(F.col("source_match_id").isNotNull()).select("source_match_id", *PAGE_ORDER)
+    newest = latest_per_key(known, ["source_match_id"], PAGE_ORDER).select(
+        F.col("source").alias("_source"), F.col("natural_key").alias("_key"))
+    return pages.join(newest, F.col("source").eqNullSafe(F.col("_source"))
+                      & F.col("natural_key").eqNullSafe(F.col("_key")), "left_semi")
+
+
 # Typed event fields: every leaf was read as text and is cast here.
 EVENT_FIELDS = [
     "try_cast(e.id AS BIGINT) AS event_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from silbato.functions.blobs import embedded_blobs
+from silbato.functions.blobs import embedded_blobs, same_json
 from silbato.functions.html import main_script_text, other_json_texts, scripts
 from silbato.sources.schemas import RAW_COLUMNS
 
@@ -50,3 +50,12 @@ def extract_page_json(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("_blobs.n_other_scripts"), F.lit(0)).alias("n_other_scripts"),
         F.col("_blobs.extraction_method").alias("extraction_method"),
     )
+
+
+def reextract(log: DataFrame) -> DataFrame:
+    """Each landing's payload worked out again from its stored page, marked where it differs from the stored one."""
+    payload = F.col("_blobs.payload_json")
+    return with_blobs(log).select(
+        "source", "natural_key", "fetched_at", payload.alias("payload_json"),
+        F.col("_blobs.extraction_method").alias("extraction_method"),
+        (~same_json(F.col("payload_json"), payload)).alias("changed"))

@@ -13,6 +13,7 @@ MATCH_FETCHES = "match_fetches"
 RESULTS_PAGES = "results_pages"
 MATCH_MANIFEST = "match_manifest"
 MATCH_SHEETS = "match_sheets"
+PARTNER_MATCHES = "partner_matches"
 
 _DECLARED = {
     RAW_MATCHES: schemas.RAW_SCHEMA,
@@ -20,6 +21,7 @@ _DECLARED = {
     RESULTS_PAGES: schemas.RESULTS_PAGE_SCHEMA,
     MATCH_MANIFEST: schemas.MANIFEST_SCHEMA,
     MATCH_SHEETS: schemas.MATCH_SHEET_SCHEMA,
+    PARTNER_MATCHES: schemas.RAW_SCHEMA,
 }
 
 
@@ -36,11 +38,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_DECLARED[name]).parquet(table_path(tables_dir, name))
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a raw landing log (Parquet) under the raw schema."""
-    return spark.read.schema(schemas.RAW_SCHEMA).parquet(path)
-
-
-def read_fetches(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a batch of fetched responses (Parquet) under the fetch schema."""
-    return spark.read.schema(schemas.FETCH_SCHEMA).parquet(path)
+def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
+    """Scan a raw landing log, kept in one or more Parquet tables, under the raw schema."""
+    return spark.read.schema(schemas.RAW_SCHEMA).parquet(*paths)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,11 @@ def state_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     return os.path.join(shared_root(spark), "silbato", f"{name}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
 
 
+def new_version() -> str:
+    """A folder name that sorts after those of earlier calls."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
 def complete_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """Path of each table written in full under `folder`, which has a folder for each run; the last run wins."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", "*", "_SUCCESS"))
