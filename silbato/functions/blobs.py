@@ -93,7 +93,7 @@ def equal_texts(a: str | None, b: str | None) -> bool:
     return a_ok and b_ok and _equal(a_value, b_value)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _equal_texts_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([equal_texts(x, y) for x, y in zip(a, b)], dtype=bool)
 

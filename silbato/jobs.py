@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from silbato.functions.text import utc_date
 from silbato.operators.checks import union_all
-from silbato.plans import profiles, quality, raw as raw_plans, reports, serving, staging
+from silbato.plans import incremental, profiles, quality, raw as raw_plans, reports, serving, staging
 from silbato.plans.builds import Builds
 from silbato.plans.warehouse import STAGING, TABLES, Warehouse
 from silbato.sources import discovery, export, landing, manifest, tables
 from silbato.sources.log import LandingLog, log_state
 from silbato.sources.tables import (MATCH_FETCHES, MATCH_MANIFEST, MATCH_SHEETS, PARTNER_MATCHES, RAW_MATCHES,
                                     RESULTS_PAGES)
+from silbato.streaming.refresh import RefreshStream
 from silbato.workspace import new_run_dir, state_dir
 
 # Parameters of the scheduled runs and of the profile pages.
@@ -117,7 +118,7 @@ def daily_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetches, day = _fetches(spark, tables_dir), utc_date(F.col("fetched_at"))
     for run_date in sorted((r[0] for r in fetches.select(day).distinct().collect()), key=str):
         log.append(str(run_date), fetches.where(day.eqNullSafe(F.lit(run_date))))
-    return raw_plans.refresh_history(tables.read_raw(spark, log.start), tables.read_raw(spark, *log.segments))
+    return raw_plans.refresh_history(tables.read_raw(spark, log.start), log.landed())
 
 
 def reextract_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -589,8 +590,7 @@ def weekly_publication(spark, tables_dir):
     written in full, the session's views take the names of the current
     build's tables, and those of the previous build start with `previous_`.
     """
-    refreshed = Builds(spark, state_dir(spark, "refreshed", tables_dir), *_refreshed_log(spark, tables_dir).paths)
-    builds = {"previous_": _builds(spark, tables_dir).complete(), "": refreshed.complete()}
+    builds = {"previous_": _builds(spark, tables_dir).complete(), "": _refreshed_builds(spark, tables_dir).complete()}
     rankings = {prefix: reports.referee_ranking(w) for prefix, w in builds.items()}
     for prefix, w in builds.items():
         for name in STAGING + TABLES:
@@ -602,42 +602,48 @@ def weekly_publication(spark, tables_dir):
 # Streaming and incremental jobs -----------------------------------------------------------------
 
 def stream_refresh_raw(spark, tables_dir):
-    """Keep the raw snapshot current while responses stream in; returns the final published snapshot."""
-    from silbato.streaming.refresh import SnapshotStream
-    stream = SnapshotStream(spark, state_dir(spark, "stream_refresh_raw", tables_dir),
-                            raw_plans.current_snapshot(_raw(spark, tables_dir)), with_ranking=False)
-    stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
-    return stream.snapshot()
+    """Land responses as they stream in; returns the snapshot published after the last of them."""
+    stream = RefreshStream(spark, state_dir(spark, "stream_refresh_raw", tables_dir),
+                           tables.table_path(tables_dir, RAW_MATCHES), lambda log: raw_plans.current_snapshot(log.read()))
+    return stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
 
 
 def stream_referee_ranking(spark, tables_dir):
-    """Keep the referee ranking current while responses stream in; returns the final revised ranking."""
-    from silbato.streaming.refresh import SnapshotStream
-    stream = SnapshotStream(spark, state_dir(spark, "stream_referee_ranking", tables_dir),
-                            raw_plans.current_snapshot(_raw(spark, tables_dir)), with_ranking=True)
-    stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
-    return stream.ranking()
+    """Revise the referee ranking after each batch of streamed responses; returns the final one."""
+    known = _warehouse(spark, tables_dir).parsed_pages
+
+    def ranking(log: LandingLog) -> DataFrame:
+        landed = log.landed()
+        fresh = _publish(incremental.landed_pages(tables.read_raw(spark, log.start), landed),
+                         os.path.join(new_run_dir(spark, "stream_referee_ranking"), "parsed_pages"))
+        return reports.referee_ranking(Warehouse(tables={
+            "parsed_pages": incremental.refreshed_pages(known, landed, fresh)}))
+
+    stream = RefreshStream(spark, state_dir(spark, "stream_referee_ranking", tables_dir),
+                           tables.table_path(tables_dir, RAW_MATCHES), ranking, every_batch=True)
+    return stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
+
+
+def _refreshed_builds(spark, d) -> Builds:
+    """Builds of the refreshed log, begun with the stored pages of the log before; only landed keys are parsed."""
+    log = _refreshed_log(spark, d)
+    landed = log.landed()
+    builds = Builds(spark, state_dir(spark, "refreshed", d), *log.paths)
+    builds.begin_with(incremental.refreshed_pages(
+        _warehouse(spark, d).parsed_pages, landed, incremental.landed_pages(tables.read_raw(spark, log.start), landed)))
+    return builds
 
 
 def incremental_rebuild(spark, tables_dir):
-    """Apply the new fetch batch to the stored build, re-parsing only changed pages; report the rebuilt tables.
+    """Store the warehouse of the refreshed log, parsing only the pages of keys that were landed again.
 
     Returns (table_name, n_rows) for every dimension, fact and report of the
-    rebuilt warehouse, plus the number of pages parsed again.
+    new build, plus the number of keys whose page was parsed again.
     """
-    from silbato.plans import incremental
-    root = new_run_dir(spark, "incremental_rebuild")
-    previous = _warehouse(spark, tables_dir)
-    snapshot, header, changed = incremental.apply_batch(
-        spark, _publish(previous.current, os.path.join(root, "previous", "snapshot")),
-        previous.parsed_pages, landing.land(_fetches(spark, tables_dir)), os.path.join(root, "next"))
-    w = incremental.warehouse_over(snapshot, header)
+    w = _refreshed_builds(spark, tables_dir).complete()
     frames = {name: w.table(name) for name in TABLES}
-    frames["referee_ranking"] = reports.referee_ranking(w)
-    frames["team_breakdown"] = reports.team_breakdown(w)
-    frames["review_breakdown"] = reports.review_breakdown(w)
-    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
-              for n, df in frames.items()]
-    counts.append(changed.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("pages_parsed_again").alias(
-        "table_name"), "n_rows"))
-    return union_all(counts)
+    for report in (reports.referee_ranking, reports.team_breakdown, reports.review_breakdown):
+        frames[report.__name__] = report(w)
+    frames["pages_parsed_again"] = _refreshed_log(spark, tables_dir).landed().select(*raw_plans.RAW_KEY).distinct()
+    return union_all(df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
+                     for n, df in frames.items())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from silbato.plans import raw as raw_plans
 from silbato.plans.warehouse import TABLES, Warehouse
@@ -42,6 +42,11 @@ class Builds:
             stored = complete_tables(self.spark, self.folder)
         return Warehouse(raw_plans.current_snapshot(raw), {n: self.spark.read.parquet(p) for n, p in stored.items()})
 
+    def begin_with(self, parsed_pages: DataFrame) -> None:
+        """Store pages of this log that are parsed already, unless a run has stored them."""
+        if "parsed_pages" not in complete_tables(self.spark, self.folder):
+            parsed_pages.write.parquet(os.path.join(self.new_run(), "parsed_pages"))
+
     def complete(self) -> Warehouse:
         """The warehouse with every dimension and fact stored; writes those that no run has written."""
         for kind in ("dim_", "fact_"):  # facts read the stored dimensions

@@ -1,61 +1,28 @@
-"""Incremental rebuild: re-parse only the pages whose current landing changed.
-
-The warehouse derives every table from the staged header (the parsed pages).
-When a batch of new landings is merged, only keys whose current row changed
-need their JSON parsed again; the staged header keeps every other page as
-it was. Dimensions, facts and reports are then recomputed from the staged
-columns, which is cheap next to parsing, and equal a full rebuild because
-the staged header equals the one a full rebuild would stage.
+"""Parsed pages after new landings: only the pages of keys that were landed again are parsed.
+
+Every table of the warehouse derives from the parsed pages, so a build over
+them equals a full rebuild of the longer log.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from silbato.plans import raw as raw_plans, staging
-from silbato.plans.warehouse import Warehouse
-from silbato.sources.schemas import RAW_COLUMNS
-
-KEY = list(raw_plans.RAW_KEY)
-
-
-def changed_keys(previous: DataFrame, merged: DataFrame) -> DataFrame:
-    """(source, natural_key) whose current row differs from the previous snapshot, or is new."""
-    fingerprint = [F.col(c) for c in RAW_COLUMNS]
-    old = previous.select(*KEY, F.xxhash64(*fingerprint).alias("_h"), F.md5(F.to_json(F.struct(*fingerprint)))
-                          .alias("_m"))
-    new = merged.select(*KEY, F.xxhash64(*fingerprint).alias("_h"), F.md5(F.to_json(F.struct(*fingerprint)))
-                        .alias("_m"))
-    return new.join(old, KEY + ["_h", "_m"], "left_anti").select(*KEY)
-
-
-def restage(previous_header: DataFrame, merged: DataFrame, changed: DataFrame) -> DataFrame:
-    """The staged header after a merge: unchanged pages kept, changed keys parsed again from `merged`."""
-    kept = previous_header.join(changed, KEY, "left_anti")
-    fresh = staging.header_from_pages(staging.parsed_pages(merged.join(changed, KEY, "left_semi")))
-    return kept.unionByName(fresh).select(*previous_header.columns)
-
-
-def apply_batch(spark: SparkSession, previous_snapshot: DataFrame, previous_header: DataFrame,
-                landed: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge landed rows and restage; write snapshot and header under `root`.
-
-    Returns (snapshot, staged header, changed keys), the first two read back
-    from what was written.
-    """
-    merged = raw_plans.merge_landings(previous_snapshot, landed)
-    snap_path, header_path, keys_path = (os.path.join(root, n) for n in ("snapshot", "staging_header", "changed"))
-    merged.write.mode("overwrite").parquet(snap_path)
-    snapshot = spark.read.parquet(snap_path)
-    changed = changed_keys(previous_snapshot, snapshot)
-    changed.write.mode("overwrite").parquet(keys_path)
-    changed = spark.read.parquet(keys_path)
-    restage(previous_header, snapshot, changed).write.mode("overwrite").parquet(header_path)
-    return snapshot, spark.read.parquet(header_path), changed
-
-
-def warehouse_over(snapshot: DataFrame, header: DataFrame) -> Warehouse:
-    """A warehouse over a snapshot whose parsed pages are already staged."""
-    return Warehouse(snapshot, {"parsed_pages": header})
+
+
+def _of_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = keys.select(F.col("source").alias("_source"), F.col("natural_key").alias("_key"))
+    return df.join(keys, F.col("source").eqNullSafe(F.col("_source"))
+                   & F.col("natural_key").eqNullSafe(F.col("_key")), how)
+
+
+def landed_pages(start: DataFrame, landed: DataFrame) -> DataFrame:
+    """Current pages, parsed, of the keys in `landed`, which may be older than their landing in `start`."""
+    rivals = _of_keys(start, landed.select(*raw_plans.RAW_KEY).distinct(), "left_semi")
+    return staging.header_from_pages(staging.parsed_pages(raw_plans.merge_landings(rivals, landed)))
+
+
+def refreshed_pages(pages: DataFrame, landed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """`pages` of the log before `landed`, with the `fresh` pages in place of those of the keys landed again."""
+    return _of_keys(pages, landed.select(*raw_plans.RAW_KEY).distinct(), "left_anti").unionByName(fresh)

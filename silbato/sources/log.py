@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from silbato.sources.landing import land
+from silbato.sources.schemas import RAW_SCHEMA
 from silbato.sources.tables import read_raw
 from silbato.workspace import complete_tables, new_version
 
@@ -44,6 +45,11 @@ class LandingLog:
         """Paths of all tables that make up the log."""
         return [self.start, *self.segments]
 
+    def landed(self) -> DataFrame:
+        """Every landing since the starting table."""
+        segments = self.segments
+        return read_raw(self.spark, *segments) if segments else self.spark.createDataFrame([], RAW_SCHEMA)
+
     def read(self) -> DataFrame:
         """Every landing of the log."""
         return read_raw(self.spark, *self.paths)

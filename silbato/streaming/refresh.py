@@ -1,27 +1,24 @@
-"""Streaming refresh of the raw snapshot and of the referee ranking.
+"""Streaming refresh: fetched responses join a lasting raw log, from which reports are published.
 
-Fetched responses are read as a file stream. Each micro-batch is landed and
-merged into the snapshot by the last-write-wins rule, which is associative
-and idempotent, so batches of any size and order give the same final
-snapshot. No watermark is used: a correction can be of any age.
+Each micro-batch lands its own rows as one segment of the log, named by the
+batch, and touches nothing else. The last-write-wins rule that reduces the
+log does not depend on order, so batches of any size and order give the same
+result, and no watermark is used: a correction can be of any age.
 
-Exactly once: batch N derives its outputs only from batch N-1's published
-outputs and its own rows, and writes them under a folder named by N. A
-batch replayed after a stop rewrites the same folder with the same rows,
-and the stream checkpoint records which batches are done.
+Exactly once: a batch replayed after a stop finds its segment in the log, and
+the stream checkpoint records which batches are done.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silbato.plans import incremental, reports
-from silbato.plans.warehouse import Warehouse
-from silbato.sources.landing import land
+from silbato.sources.log import LandingLog
 from silbato.sources.schemas import FETCH_SCHEMA
-from silbato.workspace import path_status
+from silbato.workspace import complete_tables, new_version, path_status
 
 
 def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,70 +30,35 @@ def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     return reader.parquet(path)
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return os.path.join(root, "batches", f"{batch_id:012d}")
+class RefreshStream:
+    """A streamed log under `root` that begins with the table at `start`, and a report published from it.
 
+    The report is published when a run ends and, with `every_batch`, after each micro-batch.
+    """
 
-class SnapshotStream:
-    """State of a streaming refresh under `root`: the initial build and one folder per micro-batch."""
+    def __init__(self, spark: SparkSession, root: str, start: str, report: Callable[[LandingLog], DataFrame],
+                 every_batch: bool = False):
+        self.spark, self.root, self.report, self.every_batch = spark, root, report, every_batch
+        self.log = LandingLog(spark, os.path.join(root, "log"), start)
 
-    def __init__(self, spark: SparkSession, root: str, initial_snapshot: DataFrame, with_ranking: bool):
-        self.spark, self.root, self.with_ranking = spark, root, with_ranking
-        init = os.path.join(root, "initial")
-        if not self._exists(os.path.join(init, "done")):
-            initial_snapshot.write.mode("overwrite").parquet(os.path.join(init, "snapshot"))
-            snapshot = spark.read.parquet(os.path.join(init, "snapshot"))
-            Warehouse.from_snapshot(snapshot).parsed_pages.write.mode("overwrite") \
-                .parquet(os.path.join(init, "staging_header"))
-            if with_ranking:
-                self._publish_ranking(init)
-            spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(os.path.join(init, "done"))
+    def publish(self) -> DataFrame:
+        """The report over the log as it is now, written unless an earlier call did so."""
+        folder, name = os.path.join(self.root, "published"), f"after_{len(self.log.segments)}_batches"
+        if name not in complete_tables(self.spark, folder):
+            self.report(self.log).write.parquet(os.path.join(folder, new_version(), name))
+        return self.spark.read.parquet(complete_tables(self.spark, folder)[name])
 
-    def _exists(self, path: str) -> bool:
-        return path_status(self.spark, os.path.join(path, "_SUCCESS")) is not None
+    def land_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch handler."""
+        self.log.append(f"batch_{batch_id:012d}", batch)
+        if self.every_batch:
+            self.publish()
 
-    @property
-    def last(self) -> str:
-        """Folder of the latest completed batch (from the ledger), or the initial build."""
-        ledger = os.path.join(self.root, "ledger")
-        if self._exists(ledger):
-            latest = self.spark.read.parquet(ledger).agg({"batch_id": "max"}).first()[0]
-            if latest is not None:
-                return _batch_dir(self.root, latest)
-        return os.path.join(self.root, "initial")
-
-    def _read(self, folder: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(folder, name))
-
-    def _publish_ranking(self, folder: str) -> None:
-        w = incremental.warehouse_over(self._read(folder, "snapshot"), self._read(folder, "staging_header"))
-        reports.referee_ranking(w).write.mode("overwrite").parquet(os.path.join(folder, "ranking"))
-
-    def _previous(self, batch_id: int) -> str:
-        return _batch_dir(self.root, batch_id - 1) if batch_id > 0 else os.path.join(self.root, "initial")
-
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch handler: land the batch, merge, restage and (optionally) re-rank."""
-        prev = self._previous(batch_id)
-        folder = _batch_dir(self.root, batch_id)
-        incremental.apply_batch(self.spark, self._read(prev, "snapshot"), self._read(prev, "staging_header"),
-                                land(batch), folder)
-        if self.with_ranking:
-            self._publish_ranking(folder)
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append") \
-            .parquet(os.path.join(self.root, "ledger"))
-
-    def run(self, fetches_path: str, files_per_batch: int = 1) -> str:
-        """Process every response available now, then stop; returns the folder of the latest state."""
+    def run(self, fetches_path: str, files_per_batch: int = 1) -> DataFrame:
+        """Process every response available now, then stop; returns the report over all of them."""
         query = (read_fetch_stream(self.spark, fetches_path, files_per_batch).writeStream
-                 .foreachBatch(self.merge_batch)
+                 .foreachBatch(self.land_batch)
                  .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-        return self.last
-
-    def snapshot(self) -> DataFrame:
-        return self._read(self.last, "snapshot")
-
-    def ranking(self) -> DataFrame:
-        return self._read(self.last, "ranking")
+        return self.publish()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from silbato import jobs
-from silbato.plans import incremental, raw as raw_plans, reports
+from silbato.plans import raw as raw_plans, reports
 from silbato.plans.warehouse import TABLES, Warehouse
 from silbato.sources import landing, tables
-from silbato.streaming.refresh import SnapshotStream
+from silbato.sources.schemas import RAW_SCHEMA
+from silbato.streaming.refresh import RefreshStream
 from tests.compare import rows_of_spark
 
 
@@ -32,27 +34,27 @@ def test_refresh_laws(spark, sf001):
 
 
 def test_stream_in_many_batches_with_a_restart_equals_batch_refresh(spark, sf001):
-    expected = rows_of_spark(_batch_refresh(spark, sf001))
-    folder = tempfile.mkdtemp(prefix="fetch-stream-")
-    fetches = tables.read_table(spark, sf001, "match_fetches").withColumn("_part", F.xxhash64("fetched_at") % 3)
-    parts = [fetches.where(F.col("_part") == i).drop("_part") for i in (2, 0, 1)]
-    root = tempfile.mkdtemp(prefix="stream-state-")
-    initial = raw_plans.current_snapshot(tables.read_table(spark, sf001, "raw_matches"))
-    for i, part in enumerate(parts[:2]):
-        part.write.parquet(os.path.join(folder, f"batch{i}"))
-    os.makedirs(os.path.join(folder, "all"))
-    for i in range(2):
-        for f in os.listdir(os.path.join(folder, f"batch{i}")):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(folder, f"batch{i}", f), os.path.join(folder, "all", f"b{i}-{f}"))
-    SnapshotStream(spark, root, initial, with_ranking=False).run(os.path.join(folder, "all"))
-    parts[2].write.parquet(os.path.join(folder, "batch2"))
-    for f in os.listdir(os.path.join(folder, "batch2")):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(folder, "batch2", f), os.path.join(folder, "all", f"b2-{f}"))
-    restarted = SnapshotStream(spark, root, initial, with_ranking=False)
-    restarted.run(os.path.join(folder, "all"))
-    assert rows_of_spark(restarted.snapshot()) == expected
+    folder, root = tempfile.mkdtemp(prefix="fetch-stream-"), tempfile.mkdtemp(prefix="stream-state-")
+    part = F.xxhash64("fetched_at") % 3
+    fetches = tables.read_table(spark, sf001, "match_fetches")
+
+    def arrive(i):
+        fetches.where(F.abs(part) == i).coalesce(2).write.mode("append").parquet(folder)
+
+    def stream():
+        return RefreshStream(spark, root, tables.table_path(sf001, "raw_matches"),
+                             lambda log: raw_plans.current_snapshot(log.read()))
+
+    arrive(2)
+    arrive(0)
+    first = stream()
+    first.run(folder)
+    n_landed = first.log.landed().count()
+    first.land_batch(fetches, 0)  # a replayed batch is in the log already
+    assert first.log.landed().count() == n_landed
+    arrive(1)
+    assert rows_of_spark(stream().run(folder)) == rows_of_spark(_batch_refresh(spark, sf001))
+    assert first.log.landed().count() == fetches.count()
 
 
 def test_streamed_ranking_equals_ranking_over_refreshed_snapshot(spark, sf001):
@@ -62,18 +64,14 @@ def test_streamed_ranking_equals_ranking_over_refreshed_snapshot(spark, sf001):
 
 
 def test_incremental_rebuild_equals_full_rebuild(spark, sf001):
-    root = tempfile.mkdtemp(prefix="incremental-")
-    raw = tables.read_table(spark, sf001, "raw_matches")
-    previous = Warehouse.from_raw_log(raw).staged(spark, os.path.join(root, "prev"))
-    landed = landing.land(tables.read_table(spark, sf001, "match_fetches"))
-    snapshot, header, changed = incremental.apply_batch(spark, previous.current, previous.parsed_pages,
-                                                        landed, os.path.join(root, "next"))
-    assert changed.count() < snapshot.count()
-    inc = incremental.warehouse_over(snapshot, header)
+    counts = {r.table_name: r.n_rows for r in jobs.incremental_rebuild(spark, sf001).collect()}
+    built = jobs._refreshed_builds(spark, sf001).current()
     full = Warehouse.from_snapshot(_batch_refresh(spark, sf001))
     for name in TABLES:
-        assert rows_of_spark(inc.table(name)) == rows_of_spark(full.table(name)), name
-    assert rows_of_spark(reports.referee_ranking(inc)) == rows_of_spark(reports.referee_ranking(full))
+        expected = rows_of_spark(full.table(name))
+        assert rows_of_spark(built.table(name)) == expected, name
+        assert counts[name] == len(expected)
+    assert 0 < counts["pages_parsed_again"] < full.parsed_pages.count()
 
 
 def test_streams_read_tables_that_are_folders_and_resume(spark, sf001):
@@ -84,3 +82,39 @@ def test_streams_read_tables_that_are_folders_and_resume(spark, sf001):
     expected = rows_of_spark(_batch_refresh(spark, sf001))
     for _ in range(2):  # the second call finds nothing new
         assert rows_of_spark(jobs.stream_refresh_raw(spark, folder)) == expected
+
+
+# Made-up landings: key, day, page text and payload.
+START = [("kept", 1, "a", "1"), ("failing", 1, "a", "1"), ("late", 5, "z", "1")]
+BATCHES = [[("failing", 2, None, None), ("new", 2, "n", "1")], [("late", 3, "y", "2"), ("new", 3, "n2", "2"), ("new", 3, "n2", "2")]]
+
+
+def _landings(spark, rows):
+    return spark.createDataFrame([("s", key, None, dt.datetime(2025, 9, day, tzinfo=dt.timezone.utc),
+                                   200 if payload else 500, page, payload, None, None)
+                                  for key, day, page, payload in rows], RAW_SCHEMA)
+
+
+def test_history_of_daily_refreshes(spark):
+    history = raw_plans.refresh_history(_landings(spark, START), _landings(spark, BATCHES[0] + BATCHES[1]))
+    assert sorted(tuple(r) for r in history.collect()) == [
+        (dt.date(2025, 9, 2), 2, 1, 1, 0, 1, 4),   # one key is new, one fails
+        (dt.date(2025, 9, 3), 3, 0, 1, 1, 0, 4)]   # the late page is older than the one at hand
+
+
+def test_last_good_landing_survives_a_failure(spark):
+    only_failed = [("never", 1, None, None), ("never", 2, None, None)]
+    rows = raw_plans.last_good_snapshot(_landings(spark, START + BATCHES[0] + BATCHES[1] + only_failed)).collect()
+    assert {(r.natural_key, r.raw_html, r.fetched_at.day, r.last_attempt_at.day) for r in rows} == {
+        ("kept", "a", 1, 1), ("failing", "a", 1, 2), ("late", "z", 5, 5), ("new", "n2", 3, 3), ("never", None, 2, 2)}
+
+
+def test_the_log_lasts_over_refreshes(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="log-tables-")
+    tables.read_table(spark, sf001, "raw_matches").write.parquet(os.path.join(folder, "raw_matches.parquet"))
+    fetches = tables.read_table(spark, sf001, "match_fetches")
+    early = F.col("fetched_at") < "2026-01-11"
+    for part in (early, ~early):
+        fetches.where(part).write.mode("overwrite").parquet(os.path.join(folder, "match_fetches.parquet"))
+        snapshot = jobs.refresh_raw(spark, folder)
+    assert rows_of_spark(snapshot) == rows_of_spark(_batch_refresh(spark, sf001))
