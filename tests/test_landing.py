@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from silbato.functions.blobs import equal_texts
 from silbato.plans import profiles, raw
 from silbato.sources import landing, tables
-from silbato.sources.schemas import FETCH_SCHEMA
+from silbato.sources.schemas import FETCH_SCHEMA, RAW_SCHEMA
 
 
 # Made-up pages for the test, one per extraction rule.
@@ -96,3 +97,21 @@ def test_payloads_with_nan_are_profiled(spark):
     assert sorted((r.blob, r.entry, r.n_pages) for r in raw.payload_keys(landed).collect()) == [
         ("next_data", "props", 2), ("next_data", "v", 2)]
     assert sorted((r.source_match_id, r.source) for r in profiles.duplicate_landings(landed).collect()) == [(5, "a"), (5, "b")]
+
+
+@pytest.mark.parametrize("a, b, same", [
+    ('{"a": 1, "b": [true, null]}', '{"b":[true,null],"a":1.0}', True), ('"\\u00e9"', '"é"', True), ("[NaN]", "[NaN]", True),
+    ("1", "true", False), ("[1, 2]", "[2, 1]", False), ('{"a": null}', "{}", False), ("{", "{ ", False)])
+def test_json_texts_compare_as_values(a, b, same):
+    assert equal_texts(a, b) == same
+
+
+def test_reextraction_marks_changed_payloads(spark):
+    page = '<script id="__NEXT_DATA__">{"a": 1, "b": 2}</script>'
+    stored = {"equal": '{"next_data": {"b": 2.0, "a": 1}}', "wrong": '{"next_data": {"b": 3, "a": 1}}', "missing": None}
+    rows = [("s", key, None, None, 200, page, payload, None, None) for key, payload in stored.items()]
+    rows += [("s", "failed", None, None, 500, page, None, None, None), ("s", "emptied", None, None, 500, page, "{}", None, None)]
+    found = {r.natural_key: (r.payload_json, r.changed) for r in landing.reextract(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
+    payload = '{"next_data": {"a": 1, "b": 2}}'
+    assert found == {"equal": (payload, False), "wrong": (payload, True), "missing": (payload, True), "failed": (None, False),
+                     "emptied": (None, True)}
