@@ -109,6 +109,12 @@ def test_last_good_landing_survives_a_failure(spark):
         ("kept", "a", 1, 1), ("failing", "a", 1, 2), ("late", "z", 5, 5), ("new", "n2", 3, 3), ("never", None, 2, 2)}
 
 
+def test_vanished_matches(spark):
+    log = _landings(spark, START + BATCHES[0] + [("never", 1, None, None)])
+    rows = raw_plans.vanished_matches(log, raw_plans.current_snapshot(log)).collect()
+    assert [(r.natural_key, r.last_good_at.day, r.failed_at.day, r.http_status) for r in rows] == [("failing", 1, 2, 500)]
+
+
 def test_the_log_lasts_over_refreshes(spark, sf001):
     folder = tempfile.mkdtemp(prefix="log-tables-")
     tables.read_table(spark, sf001, "raw_matches").write.parquet(os.path.join(folder, "raw_matches.parquet"))

@@ -9,7 +9,7 @@ import pytest
 
 from silbato.plans import profiles, quality, reports, serving, staging
 from silbato.plans.warehouse import Warehouse
-from silbato.sources.schemas import RAW_SCHEMA
+from silbato.sources.schemas import MATCH_SHEET_SCHEMA, RAW_SCHEMA
 
 TEAMS = {1: "Club Norte", 2: "Atlético Sur", 3: "Unión del Norte"}
 
@@ -203,3 +203,37 @@ def test_matches_landed_from_two_sites(spark):
         ("other.example", "m1"), ("other.example", "own-key"), ("test.example", "m3"), ("test.example", "m4")}
     ranking = reports.referee_ranking(Warehouse(tables={"parsed_pages": kept})).collect()
     assert {(r["name"], r.matches, r.total_yellow) for r in ranking} == {("Ana", 1, 1), ("Bea", 1, 0), ("Zoe", 1, 1)}
+
+
+def test_ranking_of_a_week_range_follows_its_matches(spark):
+    later = _page("m5", 1, 2, "Ana", [_event(51, 10, "booking", 1)] * 4, [])
+    later["next_data"]["props"]["pageProps"]["match"]["gameweek"]["week"] = 11
+    w = _warehouse(spark, PAGES | {"m5": later})
+
+    def ranking(first, last):
+        rows = reports.referee_ranking(w, reports.match_week_range(w.dim_matches, first, last)).collect()
+        return {(r["name"], r.matches, r.total_yellow, r.median_rate_yellow) for r in rows}
+
+    assert ranking(1, 10) == {("Ana", 2, 3, 0.75), ("Bea", 1, 0, 0.75)}
+    assert ranking(11, 38) == {("Ana", 1, 4, 4.0)}
+
+
+def test_profile_by_team_is_ordered_by_name(warehouse):
+    rows = serving.profile_by_team(reports.team_breakdown(warehouse), warehouse.dim_seasons, warehouse.dim_teams, "Ana")
+    assert [(r.position, r.season_label, r.team_name, r.yellow, r.fouls) for r in sorted(rows.collect())] == [
+        (1, "2025-26", "Atlético Sur", 1, 1), (2, "2025-26", "Club Norte", 1, 2), (3, "2025-26", "Unión del Norte", 0, 0)]
+
+
+def test_cards_reconciled_with_match_sheets(spark, warehouse):
+    day, sides = dt.date(2025, 9, 1), ("Club Norte", "Atlético Sur")
+    sheets = [(day, *sides, "CLUB NORTE", 1, 0), (day, *sides, " ATLÉTICO  sur", 2, 0),
+              (day, *sides, "Atletico Sur", 1, 0), (day, "Otro", "Más", "Otro", 0, 0)]
+    columns = ["match_date", "home_team", "away_team", "team", "cautions", "dismissals"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MATCH_SHEET_SCHEMA if f.name in columns)
+    rows = profiles.reconcile_cards(warehouse, spark.createDataFrame(sheets, schema)).collect()
+    found = {(r.home_team, r.away_team, r.team): (r.feed_cautions, r.sheet_cautions, r.status) for r in rows}
+    assert found[(*sides, "Club Norte")] == (1, 1, "match")
+    assert found[(*sides, "Atlético Sur")] == (1, 2, "mismatch")
+    assert found[(*sides, "Atletico Sur")] == (None, 1, "sheet_only")  # accents tell names apart
+    assert found["Otro", "Más", "Otro"] == (None, 0, "sheet_only")
+    assert {v[2] for k, v in found.items() if k[:2] != sides and k[0] != "Otro"} == {"feed_only"} and len(found) == 10
