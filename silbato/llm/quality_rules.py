@@ -13,11 +13,9 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from silbato.llm.columns import measured, sampled, table
+from silbato.llm.columns import measured, stored, table
 from silbato.llm.signals import SIGNALS, text_signals
 
 MIN_WORDS = 10
@@ -42,52 +40,64 @@ def binomial_upper(rejected: int, n: int, risk: float) -> float:
     """The largest share that `rejected` of n is still compatible with at this risk (Clopper-Pearson)."""
     if rejected >= n:
         return 1.0
-    logs = [math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) for k in range(rejected + 1)]
+    ways = math.lgamma(n + 1) - math.lgamma(rejected + 1) - math.lgamma(n - rejected + 1)
     low, high = rejected / n, 1.0
     for _ in range(50):
         p = (low + high) / 2
-        tail = sum(math.exp(c + k * math.log(p) + (n - k) * math.log1p(-p)) for k, c in enumerate(logs)) if p < 1 else 0
+        term = math.exp(ways + rejected * math.log(p) + (n - rejected) * math.log1p(-p)) if p < 1 else 0.0
+        tail, k = 0.0, rejected
+        while term > 1e-17 * tail:  # below the mean, each term is smaller than the one before
+            tail += term
+            term *= k * (1 - p) / ((n - k + 1) * p)
+            k -= 1
         low, high = (p, high) if tail > risk else (low, p)
     return high
 
 
-def choose_cutoffs(labelled: pd.DataFrame, max_false_rejection: float, risk: float) -> dict[str, list[float]]:
+def choose_cutoffs(labelled: DataFrame, max_false_rejection: float, risk: float) -> dict[str, list[float]]:
     """Cutoffs of all rules by stratum, from columns stratum, label (1: good), proposes and one for each rule.
 
     Strata in which no level can be certified, for want of labelled documents
-    or because good ones look like bad ones, get none.
+    or because good ones look like bad ones, get none. Only each stratum's
+    proposed cutoffs and counts of rejected documents are collected.
     """
-    strata = sorted(labelled.stratum.unique())
+    good = F.coalesce(F.col("label") == 1, F.lit(False))
+    shares = F.array(*[F.lit(1 - q) for q in LEVELS])
+    proposed = labelled.where(good & F.col("proposes")).groupBy("stratum").agg(
+        *[F.percentile_approx(name, shares, 10_000).alias(name) for name in RULES]).collect()
+    levels = {r.stratum: [[r[name][i] * (1 if q else MARGIN) for name in RULES] for i, q in enumerate(LEVELS)]
+              for r in proposed}
+    cuts = labelled.sparkSession.createDataFrame(list(levels.items()), "stratum string, cuts array<array<double>>")
+    rejected = [F.greatest(*[F.col(name) > F.col("cuts")[i][j] for j, name in enumerate(RULES)]) for i in range(len(LEVELS))]
+    counts = (labelled.join(F.broadcast(cuts), "stratum", "left").groupBy("stratum", good.alias("good"), "proposes")
+              .agg(F.count("*").alias("n"), F.array(*[F.count_if(r) for r in rejected]).alias("rejected")).collect())
+    found = {(r.stratum, r.good, r.proposes): (r.n, r.rejected) for r in counts}
+    n_strata = len({r.stratum for r in counts})
     cutoffs = {}
-    for stratum in strata:
-        rows = labelled[labelled.stratum == stratum]
-        values, good, proposes = rows[list(RULES)].to_numpy(float), rows.label.to_numpy() == 1, rows.proposes.to_numpy()
-        proposing, testing = values[good & proposes], values[good & ~proposes]
-        if not len(proposing) or not len(testing):
-            continue
+    for stratum, own in levels.items():
+        n_proposing, lost = found[stratum, True, True]
+        n_testing, failed = found.get((stratum, True, False), (0, []))
+        n_bad, caught = found.get((stratum, False, True), (1, [0] * len(LEVELS)))
         best = 0.0
-        for q in LEVELS:
-            cuts = np.quantile(proposing, 1 - q, axis=0, method="higher") * (1 if q else MARGIN)
-            rejects = lambda x: (x > cuts).any(axis=1)
-            if binomial_upper(int(rejects(testing).sum()), len(testing), risk / len(strata)) > max_false_rejection:
+        for i in range(len(LEVELS) if n_testing else 0):
+            if binomial_upper(failed[i], n_testing, risk / n_strata) > max_false_rejection:
                 break
-            bad = values[~good & proposes]
-            gain = (rejects(bad).mean() if len(bad) else 0.0) - LOSS * rejects(proposing).mean()
+            gain = caught[i] / n_bad - LOSS * lost[i] / n_proposing
             if gain > best:
-                best, cutoffs[stratum] = gain, cuts.tolist()
+                best, cutoffs[stratum] = gain, own[i]
     return cutoffs
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id",
                         stratum: str = "lang", label: str = "quality", max_false_rejection: float = 0.05,
-                        risk: float = 0.05, labelled_rows: int = 20_000) -> DataFrame:
+                        risk: float = 0.05) -> DataFrame:
     """The documents with a struct column `rules`: the signals, base_failed, failed (names of rules) and kept.
 
     A document fails the base rules if it has under ten words or over a fifth
     of its words in repeated five-word windows. Others are kept unless a rule
     of their stratum rejects them; at confidence 1 - risk, that befalls at most
     max_false_rejection of the good documents in every stratum. The cutoffs
-    come from at most `labelled_rows` labelled documents.
+    come from all labelled documents.
 
     A null text counts as empty and fails the base rules. A null stratum is a
     stratum of its own. Repeated rows are judged alike. Labels that are null,
@@ -97,22 +107,23 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, *, text: str = "text
     spark = docs.sparkSession
     passes = (F.col("s.n_words") >= MIN_WORDS) & (100 * F.col("s.n_repeat_words")
                                                    <= MAX_REPEAT_PERCENT * F.col("s.n_words"))
-    chosen = sampled(labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-                     .select(F.col(key).alias("k"), F.col(label).cast("int").alias("label")), "k", labelled_rows)
-    labelled = (docs.select(F.col(key).alias("k"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                            F.col(text).alias("text"))
-                .join(F.broadcast(chosen), "k")
-                .withColumn("s", measured("text", SIGNALS, text_signals)).where(passes)
-                .select("stratum", "label", (F.xxhash64(F.lit(5), "k") % 2 == 0).alias("proposes"),
-                        *[F.expr(value).alias(name) for name, value in RULES.items()]).toPandas())
-    cutoffs = choose_cutoffs(labelled, max_false_rejection, risk)
+    known = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+             .select(F.col(key).alias("k"), F.col(label).cast("int").alias("label")))
+    # Measured before the join, so that no text is shuffled however many labels there are.
+    labelled = (docs.where(F.col(key).isNotNull())
+                .select(F.col(key).alias("k"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+                        measured(text, SIGNALS, text_signals).alias("s")).where(passes)
+                .select("k", "stratum", *[F.expr(value).cast("double").alias(name) for name, value in RULES.items()])
+                .join(known, "k")
+                .select("stratum", "label", (F.xxhash64(F.lit(5), "k") % 2 == 0).alias("proposes"), *RULES))
+    cutoffs = choose_cutoffs(stored(labelled, "labelled_signals"), max_false_rejection, risk)
     cuts = spark.createDataFrame([(k, v) for k, v in cutoffs.items()], "rules_stratum string, cuts array<double>")
 
     failed = F.array_compact(F.array(*[F.when(F.expr(value) > F.col("cuts")[i], F.lit(name))
                                        for i, (name, value) in enumerate(RULES.items())]))
     verdict = F.struct("s.*", (~passes).alias("base_failed"), F.coalesce(failed, F.array().cast("array<string>"))
                        .alias("failed"), (passes & (F.coalesce(F.size(failed), F.lit(0)) <= 0)).alias("kept"))
-    # The wide rows meet the cutoffs in a broadcast: there are at most as many strata as labelled rows.
+    # The wide rows meet the cutoffs in a broadcast: there is one row for each stratum.
     return (docs.select(F.struct("*").alias("d"))
             .select("d", measured(F.col(f"d.`{text}`"), SIGNALS, text_signals).alias("s"),
                     F.coalesce(F.col(f"d.`{stratum}`").cast("string"), F.lit("")).alias("rules_stratum"))

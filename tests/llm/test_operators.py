@@ -113,18 +113,31 @@ def test_runs_of_equal_lengths_are_placed_like_single_pieces():
         assert len(used) == best_fit(lengths, size)
 
 
-def test_certified_rules_reject_few_good_documents():
+def test_certified_rules_reject_few_good_documents(spark):
     rng = np.random.default_rng(1)
     frame = pd.DataFrame({name: rng.random(4000) for name in quality_rules.RULES})
     frame["label"], frame["proposes"] = (rng.random(4000) < 0.8).astype(int), rng.random(4000) < 0.5
     frame["stratum"] = np.where(np.arange(4000) < 3960, "en", "few")
     frame.loc[frame.label == 0, "symbols_per_word"] += 2
-    cutoffs = quality_rules.choose_cutoffs(frame, 0.05, 0.05)
+    cutoffs = quality_rules.choose_cutoffs(spark.createDataFrame(frame), 0.05, 0.05)
     assert set(cutoffs) == {"en"}  # forty documents prove nothing
     rejected = (frame[list(quality_rules.RULES)] > cutoffs["en"]).any(axis=1)
     assert rejected[frame.label == 1].mean() < 0.05 and rejected[frame.label == 0].mean() > 0.95
 
 
+def test_a_rare_language_has_rules_beside_a_large_one(spark):
+    rare = F.col("doc_id") % 150 == 0  # 400 of 60,000 made-up documents, a tenth of them junk
+    junk = F.col("doc_id") % 1500 == 0
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.when(rare, "rare").otherwise("large").alias("lang"),
+        F.when(junk, "# one # two # six # ten # red # sky # sea # old # new # low # far #")
+        .otherwise("one two six ten red sky sea old new low far").alias("text"))
+    known = docs.select("doc_id", F.when(junk, 0).otherwise(1).alias("quality"))
+    judged = quality_rules.apply_quality_rules(docs, known).where("d.lang = 'rare'")
+    assert {(r[0], r[1]): r[2] for r in judged.groupBy(F.col("d.doc_id") % 1500 == 0, "rules.kept").count().collect()} == {
+        (True, False): 40, (False, True): 360}
+
+
 def test_binomial_bound_is_exact():
     assert quality_rules.binomial_upper(0, 100, 0.05) == pytest.approx(1 - 0.05 ** 0.01)
     assert quality_rules.binomial_upper(3, 3, 0.05) == 1.0
