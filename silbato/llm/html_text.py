@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from html import unescape
 from zlib import crc32
 
@@ -33,7 +33,7 @@ ASIDE = frozenset("head nav header footer aside form button select menu dialog i
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer "
                         "header menu nav navbar navigation newsletter notice popup promo related share sidebar social "
                         "sponsor sponsored".split())
-"""Words in an element's class or id that say the same."""
+"""Words in an element's class or id that say the same, unless it is part of the layout around the articles."""
 TEXT = "#"
 
 
@@ -139,43 +139,84 @@ def is_article(label: str) -> bool:
     return tag in ("article", "main") or names == "main"
 
 
-def article_labels(learnt: dict) -> list[str]:
-    """Path of labels to the element that holds the host's articles.
+def _size(node: dict) -> int:
+    return node.get("chars", 0) * bool(node.get("varies"))
 
-    That is an element marked as such, or else the innermost one with nine
-    tenths of all text that varies and is neither a link nor set aside.
+
+def unset_asides(learnt: dict) -> list[str]:
+    """Labels that name an aside but belong to the layout around the host's articles.
+
+    These elements hold an article, or most of the text that varies: `has-sidebar`
+    tells what is next to the text, not what the element is.
     """
-    def size(node: dict) -> int:
+    named: list[tuple[str, int, bool]] = []
+
+    def visit(node: dict, size: Callable[[dict], int]) -> tuple[int, bool]:
+        tag, _, names = node["label"].partition(".")
+        if tag == "head":
+            return 0, False
+        inner = [visit(n, size) for n in node["inner"]]
+        total, article = size(node) + sum(n for n, _ in inner), any(a for _, a in inner)
         if is_aside(node["label"], False):
-            return 0
-        return node.get("chars", 0) * bool(node.get("varies")) + sum(map(size, node["inner"]))
+            named.append((node["label"], total, article and tag not in ("nav", "aside", "footer")))
+        # An article called comment-body or related-post is no sign of the page's own.
+        own = is_article(node["label"]) and not any(re.split(r"[^a-z]", n)[0] in ASIDE_NAMES for n in names.split())
+        return total, article or own
 
-    def marked(node: dict, path: list[str]) -> list[str] | None:
-        if is_aside(node["label"], False):
-            return None
-        if is_article(node["label"]):
-            return [*path, node["label"]]
-        return next(filter(None, (marked(n, [*path, node["label"]]) for n in node["inner"])), None)
+    total, _ = visit(learnt, _size)
+    if not total:  # a single page, or equal ones
+        named.clear()
+        total, _ = visit(learnt, lambda node: node.get("chars", 0))
+    return sorted({label for label, size, article in named if article or 2 * size > total})
+
+
+def article_paths(learnt: dict, layout: Collection[str] = ()) -> list[list[str]]:
+    """Paths of labels to the elements that hold the host's articles.
+
+    That is the first element marked as such, or else the innermost one with nine
+    tenths of all text that varies and is neither a link nor set aside. Labels in `layout`
+    are never set aside.
+    """
+    def aside(node: dict) -> bool:
+        return node["label"] not in layout and is_aside(node["label"], False)
 
-    if found := marked(learnt, []):
-        return found[1:]
+    def size(node: dict) -> int:
+        return 0 if aside(node) else _size(node) + sum(map(size, node["inner"]))
+
+    def marked(node: dict, path: list[str]) -> Iterator[list[str]]:
+        for n in node["inner"]:
+            if is_article(n["label"]):
+                yield [*path, n["label"]]
+            elif not aside(n):
+                yield from marked(n, [*path, n["label"]])
+
+    if found := list(marked(learnt, []))[:1]:
+        return [list(path) for path in dict.fromkeys(map(tuple, found))]
     path, node, total = [], learnt, size(learnt)
     while total and (inner := next((n for n in node["inner"] if n["label"] != TEXT and size(n) >= 0.9 * total), None)):
         if inner.get("repeated"):
             break
         path.append(inner["label"])
         node = inner
-    return path
+    return [path]
+
 
+def _elements(node: list, paths: list[list[str]]) -> Iterator[list]:
+    """The elements at any of the paths, in the page's order."""
+    if [] in paths:
+        yield node
+        return
+    for child in node[1]:
+        if not isinstance(child, str):
+            # Paths leave out inline markup.
+            inner = paths if child[0] in INLINE else [path[1:] for path in paths if path[0] == child[0]]
+            if inner:
+                yield from _elements(child, inner)
 
-def article_text(page: list, path: list[str]) -> str:
-    """Text of the elements at `path`, one line for each block, without what is set aside."""
-    level = [page]
-    for label in path:
-        inner = [n for node in level for n in node[1] if not isinstance(n, str) and n[0] == label]
-        if not inner:
-            break  # a page without this part of the template: all it has at the last common level
-        level = inner
+
+def article_text(page: list, paths: list[list[str]], layout: Collection[str] = ()) -> str:
+    """Text of the elements at `paths`, one line for each block, without what is set aside."""
+    level = list(_elements(page, paths)) or [page]  # a page without this part of the template: all it has
     lines, open_text = [], []
 
     def end_block() -> None:
@@ -190,7 +231,7 @@ def article_text(page: list, path: list[str]) -> str:
                 open_text.append(child)
             elif child[0] in INLINE:
                 walk(child, inside)
-            elif not is_aside(child[0], inside):
+            elif child[0] in layout or not is_aside(child[0], inside):
                 end_block()
                 walk(child, inside)
                 end_block()
@@ -218,22 +259,29 @@ def _join_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
     whole = None
     for one in sorted(rows.wrapper):
         whole = merge(whole, json.loads(one)) if whole else json.loads(one)
-    return pd.DataFrame({"host": rows.host.iloc[:1], "wrapper": json.dumps(whole), "path": [article_labels(whole)]})
+    layout = unset_asides(whole)
+    return pd.DataFrame({"host": rows.host.iloc[:1], "wrapper": json.dumps(whole), "paths": [article_paths(whole, layout)],
+                         "layout": [layout]})
 
 
 def learn_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """Columns host, wrapper (as JSON) and path, where its articles are; from all pages of each host."""
+    """Columns host, wrapper (as JSON), paths, where its articles are, and layout, the labels never set aside.
+
+    They come from all pages of each host.
+    """
     hosts = pages.select(host_of(url).alias("host"), F.col(html).alias("html"))
     return (hosts.mapInArrow(_learn, "host string, wrapper string").groupBy("host")
-            .applyInPandas(_join_wrappers, "host string, wrapper string, path array<string>"))
+            .applyInPandas(_join_wrappers, "host string, wrapper string, paths array<array<string>>, layout array<string>"))
 
 
 def host_of(url: str):
     return F.lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
 
 
-def _texts(html: pd.Series, path: pd.Series) -> pd.Series:
-    return pd.Series([article_text(parse(h or ""), list(p) if p is not None else []) for h, p in zip(html, path)], dtype=object)
+def _texts(html: pd.Series, paths: pd.Series, layout: pd.Series) -> pd.Series:
+    return pd.Series([article_text(parse(h or ""), [list(path) for path in p] if p is not None else [[]],
+                                   set(own) if own is not None else ())
+                      for h, p, own in zip(html, paths, layout)], dtype=object)
 
 
 def extract_articles(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
@@ -244,9 +292,9 @@ def extract_articles(pages: DataFrame, *, url: str = "url", html: str = "html")
     that isn't set aside. Texts stay whole.
     """
     # Written first, so that Spark knows its size: a small table is broadcast and the pages stay where they are.
-    paths = stored(learn_wrappers(pages, url=url, html=html).select("host", "path"), "wrappers")
+    paths = stored(learn_wrappers(pages, url=url, html=html).select("host", "paths", "layout"), "wrappers")
     return (pages.select(F.struct("*").alias("page"), host_of(url).alias("host")).join(paths, "host", "left")
-            .select("page", F.pandas_udf(_texts, "string")(F.col(f"page.`{html}`"), "path").alias("text")))
+            .select("page", F.pandas_udf(_texts, "string")(F.col(f"page.`{html}`"), "paths", "layout").alias("text")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -250,6 +250,24 @@ def test_main_text_of_made_up_pages(spark):
     assert found[9] == found[10] == ""
 
 
+def texts_of_host(bodies: list[str]) -> list[str]:
+    pages = [html_text.parse(f"<html><head><title>T</title></head><body>{body}</body></html>") for body in bodies]
+    learnt = html_text.wrapper(pages[0])
+    for page in pages[1:]:
+        learnt = html_text.merge(learnt, html_text.wrapper(page))
+    layout = html_text.unset_asides(learnt)
+    return [html_text.article_text(page, html_text.article_paths(learnt, layout), layout) for page in pages]
+
+
+@pytest.mark.parametrize("names", ["page has-sidebar", "content no-comments", "layout sidebar-right"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("n", [1, 3])
+def test_layout_named_after_its_sidebar_keeps_the_article(names, tag, n):
+    own = [prose(30, i) for i in range(n)]  # made-up pages
+    body = "<div class='{0}'><{1}><p>{2}</p></{1}><div class='sidebar'><p>Also {3}</p></div></div>"
+    assert texts_of_host([body.format(names, tag, text, text[:9]) for text in own]) == own
+
+
 def test_edited_counts_equal_counting_again():
     encoder, rng = Encoder(byte_bpe_model()), random.Random(3)
     inserts = ["", " ", "\n\n", "x", " two words", "\xa0", " \xa0 ", "'s", prose(600, 9)]
