@@ -173,8 +173,8 @@ def unset_asides(learnt: dict) -> list[str]:
 def article_paths(learnt: dict, layout: Collection[str] = ()) -> list[list[str]]:
     """Paths of labels to the elements that hold the host's articles.
 
-    That is the first element marked as such, or else the innermost one with nine
-    tenths of all text that varies and is neither a link nor set aside. Labels in `layout`
+    Those are all elements marked as such, or else the innermost one with all
+    text that varies and is neither a link nor set aside. Labels in `layout`
     are never set aside.
     """
     def aside(node: dict) -> bool:
@@ -190,10 +190,10 @@ def article_paths(learnt: dict, layout: Collection[str] = ()) -> list[list[str]]
             elif not aside(n):
                 yield from marked(n, [*path, n["label"]])
 
-    if found := list(marked(learnt, []))[:1]:
+    if found := list(marked(learnt, [])):
         return [list(path) for path in dict.fromkeys(map(tuple, found))]
     path, node, total = [], learnt, size(learnt)
-    while total and (inner := next((n for n in node["inner"] if n["label"] != TEXT and size(n) >= 0.9 * total), None)):
+    while total and (inner := next((n for n in node["inner"] if n["label"] != TEXT and size(n) == total), None)):
         if inner.get("repeated"):
             break
         path.append(inner["label"])

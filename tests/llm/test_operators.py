@@ -268,6 +268,18 @@ def test_layout_named_after_its_sidebar_keeps_the_article(names, tag, n):
     assert texts_of_host([body.format(names, tag, text, text[:9]) for text in own]) == own
 
 
+def test_headlines_and_sibling_blocks_are_kept():
+    own = [(f"Headline {i}", prose(90, i), prose(5, i + 50)) for i in range(4)]  # made-up pages
+    body = "<div id=all><div class=title>{}</div><div class=text><p>{}</p></div><div class=more>{}</div></div><p>Imprint</p>"
+    assert texts_of_host([body.format(*parts) for parts in own]) == ["\n".join(parts) for parts in own]
+
+
+def test_every_marked_article_is_kept():
+    own = [(prose(20, i), prose(25, i + 50)) for i in range(3)]  # made-up pages
+    body = "<p>Top</p><article class='post featured'>{}</article><article class='post'>{}</article>"
+    assert texts_of_host([body.format(*parts) for parts in own]) == ["\n".join(parts) for parts in own]
+
+
 def test_edited_counts_equal_counting_again():
     encoder, rng = Encoder(byte_bpe_model()), random.Random(3)
     inserts = ["", " ", "\n\n", "x", " two words", "\xa0", " \xa0 ", "'s", prose(600, 9)]
