@@ -603,7 +603,7 @@ def weekly_publication(spark, tables_dir):
 
 def stream_refresh_raw(spark, tables_dir):
     """Land responses as they stream in; returns the snapshot published after the last of them."""
-    stream = RefreshStream(spark, state_dir(spark, "stream_refresh_raw", tables_dir),
+    stream = RefreshStream(spark, _log(spark, tables_dir, "stream_refresh_raw").root,
                            tables.table_path(tables_dir, RAW_MATCHES), lambda log: raw_plans.current_snapshot(log.read()))
     return stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
 
@@ -619,7 +619,7 @@ def stream_referee_ranking(spark, tables_dir):
         return reports.referee_ranking(Warehouse(tables={
             "parsed_pages": incremental.refreshed_pages(known, landed, fresh)}))
 
-    stream = RefreshStream(spark, state_dir(spark, "stream_referee_ranking", tables_dir),
+    stream = RefreshStream(spark, _log(spark, tables_dir, "stream_referee_ranking").root,
                            tables.table_path(tables_dir, RAW_MATCHES), ranking, every_batch=True)
     return stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
 

@@ -12,10 +12,15 @@ from silbato.sources.tables import read_raw
 from silbato.workspace import complete_tables, new_version
 
 
+def file_states(spark: SparkSession, *paths: str) -> DataFrame:
+    """Columns path, length and modificationTime of the tables' files; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.select("path", "length", "modificationTime")
+
+
 def log_state(spark: SparkSession, *paths: str) -> str:
     """A name that changes whenever a file of the tables is added, removed or replaced; no file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    n, size, checksum = files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(
+    n, size, checksum = file_states(spark, *paths).agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()
     return f"{n}-{size}-{checksum % (1 << 64):016x}"
 

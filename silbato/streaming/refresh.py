@@ -1,7 +1,7 @@
 """Streaming refresh: fetched responses join a lasting raw log, from which reports are published.
 
 Each micro-batch lands its own rows as one segment of the log, named by the
-batch, and touches nothing else. The last-write-wins rule that reduces the
+source and the batch, and touches nothing else. The last-write-wins rule that reduces the
 log does not depend on order, so batches of any size and order give the same
 result, and no watermark is used: a correction can be of any age.
 
@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silbato.sources.log import LandingLog
+from silbato.sources.log import LandingLog, file_states
 from silbato.sources.schemas import FETCH_SCHEMA
 from silbato.workspace import complete_tables, new_version, path_status
 
@@ -40,6 +40,7 @@ class RefreshStream:
                  every_batch: bool = False):
         self.spark, self.root, self.report, self.every_batch = spark, root, report, every_batch
         self.log = LandingLog(spark, os.path.join(root, "log"), start)
+        self.source = "source_000000"
 
     def publish(self) -> DataFrame:
         """The report over the log as it is now, written unless an earlier call did so."""
@@ -50,15 +51,35 @@ class RefreshStream:
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler."""
-        self.log.append(f"batch_{batch_id:012d}", batch)
+        self.log.append(f"{self.source}_batch_{batch_id:012d}", batch)
         if self.every_batch:
             self.publish()
 
+    def _choose_source(self, fetches_path: str) -> None:
+        """Go on with the last run's source, or begin a new one if a file that it knew has been replaced.
+
+        Spark's file source knows files by their path alone and would pass over
+        the new content. A new source lands all files again, which leaves the
+        reduced log as it is for those that are unchanged.
+        """
+        folder = os.path.join(self.root, "sources")
+        files = file_states(self.spark, fetches_path)
+        if known := complete_tables(self.spark, folder):
+            self.source = max(known)
+            before = self.spark.read.parquet(known[self.source])
+            then = before.withColumnsRenamed({"length": "old_length", "modificationTime": "old_time"})
+            if files.join(then, "path").where("length != old_length or modificationTime != old_time").isEmpty():
+                files = files.unionByName(before.join(files, "path", "left_anti"))  # removed files may come back changed
+            else:
+                self.source = f"source_{len(known):06d}"
+        files.write.parquet(os.path.join(folder, new_version(), self.source))
+
     def run(self, fetches_path: str, files_per_batch: int = 1) -> DataFrame:
         """Process every response available now, then stop; returns the report over all of them."""
+        self._choose_source(fetches_path)
         query = (read_fetch_stream(self.spark, fetches_path, files_per_batch).writeStream
                  .foreachBatch(self.land_batch)
-                 .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+                 .option("checkpointLocation", os.path.join(self.root, "checkpoint", self.source))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         return self.publish()

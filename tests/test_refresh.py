@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from silbato import jobs
@@ -84,6 +85,23 @@ def test_streams_read_tables_that_are_folders_and_resume(spark, sf001):
         assert rows_of_spark(jobs.stream_refresh_raw(spark, folder)) == expected
 
 
+def test_streams_read_replaced_files(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="replaced-tables-")
+
+    def put(name, half):
+        whole = pq.read_table(tables.table_path(sf001, name))
+        n = len(whole) // 2
+        pq.write_table(whole.slice(half * n, n), os.path.join(folder, f"{name}.parquet"))
+
+    put("raw_matches", 0)
+    for name, half in (("match_fetches", 0), ("match_fetches", 1), ("raw_matches", 1)):
+        put(name, half)
+        snapshot = jobs.refresh_raw(spark, folder)
+        assert rows_of_spark(jobs.stream_refresh_raw(spark, folder)) == rows_of_spark(snapshot)
+        expected = rows_of_spark(reports.referee_ranking(Warehouse.from_snapshot(snapshot)))
+        assert rows_of_spark(jobs.stream_referee_ranking(spark, folder)) == expected
+
+
 # Made-up landings: key, day, page text and payload.
 START = [("kept", 1, "a", "1"), ("failing", 1, "a", "1"), ("late", 5, "z", "1")]
 BATCHES = [[("failing", 2, None, None), ("new", 2, "n", "1")], [("late", 3, "y", "2"), ("new", 3, "n2", "2"), ("new", 3, "n2", "2")]]
