@@ -307,3 +307,19 @@ def test_licences_come_from_headers_or_the_nearest_directory(spark):
     assert found == {"a/LICENSE": ("MIT", "header"), "a/b/COPYING": ("Apache-2.0", "header"), "a/x.py": ("MIT", "directory"),
                      "a/b/c/y.py": ("Apache-2.0", "directory"), "a/b/z.py": ("CC-BY-NC-4.0", "header"), "top.py": (None, None),
                      "d/e.py": (None, None), None: (None, None)}
+
+
+def test_license_texts_and_usual_headers_are_told_apart(spark):
+    texts, names = licenses._license_texts(), licenses.NAMES
+    gnu = {name: licenses._headers(name, names[name][0])[-1] for name in names if "GPL" in name}
+    comment = lambda text: "# Copyright (C) 2020 A. Nobody\n#\n# " + "\n# ".join(text.split("\n")) + "\n\nimport os\n"
+    files = {f"{name}/LICENSE": (text, name) for name, text in texts.items()}
+    files |= {f"{name}/gnu.py": (comment(text), name) for name, text in gnu.items()}
+    files |= {f"{name}/spdx.c": (f"// SPDX-License-Identifier: {name}\nint x;", name) for name in names}
+    files |= {"bsd.c": ("/*\n * " + texts["BSD-3-Clause"].replace("\n", "\n * ") + "*/\n\nint x;", "BSD-3-Clause"),
+              "title.txt": ("GNU GENERAL PUBLIC LICENSE", None), "other.c": ("// SPDX-License-Identifier: Zlib", None),
+              "prose.txt": ("The owner of the house gave the permission to use the garden, and the rest of it was for the people "
+                            "of the town, who came to it in the summer or in the fall. " * 9, None)}
+    rows = licenses.own_licenses(spark.createDataFrame([(k, v[0]) for k, v in files.items()], "path string, text string")).collect()
+    found = {r.path: r.license for r in rows}
+    assert {k: found.get(k) for k in files} == {k: v[1] for k, v in files.items()}
