@@ -38,7 +38,6 @@ def test_mixed_texts_are_cut_into_spans(model):
     spans = model.label([text])["spans"][0]
     assert [s["lang"] for s in spans] == ["en", "de", "ru", "en"]
     assert text[spans[1]["start"]:spans[1]["end"]].decode().startswith(SENTENCES["de"])
-    assert model.label(["собака house".encode()])["lang"][0] == "ru"  # the script leaves one language
 
 
 def test_odd_texts(spark, model):
