@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from silbato.functions.text import utc_date
 from silbato.operators.checks import union_all
-from silbato.plans import incremental, profiles, quality, raw as raw_plans, reports, serving, staging
+from silbato.plans import analysis, history, incremental, profiles, quality, raw as raw_plans, reports, serving, staging
 from silbato.plans.builds import Builds
 from silbato.plans.warehouse import STAGING, TABLES, Warehouse
 from silbato.sources import discovery, export, landing, manifest, tables
@@ -208,6 +208,48 @@ def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.duplicate_landings(raw_latest(spark, tables_dir))
 
 
+# History of the landing log ----------------------------------------------------------------------
+
+def _all_landings(spark, d) -> DataFrame:
+    """Every landing of the raw log and of the new fetches, which are landed once for each state of both."""
+    log = _log(spark, d, "history", MATCH_FETCHES)
+    log.append(log_state(spark, tables.table_path(d, MATCH_FETCHES)), _fetches(spark, d))
+    return log.read()
+
+
+def match_history(spark, tables_dir):
+    """Periods of each match's status, kickoff and main referee."""
+    return history.match_history(_all_landings(spark, tables_dir))
+
+
+def refetch_changes(spark, tables_dir):
+    """Events that each landing of a match page added or removed."""
+    return history.refetch_changes(_all_landings(spark, tables_dir))
+
+
+def page_in_force(spark, tables_dir):
+    """The match page that was current when each results page was fetched."""
+    return history.page_in_force(_results(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def refetch_list(spark, tables_dir):
+    """Played matches that no current page shows as played: the next capture's work list."""
+    return history.refetch_list(discover_matches(spark, tables_dir), _raw(spark, tables_dir),
+                                _warehouse(spark, tables_dir).parsed_pages)
+
+
+def compact_log(spark, tables_dir):
+    """Write the log's needed landings as a new table and all others to an archive beside it; returns the former.
+
+    Both are written once for each state of the log, so a stopped run is
+    simply repeated.
+    """
+    raw, builds = _raw(spark, tables_dir), _builds(spark, tables_dir)
+    kept = builds.stored("compacted_log", lambda _: history.needed_landings(raw))
+    builds.stored("archived_log", lambda _: history.spare_landings(raw, kept))
+    return kept
+
+
 # Discovery and manifests ------------------------------------------------------------------------
 
 def discover_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,6 +476,26 @@ def orphan_card_reviews(spark, tables_dir):
     return reports.orphan_card_reviews(_warehouse(spark, tables_dir), ORPHAN_TOLERANCE_MINUTES)
 
 
+def cards_by_score(spark, tables_dir):
+    """Cards shown to leading, level and trailing teams, per referee and season."""
+    return analysis.cards_by_score(_warehouse(spark, tables_dir))
+
+
+def discipline_subtotals(spark, tables_dir):
+    """Cards and carded players with subtotals by season, referee and team."""
+    return analysis.discipline_subtotals(_warehouse(spark, tables_dir))
+
+
+def double_bookings(spark, tables_dir):
+    """Officials named for two matches at once, over both sites."""
+    return analysis.double_bookings(staging.one_page_per_match(_pages_of_both_sites(spark, tables_dir)))
+
+
+def players_by_season_span(spark, tables_dir):
+    """Estimated different players over every span of seasons, from one stored sketch for each season."""
+    return analysis.players_by_season_span(_builds(spark, tables_dir).stored("player_sketches", analysis.player_sketches))
+
+
 def approx_rate_quantiles(spark, tables_dir):
     """Deciles of per-match yellow-card rates per season, from a quantile sketch."""
     return reports.approx_rate_quantiles(reports.referee_totals(_warehouse(spark, tables_dir)))
@@ -478,6 +540,15 @@ def profile_reviews(spark, tables_dir):
     return serving.profile_reviews(reports.review_breakdown(w), w.dim_seasons, PROFILE_REFEREE)
 
 
+def publish_profiles(spark, tables_dir):
+    """Every referee's profile pages, stored by season; earlier publications stay until the new one is complete."""
+    def pages(w: Warehouse) -> DataFrame:
+        figures = analysis.profile_pages(reports.referee_ranking(w), reports.team_breakdown(w), reports.review_breakdown(w))
+        return figures.withColumn("season", F.col("season_id"))
+
+    return _builds(spark, tables_dir).stored("profile_pages", pages, "season").drop("season")
+
+
 # Checks and profiles ----------------------------------------------------------------------------
 
 def check_not_null(spark, tables_dir):

@@ -9,6 +9,7 @@ for the readers that still use them.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,12 @@ class Builds:
         if "parsed_pages" not in complete_tables(self.spark, self.folder):
             parsed_pages.write.parquet(os.path.join(self.new_run(), "parsed_pages"))
 
+    def stored(self, name: str, derive: Callable[[Warehouse], DataFrame], *partition_by: str) -> DataFrame:
+        """A further table of this build, derived and written once in full before anyone reads it."""
+        if name not in complete_tables(self.spark, self.folder):
+            derive(self.current()).write.partitionBy(*partition_by).parquet(os.path.join(self.new_run(), name))
+        return self.spark.read.parquet(complete_tables(self.spark, self.folder)[name])
+
     def complete(self) -> Warehouse:
         """The warehouse with every dimension and fact stored; writes those that no run has written."""
         for kind in ("dim_", "fact_"):  # facts read the stored dimensions

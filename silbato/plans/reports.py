@@ -311,7 +311,7 @@ def referee_pairings(w: Warehouse) -> DataFrame:
     """Per main referee, video referee and season: matches together and reviews they overturned.
 
     A match landed under one key from two sources has two match rows, but one
-    pair of officials, and its reviews count once.
+    pair of officials; its reviews count as often as the review fact has them.
     """
     matches = (w.dim_matches.where(F.col("referee_id").isNotNull() & F.col("season_id").isNotNull())
                .groupBy("match_id", "referee_id", "season_id", F.col("slug").alias("natural_key"))
@@ -319,7 +319,7 @@ def referee_pairings(w: Warehouse) -> DataFrame:
     video = (w.match_officials.where(F.col("video_referee").isNotNull())
              .select("natural_key", F.md5("video_referee").alias("video_referee_id")).distinct())
     overturned = (w.fact_reviews.where(F.col("outcome") == feed.OVERTURNED)
-                  .groupBy("match_id").agg(F.count_distinct("review_id").alias("n_over")))
+                  .groupBy("match_id").agg(F.count("*").alias("n_over")))
     return (matches.join(video, "natural_key").join(overturned, "match_id", "left")
             .groupBy("referee_id", "video_referee_id", "season_id")
             .agg(F.sum("n").alias("n_matches"), F.coalesce(F.sum("n_over"), F.lit(0)).cast("long").alias("n_overturned")))
@@ -401,18 +401,23 @@ def _goals(side: str, other: str) -> Column:
         OR {kind} = {feed.OWN_GOAL_KIND} AND {team} = {other}_source_id)))""")
 
 
-def referee_team_record(w: Warehouse) -> DataFrame:
-    """Per referee, season and team: played matches together, won, drawn and lost by the team.
+def played_matches(w: Warehouse, **figures: Column) -> DataFrame:
+    """Each played match's newest page, if it names season, referee and teams and has events, with `figures` of it.
 
-    Goals are counted within each page's own events before the newest page of
-    each match is chosen, so only a narrow row per page is shuffled.
+    The figures are worked out within each page before the newest is chosen,
+    so only a narrow row per page is shuffled.
     """
     pages = w.header_with_arrays.where(F.col("source_match_id").isNotNull()).select(
         "source_match_id", *PAGE_ORDER, "status", "season_code", "main_referee", "home_source_id", "away_source_id",
-        (F.size("events") > 0).alias("has_events"), _goals("home", "away").alias("home"), _goals("away", "home").alias("away"))
-    played = latest_per_key(pages, ["source_match_id"], PAGE_ORDER).where(
+        (F.size("events") > 0).alias("has_events"), *[c.alias(n) for n, c in figures.items()])
+    return latest_per_key(pages, ["source_match_id"], PAGE_ORDER).where(
         (F.col("status") == feed.PLAYED_STATUS) & F.col("has_events")).dropna(
         subset=["season_code", "main_referee", "home_source_id", "away_source_id"])
+
+
+def referee_team_record(w: Warehouse) -> DataFrame:
+    """Per referee, season and team: played matches together, won, drawn and lost by the team."""
+    played = played_matches(w, home=_goals("home", "away"), away=_goals("away", "home"))
     sides = [F.struct(surrogate_key(f"{a}_source_id").alias("team_id"), (F.col(a) - F.col(b)).alias("lead"))
              for a, b in (("home", "away"), ("away", "home"))]
     return (played.select(surrogate_key("main_referee").alias("referee_id"), surrogate_key("season_code").alias("season_id"),

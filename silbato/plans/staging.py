@@ -8,6 +8,8 @@ unnested from the same parse instead of re-reading the JSON.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from silbato import feed
@@ -22,15 +24,19 @@ HEADER_COLUMNS = [
 ]
 
 
+def page_content() -> Column:
+    """The page's own part of a landing's payload: match, events and data."""
+    return F.from_json("payload_json", MATCH_PAYLOAD_SCHEMA)["next_data"]["props"]["pageProps"]
+
+
 def parsed_pages(current: DataFrame) -> DataFrame:
     """Current pages with a payload, parsed: (source, natural_key, fetched_at, match, events, comments).
 
     `match` keeps the raw persons_role array; events and comments are the
     page's arrays (NULL when absent or JSON null).
     """
-    page = F.from_json("payload_json", MATCH_PAYLOAD_SCHEMA)["next_data"]["props"]["pageProps"]
     return (current.where(F.col("payload_json").isNotNull())
-            .select("source", "natural_key", "fetched_at", page.alias("p"))
+            .select("source", "natural_key", "fetched_at", page_content().alias("p"))
             .select("source", "natural_key", "fetched_at",
                     F.col("p.match").alias("match"), F.col("p.events").alias("events"),
                     F.col("p.data.comments").alias("comments")))
@@ -63,7 +69,7 @@ def match_header(pages: DataFrame) -> DataFrame:
     return header_from_pages(pages).select(*HEADER_COLUMNS)
 
 
-def _role_name(roles: Column, role_id: int) -> Column:
+def role_name(roles: Column, role_id: int) -> Column:
     """Greatest non-NULL person name among the role list's entries of one role (NULL if none)."""
     names = F.transform(
         F.filter(F.coalesce(roles, F.array()),
@@ -83,8 +89,8 @@ def with_officials(header: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("natural_key")
     roles = F.col("persons_role")
     return (header
-            .withColumn("main_referee", F.max(_role_name(roles, feed.MAIN_REFEREE_ROLE)).over(by_key))
-            .withColumn("video_referee", F.max(_role_name(roles, feed.VIDEO_REFEREE_ROLE)).over(by_key)))
+            .withColumn("main_referee", F.max(role_name(roles, feed.MAIN_REFEREE_ROLE)).over(by_key))
+            .withColumn("video_referee", F.max(role_name(roles, feed.VIDEO_REFEREE_ROLE)).over(by_key)))
 
 
 def match_officials(header: DataFrame) -> DataFrame:
@@ -96,8 +102,8 @@ def settled_officials(pages: DataFrame) -> DataFrame:
     """Each page's own officials beside those settled over all pages of its key, and whether the pages disagree."""
     by_key = Window.partitionBy("natural_key")
     own = pages.select("source", "natural_key",
-                       _role_name(F.col("persons_role"), feed.MAIN_REFEREE_ROLE).alias("page_main_referee"),
-                       _role_name(F.col("persons_role"), feed.VIDEO_REFEREE_ROLE).alias("page_video_referee"))
+                       role_name(F.col("persons_role"), feed.MAIN_REFEREE_ROLE).alias("page_main_referee"),
+                       role_name(F.col("persons_role"), feed.VIDEO_REFEREE_ROLE).alias("page_video_referee"))
 
     def disputed(name: str) -> Column:
         return F.coalesce(F.min(name).over(by_key) != F.max(name).over(by_key), F.lit(False))
@@ -146,6 +152,12 @@ COMMENT_FIELDS = [
 ]
 
 
+def typed_events(events: str, names: Collection[str]) -> Column:
+    """The chosen fields of an array of events, typed as in `match_events`; empty where there is none."""
+    fields = ", ".join(f for f in EVENT_FIELDS if f.rpartition(" AS ")[2] in names)
+    return F.expr(f"transform(coalesce({events}, array()), e -> struct({fields}))")
+
+
 def match_events(header: DataFrame) -> DataFrame:
     """One row per typed event of each header row, minutes recovered from the clock."""
     return header.selectExpr("natural_key", "explode(events) AS e").selectExpr("natural_key", *EVENT_FIELDS)

@@ -15,15 +15,26 @@ from silbato.sources.schemas import RESULTS_NEXT_DATA_SCHEMA
 DISCOVERY_COLUMNS = ["competition", "season", "week", "slug", "url", "status"]
 
 
+def good_results(pages: DataFrame) -> DataFrame:
+    """Fetches of results pages with status 200 and a main JSON blob."""
+    return (with_blobs(pages).where((F.col("http_status") == 200) & F.col("_blobs.next_data").isNotNull())
+            .select("source", "source_url", "fetched_at", "raw_html", F.col("_blobs.next_data").alias("next_data")))
+
+
+def listed_matches(pages: DataFrame) -> DataFrame:
+    """(source, fetched_at, slug, status) of every match on every good fetch of the results pages."""
+    listed = F.from_json("next_data", RESULTS_NEXT_DATA_SCHEMA)["props"]["pageProps"]["matches"]
+    return (good_results(pages).select("source", "fetched_at", F.explode(listed).alias("m"))
+            .select("source", "fetched_at", "m.slug", "m.status"))
+
+
 def latest_results(pages: DataFrame) -> DataFrame:
     """Per results-page URL, its latest good fetch (status 200 with a main JSON blob), parsed.
 
     Returns (source, competition, season, week, page) where season and week
     come from the URL (`/COMPETITION/resultados/2025-26/jornada-21`).
     """
-    good = (with_blobs(pages).where((F.col("http_status") == 200) & F.col("_blobs.next_data").isNotNull())
-            .select("source", "source_url", "fetched_at", "raw_html", F.col("_blobs.next_data").alias("next_data")))
-    latest = latest_per_key(good, ["source_url"], ["fetched_at", "raw_html"])
+    latest = latest_per_key(good_results(pages), ["source_url"], ["fetched_at", "raw_html"])
     url = F.col("source_url")
     return latest.select(
         "source",
