@@ -24,6 +24,7 @@ from silbato.sources.log import LandingLog, log_state
 from silbato.sources.tables import (MATCH_FETCHES, MATCH_MANIFEST, MATCH_SHEETS, PARTNER_MATCHES, RAW_MATCHES,
                                     RESULTS_PAGES)
 from silbato.streaming.refresh import RefreshStream
+from silbato.streaming.watch import fetch_health, match_watch, overdue_matches
 from silbato.workspace import new_run_dir, state_dir
 
 # Parameters of the scheduled runs and of the profile pages.
@@ -695,6 +696,18 @@ def stream_referee_ranking(spark, tables_dir):
     return stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
 
 
+def stream_fetch_health(spark, tables_dir):
+    """Hourly health of fetching, followed as responses stream in."""
+    watch = fetch_health(spark, state_dir(spark, "stream_fetch_health", tables_dir))
+    return watch.run(tables.table_path(tables_dir, MATCH_FETCHES)).drop("newest")
+
+
+def stream_overdue_matches(spark, tables_dir):
+    """Matches whose final page has not come in time, watched as responses stream in on top of the raw log."""
+    watch = match_watch(spark, _log(spark, tables_dir, "stream_overdue_matches").root, _raw(spark, tables_dir))
+    return overdue_matches(watch.run(tables.table_path(tables_dir, MATCH_FETCHES)))
+
+
 def _refreshed_builds(spark, d) -> Builds:
     """Builds of the refreshed log, begun with the stored pages of the log before; only landed keys are parsed."""
     log = _refreshed_log(spark, d)

@@ -5,8 +5,9 @@ source and the batch, and touches nothing else. The last-write-wins rule that re
 log does not depend on order, so batches of any size and order give the same
 result, and no watermark is used: a correction can be of any age.
 
-Exactly once: a batch replayed after a stop finds its segment in the log, and
-the stream checkpoint records which batches are done.
+Exactly once: a batch replayed after a stop finds its segment in the log. A
+source that begins anew lands all files again, which leaves the reduced log as
+it is for those that are unchanged.
 """
 
 from __future__ import annotations
@@ -16,21 +17,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silbato.sources.log import LandingLog, file_states
-from silbato.sources.schemas import FETCH_SCHEMA
-from silbato.workspace import complete_tables, new_version, path_status
+from silbato.sources.log import LandingLog
+from silbato.streaming.source import FetchStream
+from silbato.workspace import complete_tables, new_version
 
 
-def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of fetched responses from a folder of Parquet files, or from one Parquet file."""
-    reader = spark.readStream.schema(FETCH_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if path_status(spark, path) == "file":
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
-
-
-class RefreshStream:
+class RefreshStream(FetchStream):
     """A streamed log under `root` that begins with the table at `start`, and a report published from it.
 
     The report is published when a run ends and, with `every_batch`, after each micro-batch.
@@ -38,9 +30,9 @@ class RefreshStream:
 
     def __init__(self, spark: SparkSession, root: str, start: str, report: Callable[[LandingLog], DataFrame],
                  every_batch: bool = False):
-        self.spark, self.root, self.report, self.every_batch = spark, root, report, every_batch
+        super().__init__(spark, root)
+        self.report, self.every_batch = report, every_batch
         self.log = LandingLog(spark, os.path.join(root, "log"), start)
-        self.source = "source_000000"
 
     def publish(self) -> DataFrame:
         """The report over the log as it is now, written unless an earlier call did so."""
@@ -49,37 +41,12 @@ class RefreshStream:
             self.report(self.log).write.parquet(os.path.join(folder, new_version(), name))
         return self.spark.read.parquet(complete_tables(self.spark, folder)[name])
 
-    def land_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch handler."""
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.log.append(f"{self.source}_batch_{batch_id:012d}", batch)
         if self.every_batch:
             self.publish()
 
-    def _choose_source(self, fetches_path: str) -> None:
-        """Go on with the last run's source, or begin a new one if a file that it knew has been replaced.
-
-        Spark's file source knows files by their path alone and would pass over
-        the new content. A new source lands all files again, which leaves the
-        reduced log as it is for those that are unchanged.
-        """
-        folder = os.path.join(self.root, "sources")
-        files = file_states(self.spark, fetches_path)
-        if known := complete_tables(self.spark, folder):
-            self.source = max(known)
-            before = self.spark.read.parquet(known[self.source])
-            then = before.withColumnsRenamed({"length": "old_length", "modificationTime": "old_time"})
-            if files.join(then, "path").where("length != old_length or modificationTime != old_time").isEmpty():
-                files = files.unionByName(before.join(files, "path", "left_anti"))  # removed files may come back changed
-            else:
-                self.source = f"source_{len(known):06d}"
-        files.write.parquet(os.path.join(folder, new_version(), self.source))
-
     def run(self, fetches_path: str, files_per_batch: int = 1) -> DataFrame:
-        """Process every response available now, then stop; returns the report over all of them."""
-        self._choose_source(fetches_path)
-        query = (read_fetch_stream(self.spark, fetches_path, files_per_batch).writeStream
-                 .foreachBatch(self.land_batch)
-                 .option("checkpointLocation", os.path.join(self.root, "checkpoint", self.source))
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        """Land every response available now, then stop; returns the report over all of them."""
+        self.process(fetches_path, files_per_batch)
         return self.publish()

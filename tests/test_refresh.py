@@ -51,7 +51,7 @@ def test_stream_in_many_batches_with_a_restart_equals_batch_refresh(spark, sf001
     first = stream()
     first.run(folder)
     n_landed = first.log.landed().count()
-    first.land_batch(fetches, 0)  # a replayed batch is in the log already
+    first.handle(fetches, 0)  # a replayed batch is in the log already
     assert first.log.landed().count() == n_landed
     arrive(1)
     assert rows_of_spark(stream().run(folder)) == rows_of_spark(_batch_refresh(spark, sf001))
