@@ -18,6 +18,7 @@ from silbato.functions.text import utc_date
 from silbato.operators.checks import union_all
 from silbato.plans import analysis, history, incremental, profiles, quality, raw as raw_plans, reports, serving, staging
 from silbato.plans.builds import Builds
+from silbato.plans.seasons import SeasonTables
 from silbato.plans.warehouse import STAGING, TABLES, Warehouse
 from silbato.sources import discovery, export, landing, manifest, tables
 from silbato.sources.log import LandingLog, log_state
@@ -718,16 +719,33 @@ def _refreshed_builds(spark, d) -> Builds:
     return builds
 
 
+def _season_tables(spark, d) -> SeasonTables:
+    """The folder's tables by season, brought up to the refreshed log; only seasons that landings touched are derived anew."""
+    log = _refreshed_log(spark, d)
+    seasons = SeasonTables(spark, os.path.join(state_dir(spark, "seasons", d), os.path.basename(log.root)))
+    if not seasons.latest:
+        seasons.replace(_warehouse(spark, d).parsed_pages)
+    new = [path for path in log.segments if os.path.basename(path) not in seasons.included]
+    if new:
+        pages = _refreshed_builds(spark, d).current().parsed_pages
+        seasons.replace(pages, seasons.affected(pages, tables.read_raw(spark, *new)), [os.path.basename(path) for path in new])
+    return seasons
+
+
 def incremental_rebuild(spark, tables_dir):
-    """Store the warehouse of the refreshed log, parsing only the pages of keys that were landed again.
+    """Bring the stored warehouse up to the refreshed log, replacing only the seasons that the new landings touch.
 
-    Returns (table_name, n_rows) for every dimension, fact and report of the
-    new build, plus the number of keys whose page was parsed again.
+    Only pages of keys that were landed again are parsed. Returns (table_name,
+    n_rows) for every dimension, fact and report, plus the number of keys
+    whose page was parsed again and of seasons replaced by the last run.
     """
-    w = _refreshed_builds(spark, tables_dir).complete()
+    seasons = _season_tables(spark, tables_dir)
+    w = seasons.warehouse()
     frames = {name: w.table(name) for name in TABLES}
     for report in (reports.referee_ranking, reports.team_breakdown, reports.review_breakdown):
         frames[report.__name__] = report(w)
     frames["pages_parsed_again"] = _refreshed_log(spark, tables_dir).landed().select(*raw_plans.RAW_KEY).distinct()
+    replaced = [(s,) for s, version in seasons.versions.items() if version == seasons.latest]
+    frames["seasons_replaced"] = spark.createDataFrame(replaced, "season string")
     return union_all(df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
                      for n, df in frames.items())

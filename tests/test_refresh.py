@@ -66,7 +66,7 @@ def test_streamed_ranking_equals_ranking_over_refreshed_snapshot(spark, sf001):
 
 def test_incremental_rebuild_equals_full_rebuild(spark, sf001):
     counts = {r.table_name: r.n_rows for r in jobs.incremental_rebuild(spark, sf001).collect()}
-    built = jobs._refreshed_builds(spark, sf001).current()
+    built = jobs._season_tables(spark, sf001).warehouse()
     full = Warehouse.from_snapshot(_batch_refresh(spark, sf001))
     for name in TABLES:
         expected = rows_of_spark(full.table(name))
