@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator
 from html import unescape
 from zlib import crc32
@@ -30,17 +31,31 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd lab
                    "sub sup time tt u var".split())
 ASIDE = frozenset("head nav header footer aside form button select menu dialog iframe".split())
 """Elements that never hold a page's main text; header and footer may do so inside an article."""
-ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer "
-                        "header menu nav navbar navigation newsletter notice popup promo related share sidebar social "
-                        "sponsor sponsored".split())
+STRANGE_NAMES = frozenset("ad ads advert advertisement breadcrumb breadcrumbs comment comments cookie cookies nav navbar "
+                          "navigation newsletter popup share social sponsor sponsored".split())
 """Words in an element's class or id that say the same, unless it is part of the layout around the articles."""
+ASIDE_NAMES = STRANGE_NAMES | frozenset("banner footer header menu notice promo related sidebar".split())
+"""Those and words that say so only outside an article, which may have a header or a section on related work."""
 TEXT = "#"
+SKIPPED = "!"      # label of inline markup that is set aside
+MAX_DEPTH = 200    # deeper elements count as part of the one at that depth, as in browsers
+GROUP = 4          # an element that comes again after fewer others than this is part of a repeated group
+SAME_PAGES = 3     # a text that so many different pages of a host have in one place is part of the template
+HOSTS_HELD = 2000
 
 
 def parse(html: str) -> list:
     """The page as nested [label, children]; texts are strings, elements without end tags are closed."""
     root: list = ["", []]
-    stack = [root]
+    stack, tags = [root], [""]
+    opened: Counter[str] = Counter()
+    flat: Counter[str] = Counter()  # open elements beyond the greatest depth
+
+    def close(depth: int) -> None:
+        opened.subtract(tags[depth:])
+        del stack[depth:], tags[depth:]
+        flat.clear()
+
     for token in _TOKEN.finditer(html):
         _, slash, tag, rest, text = token.groups()
         if text is not None:
@@ -48,40 +63,54 @@ def parse(html: str) -> list:
         elif tag is not None:
             tag = tag.lower()
             if slash:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0].partition(".")[0] == tag), 0)
-                if depth:
-                    del stack[depth:]
+                if flat[tag] > 0:
+                    flat[tag] -= 1
+                elif opened[tag] > 0:
+                    close(next(i for i in range(len(tags) - 1, 0, -1) if tags[i] == tag))
                 continue
             if tag not in INLINE and tag not in VOID:  # a new block ends an open paragraph, an item the one before
                 closes = ("p", tag) if tag in ("li", "tr", "td", "th", "dt", "dd", "option") else ("p",)
-                for i in range(len(stack) - 1, 0, -1):
-                    name = stack[i][0].partition(".")[0]
-                    if name in closes:
-                        del stack[i:]
+                for i in range(len(tags) - 1, 0, -1):
+                    if tags[i] in closes:
+                        close(i)
                         break
-                    if name not in INLINE:
+                    if tags[i] not in INLINE:
                         break
-            names = "" if tag in INLINE else " ".join(next(filter(None, m), "") for m in _NAMES.findall(rest))
-            node = [f"{tag}.{names.lower()}" if names else tag, []]
+            names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(rest)).lower()
+            if tag in INLINE:
+                node = [tag if STRANGE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) else SKIPPED, []]
+            else:
+                node = [f"{tag}.{names}" if names else tag, []]
             stack[-1][1].append(node)
-            if tag not in VOID and not rest.endswith("/"):
+            if tag in VOID or rest.endswith("/"):
+                continue
+            if len(stack) > MAX_DEPTH:
+                flat[tag] += 1
+            else:
                 stack.append(node)
+                tags.append(tag)
+                opened[tag] += 1
     return root
 
 
 def _fold(nodes: list[dict]) -> list[dict]:
-    """Neighbours of one label become a repeated group."""
+    """Elements of one label that come again at once, or after a few others, become a repeated group."""
     out: list[dict] = []
     for node in nodes:
-        if out and out[-1]["label"] == node["label"]:
-            out[-1] = merge(out[-1], node) | {"repeated": True}
-        else:
+        before = next((i for i in range(len(out) - 1, max(len(out) - 1 - GROUP, -1), -1) if out[i]["label"] == node["label"]), None)
+        if before is None:
             out.append(node)
+        else:
+            out[before] = merge(out[before], node)
+            out[before:] = [n | {"repeated": True} for n in out[before:]]
     return out
 
 
-def wrapper(page: list, linked: bool = False) -> dict:
-    """The wrapper of a single page: inline markup is dropped, texts are slots with their size and checksum."""
+def wrapper(page: list, linked: bool = False, mark: int = 0) -> dict:
+    """The wrapper of a single page: inline markup is dropped, texts are slots with their size and checksum.
+
+    `mark` tells different pages apart.
+    """
     slots: list[dict] = []
 
     def add(children: list, linked: bool) -> None:
@@ -89,20 +118,25 @@ def wrapper(page: list, linked: bool = False) -> dict:
             if isinstance(child, str):
                 if text := " ".join(child.split()):
                     slots.append({"label": TEXT, "inner": [], "chars": 0 if linked else len(text),
-                                  "sum": crc32(text.encode("utf-8", "replace")), "varies": False})
+                                  "sum": _checksum(text), "varies": False, "pages": [mark]})
             elif child[0] in INLINE:
                 add(child[1], linked or child[0] == "a")
-            elif child[0] not in VOID:
-                slots.append(wrapper(child, linked))
+            elif child[0] not in VOID and child[0] != SKIPPED:
+                slots.append(wrapper(child, linked, mark))
 
     add(page[1], linked)
     return {"label": page[0], "inner": _fold(slots)}
 
 
+def _checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
+
+
 def merge(a: dict, b: dict) -> dict:
     """Align two wrappers of one label; what only one of them has becomes optional."""
     if a["label"] == TEXT:
-        return a | {"chars": a["chars"] + b["chars"], "varies": a["varies"] or b["varies"] or a["sum"] != b["sum"]}
+        return a | {"chars": a["chars"] + b["chars"], "varies": a["varies"] or b["varies"] or a["sum"] != b["sum"],
+                    "pages": sorted({*a["pages"], *b["pages"]})[:SAME_PAGES]}
     x, y = a["inner"], b["inner"]
     if [n["label"] for n in x] == [n["label"] for n in y]:
         inner = [merge(m, n) for m, n in zip(x, y)]
@@ -131,7 +165,7 @@ def merge(a: dict, b: dict) -> dict:
 def is_aside(label: str, in_article: bool) -> bool:
     tag, _, names = label.partition(".")
     return (tag in ASIDE and not (in_article and tag in ("header", "footer"))
-            or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main"))
+            or not (STRANGE_NAMES if in_article else ASIDE_NAMES).isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main"))
 
 
 def is_article(label: str) -> bool:
@@ -201,6 +235,25 @@ def article_paths(learnt: dict, layout: Collection[str] = ()) -> list[list[str]]
     return [path]
 
 
+def template_texts(learnt: dict) -> list[int]:
+    """Checksums of the texts that different pages of the host share in one place.
+
+    None if they make up more than a fifth of all text: then the pages are
+    much alike, and what they share may well be their article.
+    """
+    shared, sizes = set(), [0, 0]
+    nodes = [learnt]
+    while nodes:
+        node = nodes.pop()
+        nodes += node["inner"]
+        if node["label"] == TEXT:
+            same = not node["varies"] and len(node["pages"]) == SAME_PAGES
+            sizes[same] += node["chars"]
+            if same:
+                shared.add(node["sum"])
+    return sorted(shared) if 4 * sizes[True] <= sizes[False] else []
+
+
 def _elements(node: list, paths: list[list[str]]) -> Iterator[list]:
     """The elements at any of the paths, in the page's order."""
     if [] in paths:
@@ -214,14 +267,15 @@ def _elements(node: list, paths: list[list[str]]) -> Iterator[list]:
                 yield from _elements(child, inner)
 
 
-def article_text(page: list, paths: list[list[str]], layout: Collection[str] = ()) -> str:
-    """Text of the elements at `paths`, one line for each block, without what is set aside."""
+def article_text(page: list, paths: list[list[str]], layout: Collection[str] = (), template: Collection[int] = ()) -> str:
+    """Text of the elements at `paths`, one line for each block, without what is set aside or part of the template."""
     level = list(_elements(page, paths)) or [page]  # a page without this part of the template: all it has
     lines, open_text = [], []
 
     def end_block() -> None:
         if text := " ".join(unescape("".join(open_text)).split()):
-            lines.append(text)
+            if not template or any(_checksum(" ".join(t.split())) not in template for t in open_text if t.strip()):
+                lines.append(text)
         open_text.clear()
 
     def walk(node: list, inside: bool) -> None:
@@ -231,6 +285,8 @@ def article_text(page: list, paths: list[list[str]], layout: Collection[str] = (
                 open_text.append(child)
             elif child[0] in INLINE:
                 walk(child, inside)
+            elif child[0] == SKIPPED:
+                continue
             elif child[0] in layout or not is_aside(child[0], inside):
                 end_block()
                 walk(child, inside)
@@ -245,14 +301,22 @@ def article_text(page: list, paths: list[list[str]], layout: Collection[str] = (
 
 
 def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align a task's pages host by host: one wrapper for each host."""
+    """Align a task's pages host by host: a wrapper for each host, or several where a task has very many hosts."""
     learnt: dict[str, dict] = {}
+
+    def found() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(learnt), pa.string()),
+                                           pa.array([json.dumps(w) for w in learnt.values()], pa.string())], ["host", "wrapper"])
+
     for batch in batches:
         for host, html in zip(batch.column(0), batch.column(1)):
-            new, host = wrapper(parse(html.as_py() or "")), host.as_py()
+            html, host = html.as_py() or "", host.as_py()
+            new = wrapper(parse(html), mark=_checksum(html))
             learnt[host] = merge(learnt[host], new) if host in learnt else new
-    yield pa.RecordBatch.from_arrays([pa.array(list(learnt), pa.string()), pa.array([json.dumps(w) for w in learnt.values()], pa.string())],
-                                     ["host", "wrapper"])
+        if len(learnt) > HOSTS_HELD:
+            yield found()
+            learnt.clear()
+    yield found()
 
 
 def _join_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
@@ -261,40 +325,41 @@ def _join_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
         whole = merge(whole, json.loads(one)) if whole else json.loads(one)
     layout = unset_asides(whole)
     return pd.DataFrame({"host": rows.host.iloc[:1], "wrapper": json.dumps(whole), "paths": [article_paths(whole, layout)],
-                         "layout": [layout]})
+                         "layout": [layout], "template": [template_texts(whole)]})
 
 
 def learn_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """Columns host, wrapper (as JSON), paths, where its articles are, and layout, the labels never set aside.
+    """Columns host, wrapper (as JSON), paths, layout and template, from all pages of each host.
 
-    They come from all pages of each host.
+    `paths` lead to its articles, `layout` has the labels never set aside, and
+    `template` the checksums of texts that its pages share.
     """
     hosts = pages.select(host_of(url).alias("host"), F.col(html).alias("html"))
     return (hosts.mapInArrow(_learn, "host string, wrapper string").groupBy("host")
-            .applyInPandas(_join_wrappers, "host string, wrapper string, paths array<array<string>>, layout array<string>"))
+            .applyInPandas(_join_wrappers, "host string, wrapper string, paths array<array<string>>, layout array<string>, template array<long>"))
 
 
 def host_of(url: str):
     return F.lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
 
 
-def _texts(html: pd.Series, paths: pd.Series, layout: pd.Series) -> pd.Series:
+def _texts(html: pd.Series, paths: pd.Series, layout: pd.Series, template: pd.Series) -> pd.Series:
     return pd.Series([article_text(parse(h or ""), [list(path) for path in p] if p is not None else [[]],
-                                   set(own) if own is not None else ())
-                      for h, p, own in zip(html, paths, layout)], dtype=object)
+                                   *(set(own) if own is not None else () for own in (l, t)))
+                      for h, p, l, t in zip(html, paths, layout, template)], dtype=object)
 
 
 def extract_articles(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
     """Each row of `pages` in a struct `page`, with the main text of its html.
 
-    A null or empty html has an empty text. Pages without a host form a group of
+    Repeated rows each have their text, and no pages give no rows. A null or empty html has an empty text. Pages without a host form a group of
     their own. A page that lacks the template's article part gives all its text
     that isn't set aside. Texts stay whole.
     """
     # Written first, so that Spark knows its size: a small table is broadcast and the pages stay where they are.
-    paths = stored(learn_wrappers(pages, url=url, html=html).select("host", "paths", "layout"), "wrappers")
+    paths = stored(learn_wrappers(pages, url=url, html=html).drop("wrapper"), "wrappers")
     return (pages.select(F.struct("*").alias("page"), host_of(url).alias("host")).join(paths, "host", "left")
-            .select("page", F.pandas_udf(_texts, "string")(F.col(f"page.`{html}`"), "paths", "layout").alias("text")))
+            .select("page", F.pandas_udf(_texts, "string")(F.col(f"page.`{html}`"), "paths", "layout", "template").alias("text")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

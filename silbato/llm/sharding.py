@@ -9,6 +9,8 @@ out by its numbers, and each shard permutes what it received.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -17,6 +19,38 @@ from silbato.llm.columns import stored, table
 SHARDS = 40
 ROWS_PER_BLOCK = 100_000
 ROW_OVERHEAD = 16
+NUMPY_LIMIT = 10**9
+
+
+def _log_factorial_ratio(a: int, d: int) -> float:
+    """Logarithm of (a + d)! / a!, without the loss of digits that large factorials would bring."""
+    if min(a, a + d) < 1000:
+        return math.lgamma(a + d + 1) - math.lgamma(a + 1)
+    return (a + 0.5) * math.log1p(d / a) + d * math.log(a + d) - d + (1 / (a + d) - 1 / a) / 12
+
+
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of `draws` rows out of good + bad are good ones, for numbers of any size.
+
+    Beyond the numbers that numpy takes, by the ratio of uniforms: points of a
+    rectangle are drawn until one lies under the distribution's curve.
+    """
+    if max(good, bad, draws) < NUMPY_LIMIT:
+        return int(rng.hypergeometric(good, bad, draws))
+    total, least, most = good + bad, max(0, draws - bad), min(draws, good)
+    mean = draws * (good / total)
+    spread = math.sqrt(mean * (bad / total) * ((total - draws) / max(total - 1, 1)) + 0.5)
+    top = min(max((draws + 1) * (good + 1) // (total + 2), least), most)  # the likeliest number
+    width = math.sqrt(8 / math.e) * spread + 3 - 2 * math.sqrt(3 / math.e)
+    while True:
+        u, v = 1 - rng.random(), rng.random()
+        x = math.floor(mean + 0.5 + width * (v - 0.5) / u)
+        if least <= x <= most:
+            d = x - top
+            odds = (_log_factorial_ratio(top, d) + _log_factorial_ratio(good - top, -d) + _log_factorial_ratio(draws - top, -d)
+                    + _log_factorial_ratio(bad - draws + top, d))
+            if 2 * math.log(u) <= -odds:
+                return x
 
 
 def draw_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
@@ -29,7 +63,7 @@ def draw_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray
         left = rows
         after = room.sum() - np.cumsum(room)
         for s in range(shards):  # the shards' numbers one after the other, each given those before
-            matrix[i, s] = rng.hypergeometric(room[s], after[s], left) if left and room[s] else 0
+            matrix[i, s] = hypergeometric(rng, int(room[s]), int(after[s]), int(left)) if left and room[s] else 0
             left -= matrix[i, s]
         room -= matrix[i]
     return matrix

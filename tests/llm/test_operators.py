@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
+import math
 import random
 import re
 import zlib
@@ -251,12 +253,12 @@ def test_main_text_of_made_up_pages(spark):
 
 
 def texts_of_host(bodies: list[str]) -> list[str]:
-    pages = [html_text.parse(f"<html><head><title>T</title></head><body>{body}</body></html>") for body in bodies]
-    learnt = html_text.wrapper(pages[0])
-    for page in pages[1:]:
-        learnt = html_text.merge(learnt, html_text.wrapper(page))
-    layout = html_text.unset_asides(learnt)
-    return [html_text.article_text(page, html_text.article_paths(learnt, layout), layout) for page in pages]
+    sources = [f"<html><head><title>T</title></head><body>{body}</body></html>" for body in bodies]
+    pages = [html_text.parse(html) for html in sources]
+    learnt = [html_text.wrapper(page, mark=zlib.crc32(html.encode())) for page, html in zip(pages, sources)]
+    whole = functools.reduce(html_text.merge, learnt)
+    layout = html_text.unset_asides(whole)
+    return [html_text.article_text(page, html_text.article_paths(whole, layout), layout, html_text.template_texts(whole)) for page in pages]
 
 
 @pytest.mark.parametrize("names", ["page has-sidebar", "content no-comments", "layout sidebar-right"])
@@ -323,3 +325,38 @@ def test_license_texts_and_usual_headers_are_told_apart(spark):
     rows = licenses.own_licenses(spark.createDataFrame([(k, v[0]) for k, v in files.items()], "path string, text string")).collect()
     found = {r.path: r.license for r in rows}
     assert {k: found.get(k) for k in files} == {k: v[1] for k, v in files.items()}
+
+
+def test_draws_of_any_size_follow_the_distribution(monkeypatch):
+    rng, small = np.random.default_rng(5), (40, 70, 30)
+    matrix = sharding.draw_matrix([10**12 - 7, 3, 0, 2 * 10**11], 40, 1)
+    assert matrix.sum(axis=1).tolist() == [10**12 - 7, 3, 0, 2 * 10**11] and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
+    monkeypatch.setattr(sharding, "NUMPY_LIMIT", 0)  # the way for large numbers
+    found = np.bincount([sharding.hypergeometric(rng, *small) for _ in range(40_000)], minlength=31) / 40_000
+    exact = [math.comb(40, k) * math.comb(70, 30 - k) / math.comb(110, 30) for k in range(31)]
+    assert np.abs(found - exact).max() < 0.01
+    assert {sharding.hypergeometric(rng, 3, 0, 2), sharding.hypergeometric(rng, 0, 5, 2) + 2} == {2}
+    large = np.array([sharding.hypergeometric(rng, 3 * 10**11, 7 * 10**11, 10**10) for _ in range(4000)], float)
+    deviation = math.sqrt(10**10 * 0.3 * 0.7 * 0.99)
+    assert abs(large.mean() - 3 * 10**9) < 0.1 * deviation and large.std() == pytest.approx(deviation, rel=0.06)
+
+
+def test_deeply_nested_and_unclosed_pages_give_their_text():
+    for n in (700, 100_000):
+        assert texts_of_host(["<div>" * n + "<p>deep</p>" + "</div>" * n + "<p>last</p>", "<b><div>" * n + "open"]) == ["deep\nlast", "open"]
+
+
+def test_the_template_decides_what_is_article_text():
+    own = [(f"Title {i}", prose(60, i), prose(20, i + 90)) for i in range(5)]  # made-up pages
+    body = ("<article><header class='entry-header'><h1>{}</h1></header><p>{} <span class='advert'>Buy now!</span></p>"
+            "<div class='box'>Subscribe to our letter</div><section id='related-work'>{}</section></article>")
+    assert texts_of_host([body.format(*parts) for parts in own]) == ["\n".join(parts) for parts in own]
+    alone = html_text.article_text(html_text.parse(body.format(*own[0])), [[]])  # nothing aligned, so nothing known of the template
+    assert alone == "\n".join([*own[0][:2], "Subscribe to our letter", own[0][2]])
+    copies = [body.format(*own[0])] * 4
+    assert texts_of_host(copies) == [alone] * 4  # equal pages prove nothing
+
+
+def test_alternating_elements_become_one_repeated_group():
+    page = html_text.wrapper(html_text.parse("<div>" + "<h2>a</h2><p>b</p>" * 2000 + "</div>"))
+    assert [(n["label"], n["repeated"]) for n in page["inner"][0]["inner"]] == [("h2", True), ("p", True)]
