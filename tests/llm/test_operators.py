@@ -175,7 +175,7 @@ def test_contaminated_words_equal_brute_force(spark):
                     hit |= set(range(b, b + n))
                     named |= {name} - {None}
         expected.append((i, len(own), len(hit), sorted(named)))
-    for block_bytes in (1 << 20, 40):  # in one block, and in several
+    for block_bytes in (1 << 20, 40):  # sent to the executors, and joined
         found = decontamination.mark_contamination(docs, bench, block_bytes=block_bytes)
         rows = found.select("doc.doc_id", "found.n_words", "found.n_hit", "found.items").orderBy("doc_id").collect()
         assert [tuple(r) for r in rows] == expected
@@ -183,6 +183,19 @@ def test_contaminated_words_equal_brute_force(spark):
     assert cut == "A ! here"
 
 
+def test_benchmarks_of_any_size_give_the_same_marks(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(12)]  # few, so that windows repeat, touch and overlap
+    passage = lambda n: " ".join(rng.choices(words, k=n))
+    items = [(rng.randrange(25), passage(rng.choice([1, 2, 3, 14, 20]))) for _ in range(40)] + [(1, None), (None, "w1 w2 w3 w4")]
+    texts = [". ".join(rng.choice([passage(9), rng.choice(items)[1] or "", "é"]) for _ in range(8)) for _ in range(60)] + [None, "", "w1"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*texts, texts[0]])], "doc_id int, text string, digest string")
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    sent, joined = ({r.doc.doc_id: r.found for r in decontamination.mark_contamination(docs, bench, block_bytes=n).collect()} for n in (1 << 20, 1))
+    assert sent == joined and len(sent) == 64 and any(len(f["items"]) > 3 for f in sent.values())
+    assert all(len(set(f["items"])) == len(f["items"]) for f in sent.values())
+
+
 def edited(text: str, share: float, seed: int) -> str:
     rng = random.Random(seed)
     return " ".join("changed" if rng.random() < share else w for w in text.split())
