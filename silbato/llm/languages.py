@@ -170,13 +170,17 @@ def _viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def fit_language_model(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id",
                        documents: int = 1000) -> LanguageModel:
-    """Learn from at most so many documents of each language, those whose key has the lowest hash.
+    """Learn from at most so many documents of each language, chosen by a hash of their key.
 
     Rows with a null text or language teach nothing. Without any, the model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(17), "key"), "key")
-    chosen = (docs.select(F.col(lang).cast("string").alias("lang"), F.col(key).alias("key"), F.col(text).alias("text"))
-              .where("lang is not null and text is not null")
+    known = (docs.select(F.col(lang).cast("string").alias("lang"), F.col(key).alias("key"), F.col(text).alias("text"))
+             .where("lang is not null and text is not null").withColumn("lot", F.xxhash64(F.lit(17), "key")))
+    # Twice as many by a share of the hashes, so that a language with most of the documents isn't sorted as a whole.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    near = F.pmod("lot", F.lit(1 << 31)) / (1 << 31) * F.col("n") <= 2 * documents
+    order = Window.partitionBy("lang").orderBy("lot", "key")
+    chosen = (known.join(F.broadcast(sizes), "lang").where(near)  # a row for each language
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents))
     counts = (chosen.select("lang", F.col("text").cast("binary")).mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())

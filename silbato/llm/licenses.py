@@ -42,7 +42,7 @@ NAMES = {
 """Each licence's name, and groups of words of which a header must hold one each: others may differ by that word alone."""
 
 CUE = r"(?i)licen[cs]|copying|public domain|\bcc0|\bcc by|redistribut|permission"
-LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying"
+LICENSE_FILE = r"(?i)^((un)?licen[cs]es?|copying)(-[a-z0-9+]+)*(-[0-9][0-9.]*)?(\.(md|txt|rst|html?|lesser|lib))?$"
 MIN_COSINE = 0.55
 MIN_FULL_COSINE = 0.9  # long English texts are alike by their common words
 

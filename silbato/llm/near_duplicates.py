@@ -236,14 +236,12 @@ def drop_near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc
                          similarity: float = SIMILARITY) -> DataFrame:
     """The documents without all but the first of each class of near-duplicates."""
     classes = near_duplicate_classes(docs, text=text, key=key, similarity=similarity)
-    first = stored(classes.where("is_first").groupBy(F.col(key).alias("first_key"), F.col("node").alias("first_node"))
-                   .agg(F.count("*").alias("rows")), "firsts")
-    kept = docs.join(first, docs[key].eqNullSafe(F.col("first_key"))
-                     & F.unhex(F.md5(docs[text])).eqNullSafe(F.col("first_node")))
-    if not first.where("rows > 1 and first_node is not null").isEmpty():
-        kept = (kept.where("first_node is null").unionByName(
-            kept.where("first_node is not null").dropDuplicates(["first_key", "first_node"])))
-    return kept.select(*[docs[c] for c in docs.columns])
+    first = stored(classes.where("is_first").groupBy(F.col(key).alias("key"), "node").agg(F.count("*").alias("rows")), "firsts")
+    doc = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own_key"), F.unhex(F.md5(text)).alias("own_node"))
+    kept = doc.join(first, F.col("own_key").eqNullSafe(F.col("key")) & F.col("own_node").eqNullSafe(F.col("node")))
+    if not first.where("rows > 1 and node is not null").isEmpty():
+        kept = kept.where("node is null").unionByName(kept.where("node is not null").dropDuplicates(["key", "node"]))
+    return kept.select("doc.*")
 
 
 def _blocks_apart(members: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:

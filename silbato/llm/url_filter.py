@@ -35,10 +35,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def _grams(host: Column, path: Column) -> Column:
     """Character n-grams of host and path, told apart by a prefix; each end is marked."""
-    def of(text: Column, n: int, prefix: str) -> Column:
-        last = F.length(text) - n + 1
-        starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.concat(F.lit(prefix), text.substr(i, F.lit(n))))
+    def of(text: Column, n: int, prefix: str) -> Column:  # a look-ahead finds overlapping ones in one pass
+        return F.transform(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)), lambda g: F.concat(F.lit(prefix), g))
 
     ends = {"h": F.concat(F.lit("^"), host, F.lit("$")), "p": F.concat(F.lit("^"), path, F.lit("$"))}
     return F.array_distinct(F.concat(*[of(text, n, prefix) for prefix, text in ends.items() for n in GRAM_SIZES]))

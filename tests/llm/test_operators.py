@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -156,6 +157,19 @@ def test_quality_scores_and_rules_on_held_out_documents(spark, data_root):
     assert kept.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.95
 
 
+def test_quality_model_knows_words_and_estimates_its_prior(spark):
+    rng = random.Random(9)
+    good, spam = VOCABULARY[:300], VOCABULARY[300:]  # made-up texts that differ by their words alone
+    text = lambda words: " ".join(rng.choices(words, k=rng.randint(40, 80)))
+    rows = [(i, text(spam if i % 10 < 3 else good), int(i % 10 >= 3)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    trusted = docs.where("good = 1 and doc_id % 4 = 0").select("doc_id", F.lit(1).alias("quality"))  # no text is known as bad
+    model = pu_quality.fit_quality_model(docs, trusted)
+    assert model.prior == pytest.approx(0.7, abs=0.08)
+    found = docs.where(pu_quality.held_out(F.col("doc_id"))).select("good", (pu_quality.quality_score("text", model) >= 0.5).cast("int").alias("p"))
+    assert found.agg(F.avg((F.col("good") == F.col("p")).cast("int"))).first()[0] > 0.97
+
+
 def test_contaminated_words_equal_brute_force(spark):
     words = [f"W{i}" for i in range(60)]
     items = [("a", " ".join(words[:20])), ("b", "short one"), ("c", " ".join(words[5:18])), (None, "lost item")]
@@ -216,7 +230,9 @@ def test_near_copies_are_one_class_and_other_texts_stay_apart(spark):
         if alike < 0.2:
             assert found[a] != found[b], (a, b, alike)
     assert found[302] != found[303] and found[304] == found[305] == 304
-    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows + rows[:3], "doc_id long, text string")).collect()
+    named = spark.createDataFrame(rows + rows[:3], "doc_id long, text string").withColumns(
+        {name: F.lit(1) for name in ("key", "node", "first_key", "first_node", "rows")})
+    kept = near_duplicates.drop_near_duplicates(named).collect()
     assert sorted(r.doc_id for r in kept) == sorted(set(found.values()))
 
 
@@ -252,6 +268,14 @@ def test_url_rules_and_learnt_verdicts(spark):
     assert [r.verdict for r in url_filter.filter_urls(new, labelled).orderBy("host", "path").collect()] == ["block", "allow"]
 
 
+def test_url_of_a_million_characters(spark):
+    urls = spark.createDataFrame([("http://q.org/" + "garden/" * 150_000,), ("http://q.org/casino",)], "url string")
+    labelled = spark.createDataFrame([("a.org", "/garden", "allow"), ("b.org", "/casino", "block")] * 9, "host string, path string, verdict string")
+    start = time.time()
+    assert [r.verdict for r in url_filter.filter_urls(urls, labelled).orderBy("path").collect()] == ["block", "allow"]
+    assert time.time() - start < 60  # work that grows with the square of the length would take hours
+
+
 def test_main_text_of_made_up_pages(spark):
     page = ("<html><head><title>T</title><script>'</p>'</script></head><body><div class='site-nav'><a href=x>Home</a></div>"
             "<div id=content><h2>Title {0}</h2><p>First &amp; <b>bo</b>ld {0}\n text<p>Second&nbsp;{0}<form>Send</form>"
@@ -317,10 +341,14 @@ def test_ids_equal_those_of_the_tokenizers_library():
 def test_licences_come_from_headers_or_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
              ("a/x.py", "code"), ("a/b/c/y.py", None), ("a/b/z.py", "text\n# Licensed under CC BY-NC 4.0.\nmore"), ("top.py", ""),
+             ("g/license_manager.py", "Licensed under the Apache License, Version 2.0."), ("g/license-check.py", "Released under the MIT License."),
+             ("g/h.py", "code"), ("i/LICENSE-APACHE-2.0.md", "Licensed under the Apache License, Version 2.0."), ("i/j.py", "code"),
              ("d/e.py", "A driving licence is needed to drive this old car through town."), (None, "text")]
     found = {r.path: (r.license, r.found_by) for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {"a/LICENSE": ("MIT", "header"), "a/b/COPYING": ("Apache-2.0", "header"), "a/x.py": ("MIT", "directory"),
                      "a/b/c/y.py": ("Apache-2.0", "directory"), "a/b/z.py": ("CC-BY-NC-4.0", "header"), "top.py": (None, None),
+                     "g/license_manager.py": ("Apache-2.0", "header"), "g/license-check.py": ("MIT", "header"), "g/h.py": (None, None),
+                     "i/LICENSE-APACHE-2.0.md": ("Apache-2.0", "header"), "i/j.py": ("Apache-2.0", "directory"),
                      "d/e.py": (None, None), None: (None, None)}
 
 
