@@ -26,7 +26,7 @@ from silbato.sources.tables import (MATCH_FETCHES, MATCH_MANIFEST, MATCH_SHEETS,
                                     RESULTS_PAGES)
 from silbato.streaming.refresh import RefreshStream
 from silbato.streaming.watch import fetch_health, match_watch, overdue_matches
-from silbato.workspace import new_run_dir, state_dir
+from silbato.workspace import complete_tables, new_run_dir, new_version, state_dir
 
 # Parameters of the scheduled runs and of the profile pages.
 WEEKLY_AS_OF = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
@@ -50,6 +50,14 @@ def _results(spark, d):
     return tables.read_table(spark, d, RESULTS_PAGES)
 
 
+def _latest_results(spark, d) -> DataFrame:
+    """The latest good fetch of each results page, parsed and stored once for each state of that table."""
+    folder = os.path.join(state_dir(spark, "results", d), log_state(spark, tables.table_path(d, RESULTS_PAGES)))
+    if "results" not in complete_tables(spark, folder):
+        discovery.latest_results(_results(spark, d)).write.parquet(os.path.join(folder, new_version(), "results"))
+    return spark.read.parquet(complete_tables(spark, folder)["results"])
+
+
 def _builds(spark, d) -> Builds:
     return Builds(spark, state_dir(spark, "warehouse", d), tables.table_path(d, RAW_MATCHES))
 
@@ -143,15 +151,15 @@ def _capture(spark, tables_dir, name: str, fetches: DataFrame) -> DataFrame:
 
 def recent_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Played matches of matchweeks dated in the 14 days up to the weekly run."""
-    pages = _results(spark, tables_dir)
-    return discovery.recent_list(discovery.discover_matches(pages), discovery.matchweek_calendar(pages),
+    results = _latest_results(spark, tables_dir)
+    return discovery.recent_list(discovery.discover_matches(results), discovery.matchweek_calendar(results),
                                  WEEKLY_AS_OF, WEEKLY_DAYS_BACK, only_played=True)
 
 
 def backfill_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed match of the backfilled season's matchweeks, played or not."""
-    pages = _results(spark, tables_dir)
-    return discovery.backfill_list(discovery.discover_matches(pages), discovery.matchweek_calendar(pages),
+    results = _latest_results(spark, tables_dir)
+    return discovery.backfill_list(discovery.discover_matches(results), discovery.matchweek_calendar(results),
                                    BACKFILL_SEASON, only_played=False)
 
 
@@ -256,12 +264,12 @@ def compact_log(spark, tables_dir):
 
 def discover_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches listed on the stored matchweek results pages."""
-    return discovery.discover_matches(_results(spark, tables_dir))
+    return discovery.discover_matches(_latest_results(spark, tables_dir))
 
 
 def matchweek_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matchweek calendar of every competition and season."""
-    return discovery.matchweek_calendar(_results(spark, tables_dir))
+    return discovery.matchweek_calendar(_latest_results(spark, tables_dir))
 
 
 def normalize_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

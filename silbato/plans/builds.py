@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,9 @@ class Builds:
             raw_plans.tied_keys(raw).write.parquet(ties)
             Warehouse.from_snapshot(raw_plans.current_payloads(raw, self.spark.read.parquet(ties))).staged(self.spark, run)
             stored = complete_tables(self.spark, self.folder)
-        return Warehouse(raw_plans.current_snapshot(raw), {n: self.spark.read.parquet(p) for n, p in stored.items()})
+        tables = {name: partial(self.spark.read.parquet, path) for name, path in stored.items()}
+        tables["parsed_pages"] = tables["parsed_pages"]()
+        return Warehouse(raw_plans.payload_marks(raw, tables["parsed_pages"]), tables)
 
     def begin_with(self, parsed_pages: DataFrame) -> None:
         """Store pages of this log that are parsed already, unless a run has stored them."""

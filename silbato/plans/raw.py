@@ -40,6 +40,15 @@ def current_payloads(raw: DataFrame, tied: DataFrame) -> DataFrame:
         current_snapshot(raw.join(ties, is_tied, "left_semi")).select(*columns))
 
 
+def payload_marks(raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """The key of each current row of the log, with a `payload_json` that only tells whether it has one: '{}' or null.
+
+    `pages` are the log's parsed current pages, so no payload is read.
+    """
+    marks = [df.select(*RAW_KEY, F.lit(mark).cast("string").alias("payload_json")) for df, mark in ((raw, None), (pages, "{}"))]
+    return marks[0].unionByName(marks[1]).groupBy(*RAW_KEY).agg(F.max("payload_json").alias("payload_json"))
+
+
 def merge_landings(raw: DataFrame, landed: DataFrame) -> DataFrame:
     """Merge newly landed rows into a raw log or snapshot: the latest landing per key wins.
 

@@ -48,9 +48,14 @@ def season_dashboard(ranking: DataFrame, season_label: str) -> DataFrame:
                        position("rate").alias("position_by_rate"), position("total").alias("position_by_total"))
 
 
-def referee_profile(ranking: DataFrame, name: str) -> DataFrame:
-    """One referee's totals, rates and mean added time in every season they officiated."""
-    return ranking.where(F.col("name") == F.lit(name)).select(*PROFILE_COLUMNS)
+def of_season(rows: DataFrame, season_label: str | None) -> DataFrame:
+    """The rows of one season, or all rows for None."""
+    return rows if season_label is None else rows.where(F.col("season_label") == season_label)
+
+
+def referee_profile(ranking: DataFrame, name: str, season_label: str | None = None) -> DataFrame:
+    """One referee's totals, rates and mean added time in every season they officiated, or in the given one."""
+    return of_season(ranking, season_label).where(F.col("name") == F.lit(name)).select(*PROFILE_COLUMNS)
 
 
 def referee_names(ranking: DataFrame) -> DataFrame:
@@ -63,19 +68,20 @@ def referee_names(ranking: DataFrame) -> DataFrame:
     return names.select(F.row_number().over(Window.orderBy("name")).alias("position"), "name")
 
 
-def profile_by_team(breakdown: DataFrame, seasons: DataFrame, teams: DataFrame, name: str) -> DataFrame:
-    """One referee's team breakdown with season labels and team names, ordered by team name."""
+def profile_by_team(breakdown: DataFrame, seasons: DataFrame, teams: DataFrame, name: str,
+                    season_label: str | None = None) -> DataFrame:
+    """One referee's team breakdown with season labels and team names, ordered by team name; of one season if given."""
     rows = (breakdown.where(F.col("referee_id") == surrogate_key(F.lit(name)))
             .join(seasons.select("season_id", F.col("label").alias("season_label")), "season_id", "left")
             .join(teams.select("team_id", F.col("name").alias("team_name")), "team_id", "left"))
     order = Window.orderBy(F.col("team_name").asc_nulls_last(), F.col("season_label").asc_nulls_last(),
                            F.col("team_id").asc_nulls_last())
-    return rows.select(F.row_number().over(order).alias("position"), "season_label", "team_id", "team_name",
+    return of_season(rows, season_label).select(F.row_number().over(order).alias("position"), "season_label", "team_id", "team_name",
                        "yellow", "second_yellow", "straight_red", "penalties_for", "penalties_against", "fouls")
 
 
-def profile_reviews(breakdown: DataFrame, seasons: DataFrame, name: str) -> DataFrame:
-    """One referee's video reviews by subject and season: overturned and upheld."""
-    return (breakdown.where(F.col("referee_id") == surrogate_key(F.lit(name)))
-            .join(seasons.select("season_id", F.col("label").alias("season_label")), "season_id", "left")
-            .select("season_label", "subject", "overturned", "upheld"))
+def profile_reviews(breakdown: DataFrame, seasons: DataFrame, name: str, season_label: str | None = None) -> DataFrame:
+    """One referee's video reviews by subject and season, or of one season: overturned and upheld."""
+    rows = (breakdown.where(F.col("referee_id") == surrogate_key(F.lit(name)))
+            .join(seasons.select("season_id", F.col("label").alias("season_label")), "season_id", "left"))
+    return of_season(rows, season_label).select("season_label", "subject", "overturned", "upheld")

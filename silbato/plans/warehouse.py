@@ -11,6 +11,7 @@ published build never parse the JSON again.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,12 @@ STAGING = ("match_header", "match_officials", "match_events", "match_comments")
 
 
 class Warehouse:
-    """Staging, dimensions and facts of one raw snapshot, as lazy DataFrames."""
+    """Staging, dimensions and facts of one raw snapshot, as lazy DataFrames.
 
-    def __init__(self, current: DataFrame | None = None, tables: dict[str, DataFrame] | None = None):
+    `tables` holds those that exist already, or functions that open them on first use.
+    """
+
+    def __init__(self, current: DataFrame | None = None, tables: dict[str, DataFrame | Callable[[], DataFrame]] | None = None):
         self._current = current
         self._tables = dict(tables or {})
         self.published: tuple[str, ...] = ()
@@ -44,9 +48,10 @@ class Warehouse:
         return cls(current)
 
     def _get(self, name: str, build):
-        if name not in self._tables:
-            self._tables[name] = build()
-        return self._tables[name]
+        table = self._tables.get(name, build)
+        if not isinstance(table, DataFrame):
+            table = self._tables[name] = table()
+        return table
 
     @property
     def current(self) -> DataFrame:

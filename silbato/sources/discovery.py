@@ -44,18 +44,18 @@ def latest_results(pages: DataFrame) -> DataFrame:
         F.from_json("next_data", RESULTS_NEXT_DATA_SCHEMA)["props"]["pageProps"].alias("page"))
 
 
-def discover_matches(pages: DataFrame) -> DataFrame:
-    """Matches listed on the latest good fetch of each results page, with page URL and status."""
-    listed = latest_results(pages).select("source", "competition", "season", "week",
+def discover_matches(results: DataFrame) -> DataFrame:
+    """Matches listed on the latest good fetch of each results page (see `latest_results`), with page URL and status."""
+    listed = results.select("source", "competition", "season", "week",
                                           F.explode("page.matches").alias("m"))
     return listed.select("competition", "season", "week", F.col("m.slug").alias("slug"),
                          F.concat(F.lit("https://"), F.col("source"), F.lit("/partido/"), F.col("m.slug")).alias("url"),
                          F.col("m.status").alias("status"))
 
 
-def matchweek_calendar(pages: DataFrame) -> DataFrame:
-    """Distinct (competition, season, gameweek_id, week, week_date) from the pages' gameweek lists."""
-    weeks = latest_results(pages).select("competition", "season", F.explode("page.gameweekList").alias("g"))
+def matchweek_calendar(results: DataFrame) -> DataFrame:
+    """Distinct (competition, season, gameweek_id, week, week_date) from the gameweek lists of `latest_results`."""
+    weeks = results.select("competition", "season", F.explode("page.gameweekList").alias("g"))
     return weeks.select("competition", "season", F.col("g.id").try_cast("long").alias("gameweek_id"),
                         F.col("g.week").try_cast("int").alias("week"),
                         F.col("g.date").try_cast("timestamp").alias("week_date")).distinct()

@@ -62,3 +62,17 @@ def test_leaderboard_orders_within_season(spark, sf001):
         assert keys == sorted(keys)
     names = [r.name for r in serving.referee_names(ranking).collect()]
     assert names == sorted(set(names), key=lambda s: s.encode())
+
+
+def test_profile_pages_of_one_season(spark, sf001):
+    w = _w(spark, sf001)
+    ranking = reports.referee_ranking(w)
+    name, season = next((r.name, r.season_label) for r in ranking.collect() if r.total_yellow)
+    pages = {"profile": lambda s: serving.referee_profile(ranking, name, s),
+             "teams": lambda s: serving.profile_by_team(reports.team_breakdown(w), w.dim_seasons, w.dim_teams, name, s),
+             "reviews": lambda s: serving.profile_reviews(reports.review_breakdown(w), w.dim_seasons, name, s)}
+    for page, of in pages.items():
+        rows = lambda s: sorted(str(r.asDict() | {"position": 0}) for r in of(s).collect())
+        everything = [r.asDict() | {"position": 0} for r in of(None).collect()]
+        assert rows(season) == sorted(str(r) for r in everything if r["season_label"] == season), page
+        assert not of("1900-01").collect()
