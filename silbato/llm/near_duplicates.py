@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from silbato.llm.columns import measured, stored, table
 from silbato.llm.components import connected_components
@@ -30,6 +30,7 @@ RAREST = 1000           # words in less than one of so many documents count as e
 VARIATES = 1 << 15
 BLOCK = 4096
 BLOCK_BYTES = 256 << 10
+PARTS = 64              # a bucket's members are spread over so many tasks
 
 
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +156,9 @@ def _similarity(weights: np.ndarray):
 
 
 def _links_between_blocks(weights: np.ndarray, similarity: float):
-    """Links that join classes, among all pairs of texts from two blocks of a bucket."""
-    def links(bucket: int, left: list, right: list) -> list[dict]:
-        members = [*left, *right]
+    """Links that join classes, among all pairs of texts from two blocks of a bucket, or from one if `right` is null."""
+    def links(bucket: int, left: list, right: list | None) -> list[dict]:
+        members = [*left] if right is None else [*left, *right]
         sets, bands = _sets([m["text"] for m in members], weights), np.array([m["bands"] for m in members])
         joined = {m["component"]: m["component"] for m in members}
 
@@ -169,11 +170,12 @@ def _links_between_blocks(weights: np.ndarray, similarity: float):
         found = []
         for i, a in enumerate(left):
             # Texts that share several buckets are compared in the first of them.
-            first = bands[i, np.argmax(bands[i] == bands[len(left):], axis=1)]
-            for j in np.flatnonzero(first == bucket):
-                b = right[j]
+            begin = i + 1 if right is None else len(left)
+            first = bands[i, np.argmax(bands[i] == bands[begin:], axis=1)]
+            for j in begin + np.flatnonzero(first == bucket):
+                b = members[j]
                 mine, other = top(a["component"]), top(b["component"])
-                if mine != other and weighted_jaccard(sets[i], sets[len(left) + j], similarity) >= similarity:
+                if mine != other and weighted_jaccard(sets[i], sets[j], similarity) >= similarity:
                     found.append({"a": a["node"], "b": b["node"]})
                     joined[mine] = other
         return found
@@ -201,9 +203,10 @@ def near_duplicate_classes(docs: DataFrame, *, text: str = "text", key: str = "d
                                 measured("text", "bands array<long>", _bands(weights)).bands.alias("bands")), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("n"),
                                                                  F.first("bands").alias("bands"))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(shared, "bucket"), "buckets")
+    members = nodes.select("node", F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int").alias("part"),
+                           F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), _parts()).where("size > 1")
+    members = stored(_with_buckets(members, shared), "buckets")
     texts = stored(rows.select(F.unhex(F.md5("text")).alias("node"), "text")
                    .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "candidates")
     compare = F.pandas_udf(_similarity(weights), "double")
@@ -215,8 +218,8 @@ def near_duplicate_classes(docs: DataFrame, *, text: str = "text", key: str = "d
                       .where(compare("text_a", "text_b") >= similarity).select("a", "b"), "similar")
 
     degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    hubs = members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("b"))
-    links = linked(members.join(hubs, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct())
+    hubs = members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("b"), _parts())
+    links = linked(_with_buckets(members, hubs).where("node != b").select(F.col("node").alias("a"), "b").distinct())
     between = F.pandas_udf(_links_between_blocks(weights, similarity), "array<struct<a:binary,b:binary>>").asNondeterministic()
     apart = _blocks_apart(members, connected_components(links), nodes, texts)
     links = links.unionByName(stored(apart.select(F.explode(between("bucket", "left", "right")).alias("link")).select("link.*"),
@@ -244,22 +247,43 @@ def drop_near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc
     return kept.select("doc.*")
 
 
+def _parts() -> Column:
+    """Which parts a bucket's members are in, as bits."""
+    return F.expr("bit_or(shiftleft(1L, part))").alias("parts")
+
+
+def _with_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Members joined to what is known of their buckets.
+
+    A bucket's row is repeated for each part that has members, so that the
+    members of a large bucket need not meet in one task.
+    """
+    held = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+    return members.join(buckets.withColumn("part", F.explode(held)).drop("parts"), ["bucket", "part"])
+
+
 def _blocks_apart(members: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Buckets whose texts are still in different classes, as pairs of blocks (bucket, left, right).
+    """Buckets whose texts are still in different classes, as single blocks and pairs of blocks (bucket, left, right).
 
     A block has about BLOCK_BYTES of text, so that neither a large bucket nor
-    its pairs are ever laid out in full.
+    its pairs are ever laid out in full. `right` is null for a single block.
     """
-    placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    held = (placed.join(mixed.select("bucket"), "bucket").join(texts, "node").join(nodes.select("node", "bands"), "node")
+    placed = (members.join(classes, "node", "left")
+              .select("bucket", "part", "node", F.coalesce("component", "node").alias("component")))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), _parts())
+             .where("least != most").select("bucket", "parts"))
+    held = (_with_buckets(placed, mixed).join(texts, "node").join(nodes.select("node", "bands"), "node")
             .withColumn("text", F.col("text").cast("binary")))
-    sizes = held.groupBy("bucket").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
-    blocks = (held.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))))
-              .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "component", "bands", "text")).alias("members")))
-    right = blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("right"))
-    return (blocks.withColumnRenamed("members", "left").join(right, "bucket").where("block <= other")
-            .repartition("bucket", "block", "other"))
+    sizes = held.groupBy("bucket").agg(F.greatest(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.lit(1)).alias("blocks"),
+                                       _parts())
+    blocks = stored(_with_buckets(held, sizes).withColumn("block", F.pmod(F.xxhash64("node", F.lit("block")), F.col("blocks")))
+                    .groupBy("bucket", "block", "blocks").agg(F.collect_list(F.struct("node", "component", "bands", "text")).alias("left")),
+                    "blocks")
+    others = blocks.select("bucket", F.col("block").alias("other"), F.col("left").alias("right"))
+    pairs = (blocks.where("block < blocks - 1").withColumn("other", F.explode(F.expr("sequence(block + 1, blocks - 1)")))
+             .join(others, ["bucket", "other"]))
+    return (blocks.withColumn("right", F.lit(None).cast(others.schema["right"].dataType)).select("bucket", "left", "right")
+            .unionByName(pairs.select("bucket", "left", "right")))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

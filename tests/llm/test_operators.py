@@ -236,6 +236,24 @@ def test_near_copies_are_one_class_and_other_texts_stay_apart(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(found.values()))
 
 
+def test_pairs_just_above_the_limit_are_found_in_blocks_of_any_size(spark, monkeypatch):
+    # Copies of one text with so many changes that about half of all pairs are linked.
+    texts = [edited(prose(300, 500 + i // 40), 0.011, i) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = near_duplicates.word_weights(docs.select(F.col("text").cast("binary")))
+    sets = near_duplicates._sets([t.encode() for t in texts], weights)
+    linked = [(a, b) for a, b in itertools.combinations(range(120), 2) if near_duplicates.weighted_jaccard(sets[a], sets[b]) >= 0.9]
+    assert 100 < len(linked) < 2000
+    found = []
+    for size in (near_duplicates.BLOCK_BYTES, 9000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", size)
+        classes = near_duplicates.near_duplicate_classes(docs, similarity=0.9).collect()
+        found.append({r.doc_id: r.class_id for r in classes})
+    assert found[0] == found[1]
+    assert sum(found[0][a] == found[0][b] for a, b in linked) >= 0.98 * len(linked)
+    assert len({found[0][i] for i in range(0, 120, 40)}) == 3
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_alike():
     rng = np.random.default_rng(2)
     keys = np.sort(rng.integers(0, 1 << 63, 300).astype(np.uint64))
