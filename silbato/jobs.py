@@ -651,8 +651,9 @@ def build_warehouse(spark, tables_dir):
     Each is also a temporary view of the session, under its name. Returns one
     row per published table with its kind, path and row count.
     """
-    root = _builds(spark, tables_dir).new_run()
-    built = Warehouse.from_raw_log(_raw(spark, tables_dir)).publish(spark, root)
+    builds = _builds(spark, tables_dir)
+    root = builds.new_run()
+    built = builds.derived(root).publish(spark, root)
     published = {name: ("table", built.table(name)) for name in built.published}
     for report in (reports.referee_ranking, reports.team_breakdown, reports.review_breakdown, reports.match_summary,
                    reports.event_timeline):
@@ -690,18 +691,26 @@ def stream_refresh_raw(spark, tables_dir):
 
 
 def stream_referee_ranking(spark, tables_dir):
-    """Revise the referee ranking after each batch of streamed responses; returns the final one."""
+    """Revise the referee ranking after each batch of streamed responses; returns the final one.
+
+    A batch derives anew only the facts of the seasons that it touches; the
+    ranking is then rolled up from the stored facts.
+    """
     known = _warehouse(spark, tables_dir).parsed_pages
+    root = _log(spark, tables_dir, "stream_referee_ranking").root
 
     def ranking(log: LandingLog) -> DataFrame:
-        landed = log.landed()
-        fresh = _publish(incremental.landed_pages(tables.read_raw(spark, log.start), landed),
-                         os.path.join(new_run_dir(spark, "stream_referee_ranking"), "parsed_pages"))
-        return reports.referee_ranking(Warehouse(tables={
-            "parsed_pages": incremental.refreshed_pages(known, landed, fresh)}))
-
-    stream = RefreshStream(spark, _log(spark, tables_dir, "stream_referee_ranking").root,
-                           tables.table_path(tables_dir, RAW_MATCHES), ranking, every_batch=True)
+        def pages() -> DataFrame:
+            landed = log.landed()
+            fresh = _publish(incremental.landed_pages(tables.read_raw(spark, log.start), landed),
+                             os.path.join(new_run_dir(spark, "stream_referee_ranking"), "parsed_pages"))
+            return incremental.refreshed_pages(known, landed, fresh)
+
+        seasons = SeasonTables(spark, os.path.join(root, "seasons"))
+        seasons.follow(log, known, pages)
+        return reports.referee_ranking(seasons.warehouse())
+
+    stream = RefreshStream(spark, root, tables.table_path(tables_dir, RAW_MATCHES), ranking, every_batch=True)
     return stream.run(tables.table_path(tables_dir, MATCH_FETCHES))
 
 
@@ -731,12 +740,7 @@ def _season_tables(spark, d) -> SeasonTables:
     """The folder's tables by season, brought up to the refreshed log; only seasons that landings touched are derived anew."""
     log = _refreshed_log(spark, d)
     seasons = SeasonTables(spark, os.path.join(state_dir(spark, "seasons", d), os.path.basename(log.root)))
-    if not seasons.latest:
-        seasons.replace(_warehouse(spark, d).parsed_pages)
-    new = [path for path in log.segments if os.path.basename(path) not in seasons.included]
-    if new:
-        pages = _refreshed_builds(spark, d).current().parsed_pages
-        seasons.replace(pages, seasons.affected(pages, tables.read_raw(spark, *new)), [os.path.basename(path) for path in new])
+    seasons.follow(log, _warehouse(spark, d).parsed_pages, lambda: _refreshed_builds(spark, d).current().parsed_pages)
     return seasons
 
 

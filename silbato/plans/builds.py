@@ -32,15 +32,19 @@ class Builds:
         """A new folder for tables derived from the log as it is now; later ones take the place of earlier ones."""
         return os.path.join(self.folder, new_version())
 
+    def derived(self, run: str) -> Warehouse:
+        """The warehouse derived from the log anew; page texts are read only to settle ties, which are noted in `run`."""
+        raw, ties = read_raw(self.spark, *self.log_paths), os.path.join(run, "tied_keys")
+        raw_plans.tied_keys(raw).write.parquet(ties)
+        return Warehouse.from_snapshot(raw_plans.current_payloads(raw, self.spark.read.parquet(ties)))
+
     def current(self) -> Warehouse:
         """The warehouse over all stored tables; parses the log's current pages first if no run has done so."""
         raw = read_raw(self.spark, *self.log_paths)
         stored = complete_tables(self.spark, self.folder)
         if "parsed_pages" not in stored:
             run = self.new_run()
-            ties = os.path.join(run, "tied_keys")
-            raw_plans.tied_keys(raw).write.parquet(ties)
-            Warehouse.from_snapshot(raw_plans.current_payloads(raw, self.spark.read.parquet(ties))).staged(self.spark, run)
+            self.derived(run).staged(self.spark, run)
             stored = complete_tables(self.spark, self.folder)
         tables = {name: partial(self.spark.read.parquet, path) for name, path in stored.items()}
         tables["parsed_pages"] = tables["parsed_pages"]()

@@ -9,7 +9,7 @@ nothing behind, as it would if partitions were overwritten in place.
 from __future__ import annotations
 
 import os
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -18,7 +18,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from silbato.functions.keys import surrogate_key
 from silbato.plans import dimensions as dims, staging
 from silbato.plans.warehouse import TABLES, Warehouse
+from silbato.sources.log import LandingLog
 from silbato.sources.schemas import RAW_SCHEMA
+from silbato.sources.tables import read_raw
 from silbato.workspace import complete_tables, new_version
 
 BY_SEASON = tuple(name for name in TABLES if name == "dim_matches" or name.startswith("fact_"))
@@ -83,6 +85,20 @@ class SeasonTables:
             found = found.unionByName(of_key.join(of_team.select("natural_key"), "natural_key", "left_semi").select("season"))
         return sorted(r.season for r in found.distinct().collect())
 
+    def follow(self, log: LandingLog, before: DataFrame, pages: Callable[[], DataFrame]) -> None:
+        """Bring the tables up to `log`, deriving only the seasons that its new landings touch.
+
+        `before` are the parsed pages of the log's starting table, from which
+        the first call derives every season; `pages` gives those of the log as
+        it is now, and is called only if there are new landings.
+        """
+        if not self.latest:
+            self.replace(before)
+        new = {os.path.basename(path): path for path in log.segments if os.path.basename(path) not in self.included}
+        if new:
+            now = pages()
+            self.replace(now, self.affected(now, read_raw(self.spark, *new.values())), list(new))
+
     def replace(self, pages: DataFrame, seasons: Collection[str] | None = None, batches: Collection[str] = ()) -> None:
         """Derive the tables of the given seasons (None: all) from the parsed pages and put them in place of those before."""
         version, of_key = new_version(), season_of_keys(pages)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -115,3 +116,19 @@ def test_reextraction_marks_changed_payloads(spark):
     payload = '{"next_data": {"a": 1, "b": 2}}'
     assert found == {"equal": (payload, False), "wrong": (payload, True), "missing": (payload, True), "failed": (None, False),
                      "emptied": (None, True)}
+
+
+def test_landing_health_by_outcome(spark):
+    first, last = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 9, 8, tzinfo=dt.timezone.utc)
+    landings = [("s", "a", last, 200, "{}", "next_data"), ("s", "a", first, 200, "{}", "next_data"),
+                ("s", "a", first, 200, "{}", "next_data"),  # a replay counts as a row, not as a key
+                ("s", "b", first, 200, "{}", "next_data"), ("s", "b", last, 200, "{}", "other_json_scripts"),
+                ("s", "c", first, 200, None, None), ("s", "c", last, 404, None, None), ("s", "d", last, 503, None, None),
+                ("s", "d", first, None, None, None), ("t", "a", first, 404, None, None)]
+    log = spark.createDataFrame([(source, key, None, at, status, None, payload, method, None)
+                                 for source, key, at, status, payload, method in landings], RAW_SCHEMA)
+    found = {(r.source, r.outcome): (r.n_rows, r.n_keys, r.first_fetched_at.day, r.last_fetched_at.day)
+             for r in raw.failed_fetch_report(log).collect()}
+    assert found == {("s", "ok"): (4, 2, 1, 8), ("s", "other_json_only"): (1, 1, 8, 8), ("s", "no_json"): (1, 1, 1, 1),
+                     ("s", "http_404"): (1, 1, 8, 8), ("s", "http_503"): (1, 1, 8, 8), ("s", "network_error"): (1, 1, 1, 1),
+                     ("t", "http_404"): (1, 1, 1, 1)}

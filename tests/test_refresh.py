@@ -83,6 +83,8 @@ def test_streams_read_tables_that_are_folders_and_resume(spark, sf001):
     expected = rows_of_spark(_batch_refresh(spark, sf001))
     for _ in range(2):  # the second call finds nothing new
         assert rows_of_spark(jobs.stream_refresh_raw(spark, folder)) == expected
+    ranking = reports.referee_ranking(Warehouse.from_snapshot(_batch_refresh(spark, sf001)))
+    assert rows_of_spark(jobs.stream_referee_ranking(spark, folder)) == rows_of_spark(ranking)  # revised after two batches
 
 
 def test_streams_read_replaced_files(spark, sf001):
