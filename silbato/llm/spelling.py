@@ -53,13 +53,17 @@ def neighbourhood(short: Column, symbols: int = SYMBOLS) -> Column:
 
 
 def near_pairs(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
-    """Every two words (a, b) of a vocabulary (word, n) that differ by one edit, once, with their counts."""
+    """Every two words (a, b) of a vocabulary (word, n) that differ by one edit, once, with their counts.
+
+    Neighbourhoods are many times larger than the vocabulary, which Spark's
+    estimates do not see: the hint keeps it from broadcasting them.
+    """
     short = reduced(F.col("word"), symbols)
     probes = vocabulary.select(F.col("word").alias("a"), F.col("n").alias("n_a"),
                                F.posexplode(neighbourhood(short, symbols)).alias("place", "key"))
     found = vocabulary.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.xxhash64(short).alias("key"))
     once = (F.col("place") > 0) | (F.col("a") < F.col("b"))  # equal when reduced: both lead to each other
-    return (probes.join(found, "key").where(once & (F.levenshtein("a", "b", 1) == 1))
+    return (probes.join(found.hint("merge"), "key").where(once & (F.levenshtein("a", "b", 1) == 1))
             .select("a", "n_a", "b", "n_b"))
 
 
@@ -68,7 +72,7 @@ def follow(links: DataFrame) -> DataFrame:
     links = stored(links, "roots")
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        longer = stored(links.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"),
+        longer = stored(links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"),
                                                                    F.col("further").isNotNull().alias("moved")), "roots")
         if longer.where("moved").isEmpty():
             return links
@@ -98,5 +102,5 @@ def spelling_groups(words: DataFrame, *, word: str = "word", min_length: int = M
     formed = stored(formed.select("word", F.when(has_form, F.col("best.word")).alias("form"), "n", "n_near",
                                   F.when(has_form, -F.col("best.n")).alias("form_n")), "forms")
     roots = follow(formed.where("form is not null").select("word", F.col("form").alias("root")))
-    return (formed.join(roots, "word", "left")
+    return (formed.join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

@@ -36,3 +36,10 @@ def test_runs_of_letters_in_odd_texts(spark):
     assert sorted(r.word for r in spelling.letter_runs(docs).collect()) == sorted(
         ["Été", "ÉtÉ", "x", "y", "don", "t", "again" * 20_000, "free"])
     assert spelling.spelling_groups(spelling.letter_runs(docs.limit(0))).count() == 0
+
+
+def test_neighbourhoods_are_not_broadcast(spark):
+    vocabulary = spark.sql("SELECT * FROM VALUES ('maison', 9L), ('maisons', 3L), ('jardin', 4L) AS t(word, n)")
+    pairs = spelling.near_pairs(vocabulary)
+    assert [{r.a, r.b} for r in pairs.collect()] == [{"maison", "maisons"}]
+    assert "Broadcast" not in pairs._jdf.queryExecution().toString()
