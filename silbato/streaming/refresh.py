@@ -15,17 +15,23 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from silbato.sources.log import LandingLog
+from silbato.sources.log import LandingLog, file_states
 from silbato.streaming.source import FetchStream
 from silbato.workspace import complete_tables, new_version
 
+REVISIONS = 10
+
 
 class RefreshStream(FetchStream):
     """A streamed log under `root` that begins with the table at `start`, and a report published from it.
 
     The report is published when a run ends and, with `every_batch`, after each micro-batch.
+    Such a revision can cost as much as the whole log. So a batch then takes
+    files up to a tenth of the size of the log and all responses: a backlog of
+    many small files is worked off in few revisions, and a single new file is
+    still a batch of its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, start: str, report: Callable[[LandingLog], DataFrame],
@@ -48,5 +54,9 @@ class RefreshStream(FetchStream):
 
     def run(self, fetches_path: str, files_per_batch: int = 1) -> DataFrame:
         """Land every response available now, then stop; returns the report over all of them."""
-        self.process(fetches_path, files_per_batch)
+        share = None
+        if self.every_batch:
+            size = file_states(self.spark, *self.log.paths, fetches_path).agg(F.sum("length")).first()[0] or 0
+            share = max(size // REVISIONS, 1)
+        self.process(fetches_path, files_per_batch, share)
         return self.publish()

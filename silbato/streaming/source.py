@@ -11,9 +11,13 @@ from silbato.sources.schemas import FETCH_SCHEMA
 from silbato.workspace import complete_tables, new_version, path_status
 
 
-def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of fetched responses from a folder of Parquet files, or from one Parquet file."""
-    reader = spark.readStream.schema(FETCH_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream of fetched responses from a folder of Parquet files, or from one Parquet file.
+
+    With `bytes_per_batch`, a batch takes as many files as have that size together, one at least.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(FETCH_SCHEMA).option(*limit)
     if path_status(spark, path) == "file":
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -52,10 +56,10 @@ class FetchStream:
                 self.source = f"source_{len(known):06d}"
         files.write.parquet(os.path.join(folder, new_version(), self.source))
 
-    def process(self, fetches_path: str, files_per_batch: int = 1) -> None:
+    def process(self, fetches_path: str, files_per_batch: int = 1, bytes_per_batch: int | None = None) -> None:
         """Handle every response available now, then stop."""
         self._choose_source(fetches_path)
-        query = (read_fetch_stream(self.spark, fetches_path, files_per_batch).writeStream
+        query = (read_fetch_stream(self.spark, fetches_path, files_per_batch, bytes_per_batch).writeStream
                  .foreachBatch(self.handle)
                  .option("checkpointLocation", os.path.join(self.root, "checkpoint", self.source))
                  .trigger(availableNow=True).start())

@@ -58,6 +58,20 @@ def test_stream_in_many_batches_with_a_restart_equals_batch_refresh(spark, sf001
     assert first.log.landed().count() == fetches.count()
 
 
+def test_a_backlog_of_small_files_is_worked_off_in_few_revisions(spark, sf001):
+    folder, root = tempfile.mkdtemp(prefix="fetch-backlog-"), tempfile.mkdtemp(prefix="stream-state-")
+    fetches = tables.read_table(spark, sf001, "match_fetches")
+    for i in range(2):
+        fetches.repartition(12).write.mode("append").parquet(folder)
+    stream = RefreshStream(spark, root, tables.table_path(sf001, "raw_matches"), lambda log: log.landed().groupBy().count(),
+                           every_batch=True)
+    assert stream.run(folder).first()[0] == 2 * fetches.count()
+    assert 1 < len(stream.log.segments) <= 10
+    fetches.limit(1).write.mode("append").parquet(folder)  # a single new file is a batch
+    before = len(stream.log.segments)
+    assert stream.run(folder).first()[0] == 2 * fetches.count() + 1 and len(stream.log.segments) == before + 1
+
+
 def test_streamed_ranking_equals_ranking_over_refreshed_snapshot(spark, sf001):
     expected = rows_of_spark(reports.referee_ranking(Warehouse.from_snapshot(_batch_refresh(spark, sf001))))
     assert rows_of_spark(jobs.stream_referee_ranking(spark, sf001)) == expected
