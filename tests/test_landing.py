@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from silbato.functions import blobs
 from silbato.functions.blobs import equal_texts
 from silbato.plans import profiles, raw
 from silbato.sources import landing, tables
@@ -107,6 +110,28 @@ def test_json_texts_compare_as_values(a, b, same):
     assert equal_texts(a, b) == same
 
 
+def _peak_mb(run) -> float:
+    """Most memory that Python objects take while `run` runs; Arrow's own is not counted."""
+    tracemalloc.start()
+    run()
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    return peak
+
+
+def test_a_batch_of_pages_is_parsed_in_little_memory():
+    texts = pa.array([json.dumps({"page": i, "text": "x" * 50_000}) for i in range(400)])
+    none = pa.array([[]] * len(texts), pa.list_(pa.string()))
+    found = []
+
+    def run():
+        for part in blobs._assemble_udf.func(iter([(texts, none)])):
+            found.extend(hash(text.as_py()) for text in part.field("next_data"))
+
+    assert _peak_mb(run) < 5  # the batch has 20 MB
+    assert found == [hash(text) for text in texts.to_pylist()]
+
+
 def test_reextraction_marks_changed_payloads(spark):
     page = '<script id="__NEXT_DATA__">{"a": 1, "b": 2}</script>'
     stored = {"equal": '{"next_data": {"b": 2.0, "a": 1}}', "wrong": '{"next_data": {"b": 3, "a": 1}}', "missing": None}
