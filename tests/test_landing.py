@@ -132,6 +132,14 @@ def test_a_batch_of_pages_is_parsed_in_little_memory():
     assert found == [hash(text) for text in texts.to_pylist()]
 
 
+def test_a_batch_of_payloads_is_compared_in_little_memory():
+    pages = [{"page": i, "text": "x" * 50_000} for i in range(400)]
+    a, b = pa.array(map(json.dumps, pages)), pa.array([json.dumps(p | {"page": p["page"] // 2 * 2}, indent=1) for p in pages])
+    found = []
+    assert _peak_mb(lambda: found.extend(blobs._equal_texts_udf.func(a, b).to_pylist())) < 5
+    assert found == [True, False] * 200
+
+
 def test_reextraction_marks_changed_payloads(spark):
     page = '<script id="__NEXT_DATA__">{"a": 1, "b": 2}</script>'
     stored = {"equal": '{"next_data": {"b": 2.0, "a": 1}}', "wrong": '{"next_data": {"b": 3, "a": 1}}', "missing": None}
